@@ -6,6 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _MANTISSA_BITS = 53
+_MAX_WRITTEN_OUT = 32
 
 
 def _column(value: Column | str) -> Column:
@@ -32,8 +33,14 @@ def stable_descending(value: Column | str) -> Column:
     return F.round(value, 9).desc()
 
 
-def dot(left: Column | str, right: Column | str) -> Column:
-    """Dot product of two arrays of equal length, in double precision."""
+def dot(left: str, right: str, length: int | None = None) -> Column:
+    """Dot product of two array columns of equal length, in double precision.
+
+    Short arrays of a known `length` are written out term by term, which Spark compiles. The general
+    form is interpreted and many times slower.
+    """
+    if length and length <= _MAX_WRITTEN_OUT:
+        return F.expr(" + ".join(f"double({left}[{i}]) * {right}[{i}]" for i in range(length)))
     products = F.zip_with(left, right, lambda x, y: x.cast("double") * y)
     return F.aggregate(products, F.lit(0.0), lambda total, product: total + product)
 

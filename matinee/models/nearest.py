@@ -5,6 +5,7 @@ cells. How many cells that takes depends on the data, so it is measured on a sam
 """
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -14,7 +15,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from matinee.functions.numbers import dot, hash_bucket, stable_descending, uniform_draw
+from matinee.functions.numbers import hash_bucket, stable_descending, uniform_draw
 from matinee.operators.arrays import to_column, to_matrix
 from matinee.operators.joins import broadcast_if_small
 from matinee.operators.matching import best_in_tiles
@@ -63,15 +64,16 @@ def nearest_movies(
 
 
 def _unit_vectors(profiles: DataFrame) -> DataFrame:
-    return (
-        materialize(profiles.withColumn("norm", F.sqrt(dot("profile", "profile"))))
-        .where(F.col("norm") > 0)
-        .select(
-            F.col("movieid").alias("id"),
-            F.transform("profile", lambda entry: entry / F.col("norm")).alias("features"),
-        )
-        .withColumn("direction", F.xxhash64("features"))
-    )
+    def normalize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            vectors = to_matrix(batch["profile"])
+            norms = np.linalg.norm(vectors, axis=1)
+            kept = norms > 0
+            units = to_column(vectors[kept] / norms[kept, None])
+            yield pa.record_batch({"id": batch["movieid"].filter(kept), "features": units})
+
+    units = profiles.mapInArrow(normalize, "id bigint, features array<double>")
+    return units.withColumn("direction", F.xxhash64(F.col("features").cast("array<float>")))
 
 
 def _cell_centres(targets: DataFrame, count: int, seed: int) -> np.ndarray:
@@ -90,7 +92,7 @@ def _closest_cells(centres: Broadcast, count: int) -> Column:
 
     @F.arrow_udf("array<int>")
     def closest(features: pa.Array) -> pa.Array:
-        vectors = to_matrix(pa.chunked_array([features]))
+        vectors = to_matrix(features)
         chunks = np.array_split(vectors, 1 + len(vectors) // 256)
         ranked = [np.argsort(-chunk @ centres.value.T)[:, :count].astype(np.int32) for chunk in chunks]
         return to_column(np.concatenate(ranked))

@@ -2,11 +2,12 @@
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 
-def to_matrix(column: pa.ChunkedArray) -> np.ndarray:
+def to_matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """One matrix row per array of a non-empty column."""
-    return column.combine_chunks().flatten().to_numpy().reshape(len(column), -1)
+    return pc.list_flatten(column).to_numpy().reshape(len(column), -1)
 
 
 def to_column(matrix: np.ndarray) -> pa.Array:
