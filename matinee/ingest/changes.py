@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from matinee.ingest.layouts import RATING
-from matinee.ingest.lines import parse, valid_rows
+from matinee.ingest.lines import valid_rows
 from matinee.operators.joins import broadcast_if_small
 from matinee.ratings import PAIR
 
@@ -26,7 +26,7 @@ def changes_between_deliveries(lines: DataFrame) -> DataFrame:
     )
     # A row is the new side of its own comparison and the old side of the next.
     values = (
-        valid_rows(parse(lines, RATING), RATING)
+        valid_rows(lines, RATING)
         .dropna(subset=PAIR)
         .join(deliveries, "delivery_no")
         .unpivot(list(RATING.fields), ["delivery_no", "next_no"], "role", "compared_in")

@@ -1,5 +1,7 @@
 """Typing CSV lines. Every step is row by row, so it works on streams and needs no shuffle."""
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,41 +17,36 @@ _CONVERSIONS = {
 }
 
 
-def parse(lines: DataFrame, layout: Layout) -> DataFrame:
-    """The data lines of one kind, with their typed fields and an array of `faults`.
+def valid_rows(lines: DataFrame, layout: Layout) -> DataFrame:
+    """`delivery_no` and the typed fields of the valid data lines of one kind.
 
-    A fault is a `field_no` (0 for the line as a whole) and one of `quoting`, `field_count`, `type`
-    and `length`. Only the bare field `null` is null, and times are cut to midnight.
+    Only the bare field `null` is null, and times are cut to midnight.
     """
-    values, field_faults = {}, []
-    for index, (name, data_type) in enumerate(layout.fields.items()):
-        field = F.get("fields", index)
-        values[name] = F.when(field != "null", _CONVERSIONS[data_type](fields.unquoted(field)))
-        fault = _fault(index + 1, "length" if data_type == "string" else "type")
-        field_faults.append(F.when((field != "null") & F.isnull(name), fault))
+    return _parse(lines, layout).where("is_valid").select("delivery_no", *layout.fields)
 
+
+def rejected_lines(lines: DataFrame, layout: Layout) -> DataFrame:
+    """The invalid data lines of one kind, unchanged and with an array of their `faults`.
+
+    A fault is a `field_no` (0 for the line as a whole) and one of `quoting`, `field_count`, `type`
+    and `length`.
+    """
+    field_faults = [
+        F.when(bad, _fault(field_no, "length" if data_type == "string" else "type"))
+        for field_no, (bad, data_type) in enumerate(zip(_misfits(layout), layout.fields.values()), 1)
+    ]
     faults = (
         F.when(~_soundly_quoted(), F.array(_fault(0, "quoting")))
-        .when(F.size("fields") != len(values), F.array(_fault(0, "field_count")))
-        .otherwise(F.array_except(F.array(*field_faults), F.array(F.lit(None))))
+        .when(F.size("fields") != len(field_faults), F.array(_fault(0, "field_count")))
+        .otherwise(F.array_compact(F.array(*field_faults)))
     )
-    typed = _computed_once(_split(lines, layout), values)
-    return typed.select(*lines.columns, *values, faults.alias("faults"))
-
-
-def valid_rows(parsed: DataFrame, layout: Layout) -> DataFrame:
-    """`delivery_no` and the typed fields of the parsed lines that have no fault."""
-    return parsed.where(F.size("faults") == 0).select("delivery_no", *layout.fields)
-
-
-def rejected_lines(parsed: DataFrame, layout: Layout) -> DataFrame:
-    """The parsed lines that have a fault, unchanged and with their `faults`."""
-    return parsed.where(F.size("faults") > 0).drop(*layout.fields)
+    rejected = _parse(lines, layout).where(~F.col("is_valid")).withColumn("faults", faults)
+    return rejected.drop("fields", "is_valid", *layout.fields)
 
 
 def all_rejected_lines(lines: DataFrame) -> DataFrame:
     """The `rejected_lines` of all five kinds."""
-    return union_all(rejected_lines(parse(lines, layout), layout) for layout in LAYOUTS)
+    return union_all(rejected_lines(lines, layout) for layout in LAYOUTS)
 
 
 def parse_leniently(lines: DataFrame, layout: Layout) -> DataFrame:
@@ -70,6 +67,17 @@ def parse_leniently(lines: DataFrame, layout: Layout) -> DataFrame:
     )
 
 
+def _parse(lines: DataFrame, layout: Layout) -> DataFrame:
+    """The data lines of one kind, with their raw `fields`, their typed fields and `is_valid`."""
+    values = {}
+    for index, (name, data_type) in enumerate(layout.fields.items()):
+        field = F.get("fields", index)
+        values[name] = F.when(field != "null", _CONVERSIONS[data_type](fields.unquoted(field)))
+    well_formed = _soundly_quoted() & (F.size("fields") == len(values))
+    is_valid = reduce(lambda valid, bad: valid & ~bad, _misfits(layout), well_formed)
+    return _computed_once(_split(lines, layout), values).withColumn("is_valid", is_valid)
+
+
 def _split(lines: DataFrame, layout: Layout) -> DataFrame:
     data_lines = lines.where((F.col("file_kind") == layout.kind) & (F.col("line_no") > 1))
     return _computed_once(data_lines, {"fields": fields.leading_fields("line_text")})
@@ -79,6 +87,11 @@ def _soundly_quoted() -> Column:
     return F.array_join("fields", ",") == F.col("line_text")
 
 
+def _misfits(layout: Layout) -> list[Column]:
+    """Per field, whether it holds something that did not convert to its type."""
+    return [(F.get("fields", i) != "null") & F.isnull(name) for i, name in enumerate(layout.fields)]
+
+
 def _fault(field_no: int, fault: str) -> Column:
     return F.expr(f"named_struct('field_no', {field_no}, 'fault', '{fault}')")
 

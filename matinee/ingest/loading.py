@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from matinee.ingest.layouts import GENOME_SCORES, LAYOUTS, Layout
-from matinee.ingest.lines import parse, rejected_lines, valid_rows
+from matinee.ingest.lines import rejected_lines, valid_rows
 from matinee.operators.constraints import has_null
 from matinee.operators.joins import lookup_join, union_all
 from matinee.operators.labels import each_of
@@ -19,9 +19,8 @@ _FILES = ["delivery_no", "file_kind"]
 def load_with_quarantine(lines: DataFrame, layout: Layout, folder: str) -> DataFrame:
     """Write one kind's valid lines as a table and the rest to a quarantine; return the table."""
     spark = lines.sparkSession
-    parsed = parse(lines, layout)
-    rows, path = valid_rows(parsed, layout), table_path(folder, layout.table)
-    outputs = {path: rows, f"{folder}/quarantine/{layout.kind}": rejected_lines(parsed, layout)}
+    rows, path = valid_rows(lines, layout), table_path(folder, layout.table)
+    outputs = {path: rows, f"{folder}/quarantine/{layout.kind}": rejected_lines(lines, layout)}
     run_concurrently(spark, lambda to: outputs[to].write.mode("overwrite").parquet(to), outputs)
     return spark.read.schema(rows.schema).parquet(path)
 
@@ -48,7 +47,7 @@ class PublishedTables:
         tables = dict(
             run_concurrently(
                 self._spark,
-                lambda layout: (layout, materialize(valid_rows(parse(lines, layout), layout))),
+                lambda layout: (layout, materialize(valid_rows(lines, layout))),
                 LAYOUTS,
             )
         )

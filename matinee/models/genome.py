@@ -13,13 +13,14 @@ from matinee.workspace import materialize
 def tag_profiles(scores: DataFrame, vocabulary: DataFrame) -> DataFrame:
     """Per movie with any cell, a `profile` of one relevance per vocabulary tag, 0 where missing."""
     tags = F.lit(distinct_labels(vocabulary, "tagid")).cast("array<bigint>")
-    cells = F.map_from_entries(F.collect_list(F.struct("tagid", "relevance")))
-    profile = F.transform(tags, lambda tag: F.coalesce(F.try_element_at("cells", tag), F.lit(0.0)))
+    filled = F.sort_array(F.concat("cells", F.arrays_zip("tagid", "relevance")))
     return (
         genome_cells(scores, vocabulary)
         .groupBy("movieid")
-        .agg(cells.alias("cells"))
-        .select("movieid", profile.alias("profile"))
+        .agg(F.collect_list(F.struct("tagid", "relevance")).alias("cells"))
+        .withColumn("tagid", F.array_except(tags, "cells.tagid"))
+        .withColumn("relevance", F.array_repeat(F.lit(0.0), F.size("tagid")))
+        .select("movieid", filled["relevance"].alias("profile"))
     )
 
 

@@ -1,31 +1,43 @@
 """Summary statistics with exact quartiles, for columns of any size."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
-from matinee.functions.numbers import finite, is_finite
+from matinee.functions.numbers import finite
 from matinee.operators.joins import union_all
 from matinee.operators.ordering import running_totals
 from matinee.workspace import materialize
 
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
 
+# An approximate quantile is off by at most 1 / accuracy in rank; the margin is five times that.
+_ACCURACY = 1_000
+_MARGIN = 5 / _ACCURACY
+
 _COLUMN = ["table_name", "column_name"]
 
 
 def describe(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Count, mean, sample deviation, extremes and quartiles of every numeric column's finite values.
+    """Count, mean, sample deviation, extremes and quartiles of each numeric column's finite values.
 
-    Spark's exact `percentile` gathers a column's distinct values in one task. Here the values are
-    counted, the counts are accumulated in parallel, and each quartile is interpolated between the
-    two values that cover its position.
+    Spark's exact `percentile` gathers a column's distinct values in one task. Here a first scan
+    finds a narrow bracket around each quartile. A second counts the values inside the brackets one
+    by one and the rest in bulk, so few are shuffled. The counts are accumulated in parallel, and
+    each quartile is interpolated between the two values that cover its position.
     """
+    values = {name: _finite_numbers(rows) for name, rows in tables.items()}
     # One row per column of the schemas, whatever the size of the data.
-    moments = materialize(union_all(_moments(name, rows) for name, rows in tables.items()))
-    counts = materialize(union_all(_value_counts(name, rows) for name, rows in tables.items()))
+    moments = materialize(union_all(_moments(name, rows) for name, rows in values.items()))
+    found = moments.collect()
+    counts = materialize(
+        union_all(
+            _value_counts(name, rows, [column for column in found if column.table_name == name])
+            for name, rows in values.items()
+        )
+    )
     quartiles = (
         running_totals(counts, _COLUMN, ["value"], {"up_to": F.col("copies")})
         .join(F.broadcast(moments.select(*_COLUMN, "n")), _COLUMN)
@@ -37,17 +49,13 @@ def describe(tables: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
-def _numeric_columns(rows: DataFrame) -> dict[str, Column]:
-    return {
-        field.name: F.col(field.name).cast("double")
-        for field in rows.schema
-        if isinstance(field.dataType, NumericType)
-    }
+def _finite_numbers(rows: DataFrame) -> DataFrame:
+    numeric = [field.name for field in rows.schema if isinstance(field.dataType, NumericType)]
+    return rows.select(*[finite(F.col(name).cast("double")).alias(name) for name in numeric])
 
 
-def _moments(table: str, rows: DataFrame) -> DataFrame:
-    columns = _numeric_columns(rows)
-    values = rows.select(*[finite(value).alias(name) for name, value in columns.items()])
+def _moments(table: str, values: DataFrame) -> DataFrame:
+    ends = F.lit([end for p in QUARTILES.values() for end in (p - _MARGIN, p + _MARGIN)])
     per_column = [
         F.struct(
             F.lit(table).alias("table_name"),
@@ -57,28 +65,38 @@ def _moments(table: str, rows: DataFrame) -> DataFrame:
             F.stddev_samp(name).alias("std"),
             F.min(name).alias("min"),
             F.max(name).alias("max"),
+            F.percentile_approx(name, ends, _ACCURACY).alias("bracket_ends"),
         )
-        for name in columns
+        for name in values.columns
     ]
     return values.agg(F.array(*per_column).alias("columns")).select(F.inline("columns"))
 
 
-def _value_counts(table: str, rows: DataFrame) -> DataFrame:
-    columns = _numeric_columns(rows)
+def _value_counts(table: str, values: DataFrame, columns: Sequence[Row]) -> DataFrame:
+    names = F.lit([column.column_name for column in columns])
     return (
-        rows.select(F.posexplode(F.array(*columns.values())).alias("slot", "value"))
-        .where(is_finite("value"))
+        values.select(F.posexplode(F.array(*map(_onto_brackets, columns))).alias("slot", "value"))
+        .where(F.isnotnull("value"))
         .groupBy("slot", "value")
         .agg(F.count("*").alias("copies"))
-        .select(
-            F.lit(table).alias("table_name"),
-            F.lit(list(columns))[F.col("slot")].alias("column_name"),
-            "value",
-            "copies",
-        )
+        .select(F.lit(table), names[F.col("slot")], "value", "copies")
+        .toDF(*_COLUMN, "value", "copies")
     )
 
 
+def _onto_brackets(column: Row) -> Column:
+    """Move values outside the brackets onto an end of one. No two values change their order."""
+    value = F.col(column.column_name)
+    if column.n < _ACCURACY:
+        return value
+    ends = column.bracket_ends
+    within = [
+        F.when(value <= high, F.greatest(value, F.lit(low)))
+        for low, high in zip(ends[::2], ends[1::2])
+    ]
+    return F.coalesce(*within, F.when(value > ends[-1], ends[-1]))
+
+
 def _quantile(p: float) -> Column:
     position = (F.col("n") - 1) * p
 

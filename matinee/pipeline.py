@@ -38,12 +38,14 @@ def run_pipeline(
     The stages write `load`, `warehouse`, `reports`, `models` and `summaries` below `folder`, and
     each reads what the earlier ones wrote. A restart skips the stages that were finished for the
     same data and settings and overwrites the rest. With `sample_size`, the models are trained on a
-    sample of about that many ratings. Without a faultless delivery nothing changes and the overview
-    is empty.
+    sample of about that many ratings. Without a faultless delivery the overview is empty, earlier
+    outputs stay as they are, and `load/findings` says what was wrong.
     """
     spark = lines.sparkSession
     published = PublishedTables(spark, f"{folder}/load")
-    if published.load(lines).where("published").isEmpty():
+    findings = published.load(lines)
+    findings.write.mode("overwrite").json(f"{folder}/load/findings")
+    if findings.where("published").isEmpty():
         return spark.createDataFrame([], _OVERVIEW)
 
     def stage(name: str, write: Callable[[str], object], settings: object = None) -> str:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from matinee.ingest.layouts import LAYOUTS
-from matinee.ingest.lines import all_rejected_lines, parse, valid_rows
+from matinee.ingest.lines import all_rejected_lines, valid_rows
 from matinee.operators.joins import union_all
 from matinee.sources.tables import table_path
 from matinee.streaming.runner import start
@@ -16,7 +16,7 @@ def start_ingest(lines: DataFrame, folder: str, every: str | None = None) -> lis
 
     Each output is a file sink, whose own log hides the files of an interrupted batch.
     """
-    outputs = {layout.table: valid_rows(parse(lines, layout), layout) for layout in LAYOUTS}
+    outputs = {layout.table: valid_rows(lines, layout) for layout in LAYOUTS}
     outputs["quarantine"] = all_rejected_lines(lines)
     return [
         start(
