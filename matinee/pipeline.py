@@ -67,7 +67,7 @@ def run_pipeline(
     modelled = ratings if sample_size is None else sample_to_size(ratings, sample_size)
 
     def train(to: str) -> None:
-        experiment = Experiment(modelled, grid)
+        experiment = Experiment.tune(modelled, grid)
         experiment.run_als(to)
         experiment.run_hybrid(movies, to)
 

@@ -94,7 +94,7 @@ def als_fold_in_users(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def als_train_evaluate(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Split the ratings, tune and train ALS, and export its test predictions, mAP and NDCG."""
-    experiment = Experiment(read_table(spark, data_dir, "ratings"))
+    experiment = Experiment.tune(read_table(spark, data_dir, "ratings"))
     return experiment.run_als(output_folder(spark, out_dir))
 
 
@@ -103,7 +103,7 @@ def hybrid_train_evaluate(
 ) -> DataFrame:
     """Blend tuned ALS with a genre forest on one split; export predictions, mAP and NDCG."""
     ratings, movies = read_tables(spark, data_dir, "ratings", "movies")
-    return Experiment(ratings).run_hybrid(movies, output_folder(spark, out_dir))
+    return Experiment.tune(ratings).run_hybrid(movies, output_folder(spark, out_dir))
 
 
 def genre_forest(spark: SparkSession, data_dir: str) -> DataFrame:

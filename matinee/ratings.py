@@ -25,7 +25,7 @@ def usable_ratings(ratings: DataFrame) -> DataFrame:
 
 def training_ratings(ratings: DataFrame, holdout: DataFrame) -> DataFrame:
     """The usable ratings, less every pair that is held out for testing."""
-    return usable_ratings(ratings).join(holdout.select(PAIR), PAIR, "left_anti")
+    return usable_ratings(ratings).join(holdout.select(PAIR).distinct(), PAIR, "left_anti")
 
 
 def with_movies(ratings: DataFrame, movies: DataFrame, how: str = "inner") -> DataFrame:

@@ -10,7 +10,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from matinee.evaluation.scores import distinct_scores
 from matinee.functions.numbers import is_finite
+from matinee.operators.joins import lookup_join
 from matinee.operators.ordering import top_per_group
 from matinee.ratings import PAIR
 from matinee.sources.stored import StoredTable, add_up
@@ -125,16 +127,12 @@ class PredictionError(DailyFigures):
         # Narrowing the scores to the batch first spares them a shuffle for removing repeats.
         scores = self._scores.join(events.select(PAIR).distinct(), PAIR, "left_semi")
         error = F.col("prediction") - F.col("rating")
-        errors = (
-            scores.dropDuplicates(["model_name", *PAIR])
-            .join(events, PAIR)
-            .select(
-                "model_name",
-                "event_day",
-                F.lit(1).alias("event_count"),
-                (error * error).alias("squared"),
-                F.abs(error).alias("absolute"),
-            )
+        errors = lookup_join(events, distinct_scores(scores), PAIR).select(
+            "model_name",
+            "event_day",
+            F.lit(1).alias("event_count"),
+            (error * error).alias("squared"),
+            F.abs(error).alias("absolute"),
         )
         self._sums.merge(version, errors)
 

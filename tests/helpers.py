@@ -27,7 +27,8 @@ def arrow_table(schema, rows):
 
 def frame(spark, schema, rows):
     """A DataFrame of plain tuples; `schema` is a table name or a column list."""
-    return spark.createDataFrame(arrow_table(SCHEMAS.get(schema, schema), rows))
+    schema = SCHEMAS.get(schema, schema)
+    return spark.createDataFrame(arrow_table(schema, rows), schema)
 
 
 def triples(spark, rows):
