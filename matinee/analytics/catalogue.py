@@ -1,11 +1,11 @@
-"""Rankings and single-genre views of the catalogue."""
+"""The catalogue by single genre, by release year and by popularity."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matinee.analytics.reports import MIN_RATINGS, rated_movies
 from matinee.functions.numbers import stable_descending
-from matinee.functions.text import single_genres
+from matinee.functions.text import release_year, single_genres
 from matinee.operators.ordering import number_sorted, top_per_group
 from matinee.ratings import movie_totals
 from matinee.workspace import materialize
@@ -19,15 +19,22 @@ def catalogue_totals(ratings: DataFrame, movies: DataFrame) -> DataFrame:
 
 def single_genre_totals(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     """Movies, ratings and mean rating per single genre. A movie counts under each of its genres."""
-    return (
-        catalogue_totals(ratings, movies)
-        .withColumn("genre", F.explode(single_genres("genres")))
-        .groupBy("genre")
-        .agg(
-            F.count("*").alias("movie_count"),
-            F.sum("rating_count").alias("rating_count"),
-            F.try_divide(F.sum("rating_sum"), F.sum("rating_count")).alias("avg_rating"),
-        )
+    return _totals_by("genre", F.explode(single_genres("genres")), ratings, movies)
+
+
+def release_year_totals(ratings: DataFrame, movies: DataFrame) -> DataFrame:
+    """Movies, ratings and mean rating per release year; titles without one share a null year."""
+    return _totals_by("release_year", release_year("title"), ratings, movies)
+
+
+def popularity_deciles(ratings: DataFrame, movies: DataFrame) -> DataFrame:
+    """The share of all ratings that each tenth of the catalogue holds, most rated tenth first."""
+    totals = materialize(catalogue_totals(ratings, movies.select("movieid")))
+    movie_count, rating_count = totals.agg(F.count("*"), F.sum("rating_count")).fillna(0).first()
+    ranked = number_sorted(totals, [F.desc("rating_count"), "movieid"], "place", start=0)
+    decile = F.floor(F.col("place") * 10 / movie_count).cast("int") + 1
+    return ranked.groupBy(decile.alias("decile")).agg(
+        *_pooled(), F.try_divide(F.sum("rating_count"), F.lit(rating_count)).alias("share")
     )
 
 
@@ -51,3 +58,16 @@ def damped_ranking(ratings: DataFrame, movies: DataFrame, damping: int = MIN_RAT
     damped = F.try_divide(F.col("rating_sum") + damping * overall, F.col("rating_count") + damping)
     scored = totals.select("movieid", "title", "rating_count", damped.alias("damped_rating"))
     return number_sorted(scored, [stable_descending("damped_rating"), "movieid"], "pos")
+
+
+def _totals_by(name: str, category: Column, ratings: DataFrame, movies: DataFrame) -> DataFrame:
+    totals = catalogue_totals(ratings, movies)
+    return totals.withColumn(name, category).groupBy(name).agg(*_pooled())
+
+
+def _pooled() -> list[Column]:
+    return [
+        F.count("*").alias("movie_count"),
+        F.sum("rating_count").alias("rating_count"),
+        F.try_divide(F.sum("rating_sum"), F.sum("rating_count")).alias("avg_rating"),
+    ]

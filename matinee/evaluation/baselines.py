@@ -34,7 +34,7 @@ def mean_predictor_errors(ratings: DataFrame, holdout: DataFrame, movies: DataFr
 
     test = usable_ratings(holdout).withColumn("global", totals.agg(pooled_mean).scalar())
     test = lookup_join(lookup_join(test, per_user, "userid", "left"), per_movie, "movieid", "left")
-    predicted = test.select("rating", *[F.coalesce(name, "global").alias(name) for name in BASELINES])
+    predicted = test.withColumns({name: F.coalesce(name, "global") for name in BASELINES})
     figures = [
         F.struct(
             F.lit(name).alias("baseline"),

@@ -203,8 +203,9 @@ def _truth_counts(truth: DataFrame) -> DataFrame:
 def _hits_so_far(scores: DataFrame, truth: DataFrame) -> DataFrame:
     """A ranked movie is a hit if it is in the user's truth, whatever its rating."""
     flagged = scores.join(_truth_pairs(truth).withColumn("is_hit", F.lit(True)), PAIR, "left")
+    flagged = materialize(flagged.fillna(False, ["is_hit"]))
     totals = {"pos": F.lit(1), "hits": F.col("is_hit").cast("int")}
-    return running_totals(materialize(flagged.fillna(False, ["is_hit"])), LIST, best_first(), totals)
+    return running_totals(flagged, LIST, best_first(), totals)
 
 
 def _precision_sums(scores: DataFrame, truth: DataFrame) -> DataFrame:

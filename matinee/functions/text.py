@@ -10,6 +10,11 @@ def single_genres(genres: Column | str) -> Column:
     return F.array_distinct(F.array_remove(names, ""))
 
 
+def release_year(title: Column | str) -> Column:
+    """The four-digit year in brackets that ends a title, or null."""
+    return F.regexp_extract(title, r"\(([0-9]{4})\) *\z", 1).try_cast("int")
+
+
 def normalized_tag(tag: Column | str) -> Column:
     """The tag in lower case, with each run of white space as one space and none outside."""
     return F.lower(F.trim(F.regexp_replace(tag, r"[ \t\r\n]+", " ")))

@@ -31,10 +31,8 @@ def rejected_lines(lines: DataFrame, layout: Layout) -> DataFrame:
     A fault is a `field_no` (0 for the line as a whole) and one of `quoting`, `field_count`, `type`
     and `length`.
     """
-    field_faults = [
-        F.when(bad, _fault(field_no, "length" if data_type == "string" else "type"))
-        for field_no, (bad, data_type) in enumerate(zip(_misfits(layout), layout.fields.values()), 1)
-    ]
+    names = ["length" if kind == "string" else "type" for kind in layout.fields.values()]
+    field_faults = [F.when(bad, _fault(i + 1, names[i])) for i, bad in enumerate(_misfits(layout))]
     faults = (
         F.when(~_soundly_quoted(), F.array(_fault(0, "quoting")))
         .when(F.size("fields") != len(field_faults), F.array(_fault(0, "field_count")))

@@ -9,7 +9,7 @@ from matinee.operators.constraints import has_null
 from matinee.operators.joins import lookup_join, union_all
 from matinee.operators.labels import each_of
 from matinee.session import run_concurrently
-from matinee.sources.commits import CommitLog
+from matinee.sources.commits import CommitLog, version_name
 from matinee.sources.tables import GENOME_PARENTS, table_path
 from matinee.workspace import materialize
 
@@ -44,13 +44,10 @@ class PublishedTables:
 
     def load(self, lines: DataFrame) -> DataFrame:
         """Check every delivery, publish the newest faultless one and return the findings."""
-        tables = dict(
-            run_concurrently(
-                self._spark,
-                lambda layout: (layout, materialize(valid_rows(lines, layout))),
-                LAYOUTS,
-            )
+        typed = run_concurrently(
+            self._spark, lambda layout: materialize(valid_rows(lines, layout)), LAYOUTS
         )
+        tables = dict(zip(LAYOUTS, typed))
         findings = materialize(_findings(lines, tables))
         newest = (
             findings.where("accepted")
@@ -78,7 +75,7 @@ class PublishedTables:
         self.log.commit(version, delivery)
 
     def _version_dir(self, version: int) -> str:
-        return f"{self._folder}/v{version:012d}"
+        return f"{self._folder}/{version_name(version)}"
 
 
 def _findings(lines: DataFrame, tables: dict[Layout, DataFrame]) -> DataFrame:
@@ -112,11 +109,10 @@ def _findings(lines: DataFrame, tables: dict[Layout, DataFrame]) -> DataFrame:
 
 def _key_faults(rows: DataFrame, layout: Layout) -> DataFrame:
     """Every row beyond the first of each complete key is a fault."""
-    sound = F.count("*")
+    valid = sound = F.count("*")
     if layout.key:
         rows = rows.groupBy("delivery_no", *layout.key).agg(F.count("*").alias("copies"))
-        sound = F.count_if(~has_null(layout.key))
-    valid = F.sum("copies") if layout.key else F.count("*")
+        valid, sound = F.sum("copies"), F.count_if(~has_null(layout.key))
     return rows.groupBy("delivery_no").agg(
         F.lit(layout.kind).alias("file_kind"),
         valid.alias("valid_count"),

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matinee.operators.joins import lookup_join, union_all
-from matinee.ratings import PAIR
+from matinee.ratings import OTHER_SIDE, PAIR, SIDES
 from matinee.workspace import materialize
 
 # Sweeps within one plan share the two shuffles of the ratings; the lineage is cut between plans.
@@ -18,20 +18,19 @@ def fit_offsets(ratings: DataFrame, sweeps: int = 10, damping: float = 10.0) ->
     """
     ratings = materialize(ratings.select(*PAIR, "rating"))
     mean = F.lit(ratings.agg(F.avg("rating")).first()[0]).cast("double")
-    residual = F.sum(F.col("rating") - mean - F.col("bias"))
-    offset = [F.count("*").alias("rating_count"), (residual / (F.count("*") + damping)).alias("bias")]
+    count, residual = F.count("*"), F.sum(F.col("rating") - mean - F.col("bias"))
+    offset = [count.alias("rating_count"), (residual / (count + damping)).alias("bias")]
 
-    def refit(side: str, other: str, known: DataFrame) -> DataFrame:
-        return lookup_join(ratings, known.select(other, "bias"), other).groupBy(side).agg(*offset)
+    def refit(side: str, others: DataFrame) -> DataFrame:
+        return lookup_join(ratings, others, OTHER_SIDE[side]).groupBy(side).agg(*offset)
 
     movies = ratings.withColumn("bias", F.lit(0.0)).groupBy("movieid").agg(*offset)
     for remaining in reversed(range(sweeps - 1)):
-        movies = refit("movieid", "userid", refit("userid", "movieid", movies))
+        movies = refit("movieid", refit("userid", movies))
         if remaining % _SWEEPS_PER_PLAN == 0:
             movies = materialize(movies)
 
-    sides = {"user": refit("userid", "movieid", movies), "movie": movies}
     return union_all(
-        rows.select(F.lit(side).alias("side"), F.col(f"{side}id").alias("id"), "rating_count", "bias")
-        for side, rows in sides.items()
+        offsets.select(F.lit(side).alias("side"), F.col(key).alias("id"), "rating_count", "bias")
+        for (side, key), offsets in zip(SIDES.items(), (refit("userid", movies), movies))
     ).withColumn("global_mean", mean)

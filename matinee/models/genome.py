@@ -28,12 +28,14 @@ def profile_scores(train: DataFrame, profiles: DataFrame, reg: float = 0.05) ->
     """A ridge regression's `prediction` for every movie with a profile, rated or not.
 
     Least squares over single ratings equals least squares over movie means weighted by their
-    counts, so the regression sees one row per movie.
+    counts, so the regression sees one row per movie. With no such row, the mean rating stands in.
     """
     vectors = materialize(profiles).select("movieid", array_to_vector("profile").alias("features"))
-    means = train.groupBy("movieid").agg(F.avg("rating").alias("label"), F.count("*").alias("weight"))
+    means = train.groupBy("movieid").agg(
+        F.avg("rating").alias("label"), F.count("*").alias("weight")
+    )
     examples = materialize(means.join(vectors, "movieid"))
     if examples.isEmpty():
-        return vectors.select("movieid", F.lit(None).cast("double").alias("prediction"))
+        return vectors.select("movieid", train.agg(F.avg("rating")).scalar().alias("prediction"))
     model = LinearRegression(weightCol="weight", regParam=reg).fit(examples)
     return model.transform(vectors).select("movieid", "prediction")

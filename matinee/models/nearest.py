@@ -94,8 +94,8 @@ def _closest_cells(centres: Broadcast, count: int) -> Column:
     def closest(features: pa.Array) -> pa.Array:
         vectors = to_matrix(features)
         chunks = np.array_split(vectors, 1 + len(vectors) // 256)
-        ranked = [np.argsort(-chunk @ centres.value.T)[:, :count].astype(np.int32) for chunk in chunks]
-        return to_column(np.concatenate(ranked))
+        orders = (np.argsort(-chunk @ centres.value.T) for chunk in chunks)
+        return to_column(np.concatenate([order[:, :count].astype(np.int32) for order in orders]))
 
     return closest("features")
 

@@ -45,26 +45,8 @@ def most_similar(
     place = F.row_number().over(Window.partitionBy("movieid").orderBy("account"))
     proposing = heavy.withColumn("place", place).where(F.col("place") >= min_common).select(PAIR)
     links = _co_rating_sums(materialize(union_all([ordinary, proposing])), shard_size)
-
-    carried = heavy.groupBy("movieid").agg(
-        F.bit_or(F.expr("shiftleft(1L, account)")).alias("mask"),
-        F.map_from_entries(F.collect_list(F.struct("account", "rating"))).alias("heavy"),
-    )
-    facts = materialize(
-        norms.join(carried, "movieid", "left")
-        .fillna(0, ["mask"])
-        .select("movieid", "norm", "mask", "heavy")
-    )
-    for end in ("a", "b"):
-        links = lookup_join(links, facts.toDF(end, f"norm_{end}", f"mask_{end}", f"heavy_{end}"), end)
-
-    shared_heavy = F.bit_count(F.col("mask_a").bitwiseAND(F.col("mask_b")))
-    product = F.col("product") + F.when(shared_heavy > 0, _heavy_product()).otherwise(0.0)
-    both_ways = (
-        links.withColumn("common_users", F.col("common_users") + shared_heavy)
-        .where(F.col("common_users") >= min_common)
-        .withColumn("similarity", product / (F.col("norm_a") * F.col("norm_b")))
-        .selectExpr("stack(2, a, b, b, a) AS (movieid, similar_movieid)", "common_users", "similarity")
+    both_ways = _cosines(links, heavy, norms, min_common).selectExpr(
+        "stack(2, a, b, b, a) AS (movieid, similar_movieid)", "common_users", "similarity"
     )
     best = top_per_group(
         both_ways, ["movieid"], [stable_descending("similarity"), "similar_movieid"], k
@@ -149,6 +131,26 @@ def _co_rating_sums(ratings: DataFrame, shard_size: int) -> DataFrame:
     )
 
 
+def _cosines(links: DataFrame, heavy: DataFrame, norms: DataFrame, min_common: int) -> DataFrame:
+    """Add the heavy accounts to the links' sums, and keep the links with enough common users."""
+    carried = heavy.groupBy("movieid").agg(
+        F.bit_or(F.expr("shiftleft(1L, account)")).alias("mask"),
+        F.map_from_entries(F.collect_list(F.struct("account", "rating"))).alias("heavy"),
+    )
+    movies = materialize(norms.join(carried, "movieid", "left").fillna(0, ["mask"]))
+    for end in ("a", "b"):
+        facts = [F.col(name).alias(f"{name}_{end}") for name in ("norm", "mask", "heavy")]
+        links = lookup_join(links, movies.select(F.col("movieid").alias(end), *facts), end)
+
+    shared_heavy = F.bit_count(F.col("mask_a").bitwiseAND(F.col("mask_b")))
+    product = F.col("product") + F.when(shared_heavy > 0, _heavy_product()).otherwise(0.0)
+    return (
+        links.withColumn("common_users", F.col("common_users") + shared_heavy)
+        .where(F.col("common_users") >= min_common)
+        .withColumn("similarity", product / (F.col("norm_a") * F.col("norm_b")))
+    )
+
+
 def _heavy_product() -> Column:
     products = F.map_zip_with("heavy_a", "heavy_b", lambda _, a, b: F.coalesce(a * b, F.lit(0.0)))
     return F.aggregate(F.map_values(products), F.lit(0.0), lambda total, value: total + value)

@@ -1,9 +1,10 @@
 """The whole way from raw CSV lines to reports and evaluated models."""
 
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matinee.analytics import reports
@@ -47,45 +48,66 @@ def run_pipeline(
     findings.write.mode("overwrite").json(f"{folder}/load/findings")
     if findings.where("published").isEmpty():
         return spark.createDataFrame([], _OVERVIEW)
-
-    def stage(name: str, write: Callable[[str], object], settings: object = None) -> str:
-        done = CommitLog(spark, f"{folder}/done/{name}")
-        version, inputs = done.next_version(), {"load": published.log.latest(), "with": repr(settings)}
-        if not version or done.read(version - 1) != inputs:
-            log.info("writing %s", name)
-            # Withdraw the earlier marker first, since its output is about to be overwritten.
-            done.commit(version, {})
-            write(f"{folder}/{name}")
-            done.commit(version + 1, inputs)
-        return f"{folder}/{name}"
+    stage = partial(_write_unless_done, spark, folder, published.log.latest())
 
     loaded = read_base_tables(spark, published.data_dir())
-    warehouse = stage("warehouse", lambda to: write_warehouse(spark, loaded, to))
-    folders = {name: AvroFolder(f"{warehouse}/{name}", rows.schema) for name, rows in loaded.items()}
+    warehouse = stage("warehouse", partial(write_warehouse, spark, loaded))
+    folders = {name: AvroFolder.open(spark, f"{warehouse}/{name}") for name in loaded}
     tables = register_warehouse(spark, database, folders)
+
     ratings, movies = tables["ratings"], tables["movies"]
     modelled = ratings if sample_size is None else sample_to_size(ratings, sample_size)
+    exported = stage("reports", partial(reports.export_all, ratings, movies))
+    trained = stage("models", partial(_train, modelled, movies, grid), (*grid, sample_size))
+    stage("summaries", partial(_summarize, spark, exported))
+    return _overview(tables, exported, modelled, trained)
 
-    def train(to: str) -> None:
-        experiment = Experiment.tune(modelled, grid)
-        experiment.run_als(to)
-        experiment.run_hybrid(movies, to)
-
-    def summarize(to: str) -> None:
-        reports.summarize_all(spark, exported).write.mode("overwrite").parquet(to)
 
-    exported = stage("reports", lambda to: reports.export_all(ratings, movies, to))
-    trained = stage("models", train, (tuple(grid), sample_size))
-    stage("summaries", summarize)
-
-    overview = [_counted("load", layout.kind, tables[layout.table]) for layout in LAYOUTS]
-    overview += [_counted("reports", r.name, r.read(spark, exported)) for r in reports.REPORTS]
+def _write_unless_done(
+    spark: SparkSession,
+    folder: str,
+    load: int,
+    stage: str,
+    write: Callable[[str], object],
+    settings: tuple = (),
+) -> str:
+    """Write a stage's folder, unless it is complete for this load and these settings."""
+    done, output = CommitLog(spark, f"{folder}/done/{stage}"), f"{folder}/{stage}"
+    version, inputs = done.next_version(), {"load": load, "settings": repr(settings)}
+    if version and done.read(version - 1) == inputs:
+        log.info("%s is up to date", output)
+        return output
+    log.info("writing %s", output)
+    # Withdraw the earlier marker first, since its output is about to be overwritten.
+    done.commit(version, {})
+    write(output)
+    done.commit(version + 1, inputs)
+    return output
+
+
+def _train(ratings: DataFrame, movies: DataFrame, grid: Sequence[Setting], output: str) -> None:
+    experiment = Experiment.tune(ratings, grid)
+    experiment.run_als(output)
+    experiment.run_hybrid(movies, output)
+
+
+def _summarize(spark: SparkSession, exported: str, output: str) -> None:
+    reports.summarize_all(spark, exported).write.mode("overwrite").parquet(output)
+
+
+def _overview(
+    tables: Mapping[str, DataFrame], exported: str, modelled: DataFrame, trained: str
+) -> DataFrame:
+    spark = modelled.sparkSession
+    outputs = [_counted("load", layout.kind, tables[layout.table]) for layout in LAYOUTS]
+    for report in reports.REPORTS:
+        outputs.append(_counted("reports", report.name, report.read(spark, exported)))
     for model in ("als", "hybrid"):
         quality = read_quality(spark, trained, model)
         scores = {name: quality.select(name).scalar() for name in ("mean_ap", "mean_ndcg")}
         usable = modelled.where(is_finite("rating"))
-        overview.append(_counted("models", model, usable).withColumns(scores))
-    return union_all(overview)
+        outputs.append(_counted("models", model, usable).withColumns(scores))
+    return union_all(outputs)
 
 
 def _counted(stage: str, output: str, rows: DataFrame) -> DataFrame:

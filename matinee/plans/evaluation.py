@@ -23,7 +23,8 @@ def predictions_export(spark: SparkSession, data_dir: str, out_dir: str | None =
     tested = scores.join(distinct_pairs(holdout), PAIR).select("model_name", *columns)
     write_indexed(tested, path, per="model_name")
     schema = f"{SCHEMAS['holdout_ratings']}, prediction double"
-    return read_indexed(spark, path, schema, per="model_name").select("model_name", "row_id", *columns)
+    exported = read_indexed(spark, path, schema, per="model_name")
+    return exported.select("model_name", "row_id", *columns)
 
 
 def ground_truth_lists(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,6 +48,11 @@ def error_by_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     return errors.errors_by_history(*_scores_and_truth(spark, data_dir), ratings)
 
 
+def prediction_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show whether the pairs that a model predicts at some level are really rated at that level."""
+    return errors.calibration(*_scores_and_truth(spark, data_dir))
+
+
 def approx_score_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarise the spread of each model's scores and errors with approximate quantiles."""
     return errors.score_quantiles(*_scores_and_truth(spark, data_dir))

@@ -70,5 +70,15 @@ def damped_movie_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalogue.damped_ranking(*read_tables(spark, data_dir, "ratings", "movies"))
 
 
+def release_year_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how many movies each release year has, and how often and how well they are rated."""
+    return catalogue.release_year_totals(*read_tables(spark, data_dir, "ratings", "movies"))
+
+
+def popularity_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how long the catalogue's tail is, as the share of ratings in each tenth of it."""
+    return catalogue.popularity_deciles(*read_tables(spark, data_dir, "ratings", "movies"))
+
+
 def _rated(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.rated_movies(*read_tables(spark, data_dir, "ratings", "movies"))

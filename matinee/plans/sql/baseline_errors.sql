@@ -3,7 +3,8 @@ WITH {{training}},
 user_means AS (SELECT userid, avg(rating) AS by_user FROM training GROUP BY userid),
 movie_means AS (SELECT movieid, avg(rating) AS by_movie FROM training GROUP BY movieid),
 genre_means AS (
-    SELECT genres, avg(rating) AS by_genres FROM training JOIN movies USING (movieid) GROUP BY genres
+    SELECT genres, avg(rating) AS by_genres
+    FROM training JOIN movies USING (movieid) GROUP BY genres
 ),
 tested AS (
     FROM truth LEFT JOIN user_means USING (userid) LEFT JOIN movie_means USING (movieid)

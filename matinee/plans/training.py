@@ -12,7 +12,14 @@ from matinee.models.fold_in import fold_in
 from matinee.models.hybrid import predict_with_fallback
 from matinee.operators import sampling
 from matinee.operators.joins import lookup_join, union_all
-from matinee.ratings import PAIR, distinct_pairs, training_ratings, usable_ratings, with_movies
+from matinee.ratings import (
+    PAIR,
+    distinct_pairs,
+    mark_latest_ratings,
+    training_ratings,
+    usable_ratings,
+    with_movies,
+)
 from matinee.sources.tables import read_table, read_tables
 from matinee.workspace import output_folder
 
@@ -31,6 +38,11 @@ def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
     return sampling.mark_test_rows(distinct_pairs(read_table(spark, data_dir, "ratings")), PAIR)
 
 
+def latest_rating_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mark each user's latest 30% of ratings as test rows, to test on what they did next."""
+    return mark_latest_ratings(read_table(spark, data_dir, "ratings"))
+
+
 def genre_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number the genre combinations of the catalogue from most to least frequent."""
     return genres.index_genres(read_table(spark, data_dir, "movies"))

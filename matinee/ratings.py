@@ -9,8 +9,12 @@ from pyspark.sql import functions as F
 
 from matinee.functions.numbers import finite, is_finite
 from matinee.operators.joins import lookup_join
+from matinee.operators.ordering import running_totals
+from matinee.workspace import materialize
 
 PAIR = ["userid", "movieid"]
+SIDES = {"user": "userid", "movie": "movieid"}
+OTHER_SIDE = {"userid": "movieid", "movieid": "userid"}
 
 
 def distinct_pairs(ratings: DataFrame) -> DataFrame:
@@ -28,6 +32,21 @@ def training_ratings(ratings: DataFrame, holdout: DataFrame) -> DataFrame:
     return usable_ratings(ratings).join(holdout.select(PAIR).distinct(), PAIR, "left_anti")
 
 
+def mark_latest_ratings(ratings: DataFrame, test_percent: int = 30) -> DataFrame:
+    """One row per pair, with `is_test` for the latest `test_percent` of each user's, rounded down.
+
+    Every user keeps a training row, and none is trained on ratings later than their test rows.
+    Ratings without a time count as the oldest, and ties go to the higher movieid.
+    """
+    pairs = materialize(distinct_pairs(ratings))
+    newest_first = [F.desc_nulls_last("ts"), F.desc("movieid")]
+    numbered = running_totals(pairs, ["userid"], newest_first, {"place": F.lit(1)})
+    is_test = F.col("place") * 100 <= F.col("count") * test_percent
+    return lookup_join(numbered, pairs.groupBy("userid").count(), "userid").select(
+        *ratings.columns, is_test.alias("is_test")
+    )
+
+
 def with_movies(ratings: DataFrame, movies: DataFrame, how: str = "inner") -> DataFrame:
     """Each rating followed by its movie's columns. By default, unlisted movies drop out."""
     details = [name for name in movies.columns if name != "movieid"]

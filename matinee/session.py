@@ -14,11 +14,16 @@ Result = TypeVar("Result")
 MAX_GROUP_ROWS = "spark.matinee.maxGroupRows"
 DEFAULT_MAX_GROUP_ROWS = 250_000
 
+# None of these changes a result. They free unused checkpoints, let joins skip the sort where one
+# side measures small enough, and trim the fixed cost of planning and compiling many short jobs.
 SESSION_DEFAULTS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.ui.enabled": "false",
 }
 

@@ -91,8 +91,9 @@ class MovieReport:
                 (F.sum(copies * F.col("rating")) / F.sum(copies)).alias("avg_rating"),
             )
             .join(self._movies, "movieid")
+            .select("movieid", "title", "rating_count", "avg_rating")
         )
-        self._report.replace(version, report.select("movieid", "title", "rating_count", "avg_rating"))
+        self._report.replace(version, report)
 
 
 def _votes(winners: DataFrame, sign: int) -> DataFrame:

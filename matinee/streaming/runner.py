@@ -30,17 +30,18 @@ def replay_table(
 ) -> DataFrame:
     """A stored table as a stream of about `batches` batches, for a backfill.
 
-    Batches consist of whole files. A table with enough files is streamed where it lies; a smaller
-    one is first spread over several files below `folder`. A restart keeps to the first choice.
+    Batches consist of whole files. A table with enough files is streamed where it lies; any other
+    is first spread over several files below `folder`. A restart keeps to the first choice.
     """
     log = CommitLog(spark, f"{folder}/replay/commits")
     if not log.has(0):
         rows, path = read_table(spark, data_dir, table), table_path(data_dir, table)
-        files = len(rows.inputFiles())
-        if files < batches:
-            path, files = f"{folder}/replay/{table}", 2 * batches
-            rows.repartition(files).write.mode("overwrite").parquet(path)
-        log.commit(0, {"path": path, "files_per_batch": math.ceil(files / batches)})
+        if len(rows.inputFiles()) < batches:
+            path, per_file = f"{folder}/replay/{table}", math.ceil(rows.count() / (2 * batches))
+            rows.write.mode("overwrite").option("maxRecordsPerFile", per_file).parquet(path)
+            rows = spark.read.schema(rows.schema).parquet(path)
+        files_per_batch = math.ceil(len(rows.inputFiles()) / batches)
+        log.commit(0, {"path": path, "files_per_batch": files_per_batch})
     return read_feed(spark, table=table, **log.read(0))
 
 

@@ -13,10 +13,15 @@ from matinee.plans import training
 from matinee.ratings import PAIR, training_ratings, usable_ratings
 from matinee.session import MAX_GROUP_ROWS, session_settings
 from matinee.sources.tables import read_table, read_tables
-from tests.helpers import assert_same_rows, root_mean_square, rows_of, sql, triples
-
-USABLE = "SELECT DISTINCT userid, movieid, rating FROM ratings WHERE isfinite(rating)"
-TRAINING = f"FROM ({USABLE}) ANTI JOIN holdout_ratings USING (userid, movieid)"
+from tests.helpers import (
+    TRAINING,
+    USABLE,
+    assert_same_rows,
+    root_mean_square,
+    rows_of,
+    sql,
+    triples,
+)
 
 
 def vectors_of(factors):

@@ -50,7 +50,8 @@ def test_each_fault_is_named_with_its_field(spark):
         '1,1,"open,null': [(0, "quoting")],
         "": [(0, "field_count")],
         "1,1,a,null,": [(0, "field_count")],
-        f"1.0,,{'é' * 256},2023-02-29 00:00:00": [(1, "type"), (2, "type"), (3, "length"), (4, "type")],
+        f"1.0,,{'é' * 256},null": [(1, "type"), (2, "type"), (3, "length")],
+        "1,1,a,2023-02-29 00:00:00": [(4, "type")],
         "1,1,a,2023-01-01 23:59:60": [(4, "type")],
     }
     lines = delivery(spark, 1, tag=[*faulty, f' +2 ,"3"," a ""b"", {"é" * 247}",null'])

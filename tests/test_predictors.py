@@ -5,15 +5,22 @@ import pytest
 
 from matinee.evaluation.scores import HYBRID_COLUMNS
 from matinee.models.experiment import Experiment, read_quality
-from matinee.models.genome import tag_profiles
+from matinee.models.genome import profile_scores, tag_profiles
 from matinee.models.genres import GenreEncoding, forest_scores
 from matinee.models.ridge import Setting
 from matinee.plans import training
 from matinee.sources.tables import read_table
-from tests.helpers import assert_same_rows, frame, root_mean_square, rows_of, sql, triples
+from tests.helpers import (
+    TRAINING,
+    USABLE,
+    assert_same_rows,
+    frame,
+    root_mean_square,
+    rows_of,
+    sql,
+    triples,
+)
 
-USABLE = "SELECT DISTINCT userid, movieid, rating FROM ratings WHERE isfinite(rating)"
-TRAINING = f"FROM ({USABLE}) ANTI JOIN holdout_ratings USING (userid, movieid)"
 HELD_OUT = "SELECT DISTINCT userid, movieid FROM holdout_ratings"
 
 
@@ -47,6 +54,14 @@ def test_a_single_category_predicts_its_mean(spark):
     assert rows_of(forest_scores(train, movies).select("prediction_features")) == [(2.0,), (2.0,)]
 
 
+def test_content_models_fall_back_on_the_mean_if_no_rated_movie_is_described(spark):
+    train = triples(spark, [(1, 8, 1.0), (2, 9, 4.0)])
+    movies = frame(spark, "movies", [(1, "", "A"), (2, "", "B")])
+    assert rows_of(forest_scores(train, movies).select("prediction_features")) == [(2.5,), (2.5,)]
+    profiles = spark.sql("SELECT 1L AS movieid, array(0.5D) AS profile")
+    assert rows_of(profile_scores(train, profiles)) == [(1, 2.5)]
+
+
 def test_forest_depends_on_genres_alone(spark, larger_dir):
     predicted = training.genre_forest(spark, larger_dir).toPandas()
     eligible = f"{HELD_OUT} JOIN movies USING (movieid) WHERE genres IS NOT NULL"
@@ -74,7 +89,8 @@ def test_every_pair_gets_a_prediction_on_the_best_basis(spark, awkward_dir):
     train = sql(awkward_dir, TRAINING).df()
     described = sql(awkward_dir, "SELECT movieid FROM movies WHERE genres IS NOT NULL").df().movieid
     warm = predicted.userid.isin(train.userid) & predicted.movieid.isin(train.movieid)
-    bases = np.array(["mean", "genres", "als", "blend"])[2 * warm + predicted.movieid.isin(described)]
+    has_genres = predicted.movieid.isin(described)
+    bases = np.array(["mean", "genres", "als", "blend"])[2 * warm + has_genres]
     assert len(predicted) == len(sql(awkward_dir, HELD_OUT).fetchall())
     assert list(predicted.basis) == list(bases) and len(set(bases)) == 4
     assert np.isfinite(predicted.prediction).all()

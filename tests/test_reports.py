@@ -63,7 +63,7 @@ def test_audience_estimates_are_close_to_the_exact_counts(spark, larger_dir, awk
 
 def test_islands_keep_users_and_movies_of_the_same_number_apart(spark, tmp_path):
     links = [(1, 10), (1, 11), (2, 11), (2, 12), (2, 12), (10, 1), (11, 1), (2**40, -7)]
-    bridges_without_a_rating = [(1, 1, None, None), (50, 50, float("nan"), None)]
-    write_tables(tmp_path, ratings=[(*link, 3.0, None) for link in links] + bridges_without_a_rating)
+    unusable = [(1, 1, None, None), (50, 50, float("nan"), None)]
+    write_tables(tmp_path, ratings=[(*link, 3.0, None) for link in links] + unusable)
     islands = exploration.rating_graph_components(spark, str(tmp_path))
     assert_same_rows(islands, [(10, 2, 3, 4), (1, 2, 1, 2), (-7, 1, 1, 1)])

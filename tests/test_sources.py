@@ -14,7 +14,7 @@ from matinee.sources.database import Database
 from matinee.sources.delimited import read_delimited, read_indexed, write_indexed, write_ordered
 from matinee.sources.stored import StoredTable
 from matinee.sources.tables import BASE_TABLES
-from matinee.sources.warehouse import AVRO, register_warehouse, write_warehouse
+from matinee.sources.warehouse import AvroFolder, register_warehouse, write_warehouse
 from matinee.workspace import output_folder
 from tests.awkward import TEXTS
 from tests.helpers import assert_same_rows, frame, rows_of, sql, write_tables
@@ -137,7 +137,9 @@ def test_import_copies_every_table_exactly(spark, source, tmp_path, like_a_clust
     database, rows = source
     import_database(database, str(tmp_path))
     profile = import_database(database, str(tmp_path))
-    assert_same_rows(spark.read.format(AVRO).load(str(tmp_path / "tags")), rows)
+    copy = AvroFolder.open(spark, f"{tmp_path}/tags").read(spark)
+    assert copy.dtypes == frame(spark, "movie_tags", []).dtypes
+    assert_same_rows(copy, rows)
     expected = [
         ("tags", name, len(rows), values.count(None), len(set(values) - {None}))
         for name, values in zip(("userid", "movieid", "tag", "ts"), zip(*rows))
@@ -163,7 +165,7 @@ def test_commit_log_finds_its_end_and_refuses_a_second_writer(spark, tmp_path):
     for version in range(20):
         log.commit(log.next_version(), {"n": version})
         assert log.latest() == version
-    with pytest.raises(RuntimeError, match="another writer"):
+    with pytest.raises(FileExistsError, match="another writer"):
         log.commit(3, {"n": -1})
     assert log.read(3) == {"n": 3}
 

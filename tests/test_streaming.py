@@ -25,7 +25,7 @@ def fail_at(monkeypatch, table, version):
     commit = CommitLog.commit
 
     def failing(log, number, record):
-        if number == version and log._folder.endswith(f"{table}/commits"):
+        if number == version and log.folder.endswith(f"{table}/commits"):
             raise OSError("stopped by the test")
         commit(log, number, record)
 
