@@ -9,7 +9,7 @@ from matinee.operators.components import aggregate_components
 from matinee.operators.joins import lookup_join, union_all
 from matinee.operators.ordering import top_per_group
 from matinee.ratings import PAIR, usable_ratings, with_movies
-from matinee.workspace import materialize
+from matinee.workspace import materialize, materialize_columnar
 
 # 2^14 registers give a standard error below 1%, at 16 kB per sketch at most.
 _SKETCH_BITS = 14
@@ -107,7 +107,7 @@ def rating_islands(ratings: DataFrame) -> DataFrame:
     Every user is first folded into their lowest movie. That leaves a graph of movies only, with at
     most one edge per rating rather than one per two movies of a user.
     """
-    links = materialize(usable_ratings(ratings).select(PAIR))
+    links = materialize_columnar(usable_ratings(ratings).select(PAIR))
     homes = materialize(links.groupBy("userid").agg(F.min("movieid").alias("node")))
     edges = lookup_join(links, homes, "userid").select("node", F.col("movieid").alias("other"))
     movies = links.groupBy(F.col("movieid").alias("node")).agg(

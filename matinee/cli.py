@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from matinee.ingest.files import read_delivery
 from matinee.ingest.importing import import_database
+from matinee.ingest.layouts import LAYOUTS
+from matinee.operators.labels import distinct_labels
 from matinee.pipeline import DATABASE, run_pipeline
 from matinee.plans.registry import all_jobs
 from matinee.session import build_session
@@ -78,6 +80,9 @@ def _run_job(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 def _run_pipeline(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     lines = read_delivery(spark, options.csv_dir)
+    missing = {layout.kind for layout in LAYOUTS} - set(distinct_labels(lines, "file_kind"))
+    if missing:
+        raise SystemExit(f"{options.csv_dir} has no file for: {', '.join(sorted(missing))}")
     overview = run_pipeline(
         lines, options.out_dir, options.database, sample_size=options.sample_size
     )

@@ -27,7 +27,8 @@ def leading_fields(line: Column | str, sep: str = ",") -> Column:
     """
     literal = re.escape(sep)
     field = rf'\G({_QUOTED}|[^"{literal}]*+){literal}'
-    return F.regexp_extract_all(F.concat(line, F.lit(sep)), F.lit(field), 1)
+    matched = F.regexp_extract_all(F.concat(line, F.lit(sep)), F.lit(field), 1)
+    return F.when(F.contains(line, F.lit('"')), matched).otherwise(F.split(line, literal))
 
 
 def unquoted(field: Column) -> Column:

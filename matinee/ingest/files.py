@@ -16,13 +16,10 @@ def read_delivery(spark: SparkSession, folder: str, delivery_no: int = 1) -> Dat
     kinds = "|".join(layout.kind for layout in LAYOUTS)
     text = spark.read.text(folder, pathGlobFilter="*.csv*").select(
         F.col("_metadata.file_name").alias("file_name"),
+        F.regexp_extract("_metadata.file_name", rf"^({kinds})[-_.]", 1).alias("file_kind"),
         F.col("_metadata.file_block_start").alias("offset"),
         F.col("value").alias("line_text"),
     )
     return number_in_place(text, "line_no", group=["file_name"], piece=["offset"]).select(
-        "file_name",
-        F.lit(delivery_no).alias("delivery_no"),
-        F.regexp_extract("file_name", rf"^({kinds})[-_.]", 1).alias("file_kind"),
-        "line_no",
-        "line_text",
+        "file_name", F.lit(delivery_no).alias("delivery_no"), "file_kind", "line_no", "line_text"
     )

@@ -11,7 +11,7 @@ from matinee.operators.labels import each_of
 from matinee.session import run_concurrently
 from matinee.sources.commits import CommitLog, version_name
 from matinee.sources.tables import GENOME_PARENTS, table_path
-from matinee.workspace import materialize
+from matinee.workspace import materialize, materialize_columnar
 
 _FILES = ["delivery_no", "file_kind"]
 
@@ -45,7 +45,7 @@ class PublishedTables:
     def load(self, lines: DataFrame) -> DataFrame:
         """Check every delivery, publish the newest faultless one and return the findings."""
         typed = run_concurrently(
-            self._spark, lambda layout: materialize(valid_rows(lines, layout)), LAYOUTS
+            self._spark, lambda layout: materialize_columnar(valid_rows(lines, layout)), LAYOUTS
         )
         tables = dict(zip(LAYOUTS, typed))
         findings = materialize(_findings(lines, tables))
@@ -81,7 +81,7 @@ class PublishedTables:
 def _findings(lines: DataFrame, tables: dict[Layout, DataFrame]) -> DataFrame:
     """Per delivery and kind: the counts of lines and faults, the verdict and a checksum."""
     kinds = [layout.kind for layout in LAYOUTS]
-    received = (
+    received = materialize(
         lines.where(F.col("file_kind").isin(kinds))
         .groupBy(_FILES)
         .agg(

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from matinee.operators.joins import lookup_join, union_all
 from matinee.ratings import OTHER_SIDE, PAIR, SIDES
-from matinee.workspace import materialize
+from matinee.workspace import materialize, materialize_columnar
 
 # Sweeps within one plan share the two shuffles of the ratings; the lineage is cut between plans.
 _SWEEPS_PER_PLAN = 5
@@ -16,7 +16,7 @@ def fit_offsets(ratings: DataFrame, sweeps: int = 10, damping: float = 10.0) ->
 
     Each sweep sets the movies' offsets from the users' and then the users' from the movies'.
     """
-    ratings = materialize(ratings.select(*PAIR, "rating"))
+    ratings = materialize_columnar(ratings.select(*PAIR, "rating"))
     mean = F.lit(ratings.agg(F.avg("rating")).first()[0]).cast("double")
     count, residual = F.count("*"), F.sum(F.col("rating") - mean - F.col("bias"))
     offset = [count.alias("rating_count"), (residual / (count + damping)).alias("bias")]

@@ -8,7 +8,7 @@ from matinee.operators.joins import broadcast_if_small, lookup_join, union_all
 from matinee.operators.ordering import top_per_group
 from matinee.ratings import PAIR
 from matinee.session import task_count
-from matinee.workspace import materialize
+from matinee.workspace import materialize, materialize_columnar
 
 MIN_COMMON_USERS = 5
 SHARD_SIZE = 512
@@ -33,7 +33,7 @@ def most_similar(
     them, and the least active of those has `min_common - 1` more active ones above it on both
     movies. Ratings in that position join without a value, only to propose the link.
     """
-    ratings = materialize(ratings.select(*PAIR, "rating"))
+    ratings = materialize_columnar(ratings.select(*PAIR, "rating"))
     norms = materialize(
         ratings.groupBy("movieid")
         .agg(F.count("*").alias("raters"), F.sqrt(F.sum(F.pow("rating", 2))).alias("norm"))
@@ -60,7 +60,7 @@ def predict_from_neighbours(train: DataFrame, pairs: DataFrame, k: int = 20) ->
     The prediction is the movie's mean plus the similarity-weighted mean of how far the user rated
     the neighbours from their own means. Movies without training rows drop out.
     """
-    train = materialize(train.select(*PAIR, "rating"))
+    train = materialize_columnar(train.select(*PAIR, "rating"))
     means = materialize(train.groupBy("movieid").agg(F.avg("rating").alias("mean")))
     neighbours = lookup_join(
         most_similar(train, k).where(F.col("similarity") > 0),

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from matinee.operators.joins import broadcast_if_small
 from matinee.session import max_group_rows
-from matinee.workspace import materialize
+from matinee.workspace import materialize, materialize_columnar
 
 Order = Sequence[Column | str]
 
@@ -86,7 +86,7 @@ def number_in_place(
     one summary row per such run is brought together to find where each run starts.
     """
     run = [*piece, "_partition"]
-    placed = materialize(
+    placed = materialize_columnar(
         rows.withColumns(
             {"_partition": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}
         )

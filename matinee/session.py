@@ -1,5 +1,6 @@
 """Spark sessions, the settings the jobs rely on, and running independent actions side by side."""
 
+import math
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -43,9 +44,10 @@ def max_group_rows(spark: SparkSession) -> int:
 
 
 def task_count(spark: SparkSession, rows: int, min_rows: int, max_rows: int) -> int:
-    """One task per core, but fewer if they would get under `min_rows`, more if over `max_rows`."""
-    worthwhile = min(spark.sparkContext.defaultParallelism, rows // min_rows)
-    return max(1, worthwhile, -(-rows // max_rows))
+    """Enough whole waves of tasks to stay under `max_rows` each, but none under `min_rows`."""
+    cores = spark.sparkContext.defaultParallelism
+    needed = max(1, math.ceil(rows / max_rows))
+    return max(needed, min(math.ceil(needed / cores) * cores, rows // min_rows))
 
 
 @contextmanager

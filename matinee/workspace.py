@@ -30,3 +30,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into the shared folder, where they outlive any executor."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def materialize_columnar(rows: DataFrame) -> DataFrame:
+    """Like `materialize`, but as Parquet, for large tables that are read many times.
+
+    Later reads can then skip columns and row groups, which a checkpoint cannot. The table gets a
+    new folder of its own, and that folder is removed when the application ends.
+    """
+    spark = rows.sparkSession
+    folder = f"{shared_folder(spark)}/matinee-scratch-{uuid.uuid4().hex}"
+    rows.write.mode("errorifexists").parquet(folder)
+    made = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    made.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(made)
+    return spark.read.schema(rows.schema).parquet(folder)
