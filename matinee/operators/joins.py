@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from matinee.workspace import materialize
 
 MAX_BROADCAST_ROWS = 500_000
+MAX_BATCH_KEYS = 4_000_000
 
 _ALL_PARTITIONS = 2**31 - 1
 
@@ -38,6 +39,15 @@ def broadcast_if_small(narrow_rows: DataFrame, max_rows: int = MAX_BROADCAST_ROW
     return F.broadcast(stored) if stored.count() <= max_rows else stored
 
 
+def rows_with_keys(table: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows of a large table that match a batch of keys, in the columns that `keys` has.
+
+    Shuffling the table for each batch would dwarf the batch, so the broadcast limit is generous.
+    """
+    wanted = broadcast_if_small(keys.distinct(), MAX_BATCH_KEYS)
+    return lookup_join(table, wanted, keys.columns, "left_semi")
+
+
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     """Stack DataFrames by column name; a column that a part lacks is null there."""
     return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), parts)

@@ -29,6 +29,9 @@ def describe(tables: Mapping[str, DataFrame]) -> DataFrame:
     each quartile is interpolated between the two values that cover its position.
     """
     values = {name: _finite_numbers(rows) for name, rows in tables.items()}
+    values = {name: rows for name, rows in values.items() if rows.columns}
+    if not values:
+        raise ValueError("there is no numeric column to describe")
     # One row per column of the schemas, whatever the size of the data.
     moments = materialize(union_all(_moments(name, rows) for name, rows in values.items()))
     found = moments.collect()

@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from matinee.evaluation.scores import distinct_scores
 from matinee.functions.numbers import is_finite
-from matinee.operators.joins import lookup_join
+from matinee.operators.joins import broadcast_if_small, lookup_join, rows_with_keys
 from matinee.operators.ordering import top_per_group
 from matinee.ratings import PAIR
 from matinee.sources.stored import StoredTable, add_up
@@ -81,7 +81,7 @@ class TrendingMovies(DailyFigures):
         self._sums.merge(version, listed.drop("late_count"))
 
         starts = F.explode(F.sequence(F.date_sub("event_day", self._days - 1), "event_day"))
-        touched = events.select(starts.alias("window_start")).distinct()
+        touched = broadcast_if_small(events.select(starts.alias("window_start")).distinct())
         in_windows = (
             self._sums.read(version)
             .select(starts.alias("window_start"), "movieid", "event_count", "rating_sum")
@@ -125,7 +125,7 @@ class PredictionError(DailyFigures):
 
     def _update(self, events: DataFrame, version: int) -> None:
         # Narrowing the scores to the batch first spares them a shuffle for removing repeats.
-        scores = self._scores.join(events.select(PAIR).distinct(), PAIR, "left_semi")
+        scores = rows_with_keys(self._scores, events.select(PAIR))
         error = F.col("prediction") - F.col("rating")
         errors = lookup_join(events, distinct_scores(scores), PAIR).select(
             "model_name",

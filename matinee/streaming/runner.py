@@ -10,6 +10,10 @@ from matinee.session import session_settings
 from matinee.sources.commits import CommitLog
 from matinee.sources.tables import SCHEMAS, read_table, table_path
 
+STATE_PARTITIONS = "spark.matinee.statePartitions"
+
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 # State lives on disk rather than on the heap, since it grows with the feed.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -64,12 +68,20 @@ def start_batches(
 ) -> StreamingQuery:
     """Call `handle(batch, version)` for every batch; version 0 is left for a table's start.
 
-    A batch that was interrupted comes again with the same version and the same rows.
+    A batch that was interrupted comes again with the same version and the same rows. State is kept
+    in one partition per core, unless `STATE_PARTITIONS` says otherwise; the first start fixes that
+    number. The session's shuffle partitions, sized for whole tables, would make every batch slow.
     """
+    spark = stream.sparkSession
+    partitions = spark.conf.get(STATE_PARTITIONS, str(spark.sparkContext.defaultParallelism))
+    # Streams switch adaptive execution off, but the work on a batch is an ordinary job.
+    ordinary = {
+        "spark.sql.adaptive.enabled": "true",
+        _SHUFFLE_PARTITIONS: spark.conf.get(_SHUFFLE_PARTITIONS),
+    }
 
     def run(batch: DataFrame, batch_id: int) -> None:
-        # Streams switch adaptive execution off, but the work on a batch is an ordinary job.
-        with session_settings(batch.sparkSession, {"spark.sql.adaptive.enabled": "true"}):
+        with session_settings(batch.sparkSession, ordinary):
             # Reading the batch whole, even if it was handled before, lets its state be saved.
             batch.persist().count()
             try:
@@ -77,7 +89,7 @@ def start_batches(
             finally:
                 batch.unpersist()
 
-    with session_settings(stream.sparkSession, _STATE_SETTINGS):
+    with session_settings(spark, {**_STATE_SETTINGS, _SHUFFLE_PARTITIONS: partitions}):
         return start(stream.writeStream.foreachBatch(run), f"{folder}/checkpoint", every)
 
 

@@ -2,8 +2,9 @@ import os
 
 import pytest
 
-from matinee.session import MAX_GROUP_ROWS, build_session, session_settings
+from matinee.session import build_session, session_settings
 from tests.awkward import write_awkward_tables
+from tests.helpers import LIKE_A_CLUSTER
 
 
 @pytest.fixture(scope="session")
@@ -42,12 +43,5 @@ def awkward_dir(tmp_path_factory):
 
 @pytest.fixture
 def like_a_cluster(spark):
-    """Make small tables take the paths of large ones, in a time zone with daylight saving."""
-    settings = {
-        MAX_GROUP_ROWS: "20",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.session.timeZone": "America/Sao_Paulo",
-    }
-    with session_settings(spark, settings):
+    with session_settings(spark, LIKE_A_CLUSTER):
         yield

@@ -7,8 +7,17 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 
+from matinee.session import MAX_GROUP_ROWS
 from matinee.sources.tables import SCHEMAS, table_path
 
+# Makes small tables take the paths of large ones, in a time zone with daylight saving.
+LIKE_A_CLUSTER = {
+    MAX_GROUP_ROWS: "20",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.session.timeZone": "America/Sao_Paulo",
+}
+
 USABLE = "SELECT DISTINCT userid, movieid, rating FROM ratings WHERE isfinite(rating)"
 TRAINING = f"FROM ({USABLE}) ANTI JOIN holdout_ratings USING (userid, movieid)"
 

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from matinee.operators.components import aggregate_components
-from matinee.operators.joins import broadcast_if_small, lookup_join
+from matinee.operators.joins import broadcast_if_small, lookup_join, rows_with_keys
 from matinee.operators.labels import distinct_labels
 from matinee.operators.matching import best_in_tiles
 from matinee.operators.ordering import number_sorted, running_totals, top_per_group
@@ -39,6 +39,12 @@ def test_only_small_tables_are_broadcast(spark, like_a_cluster):
     assert "Broadcast" not in final_plan(facts.join(broadcast_if_small(spark.range(11), 10), "id"))
 
 
+def test_a_batch_of_keys_is_looked_up_without_shuffling_the_table(spark, like_a_cluster):
+    found = rows_with_keys(spark.range(100), spark.range(6).selectExpr("id % 3 AS id"))
+    assert "Exchange hashpartitioning" not in final_plan(found)
+    assert_same_rows(found, [(0,), (1,), (2,)])
+
+
 def test_running_totals_of_split_and_whole_groups(spark, like_a_cluster):
     pick = random.Random(1)
     rows = [(pick.choice([0, 0, 1, i % 40]), pick.choice([None, 1.0, 2.0]), i) for i in range(600)]

@@ -1,15 +1,16 @@
 """Every job that has a SQL definition returns what DuckDB computes from it."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from matinee.plans.registry import all_jobs
 from matinee.plans.sql import definitions
-from tests.helpers import assert_same_rows, sql, write_tables
+from matinee.session import session_settings
+from tests.helpers import LIKE_A_CLUSTER, assert_same_rows, rows_of, sql, write_tables
 
 JOBS, STATEMENTS = all_jobs(), definitions()
 
-pytestmark = pytest.mark.parametrize("name", STATEMENTS)
-
 
 @pytest.fixture(scope="module")
 def empty_dir(tmp_path_factory):
@@ -18,21 +19,27 @@ def empty_dir(tmp_path_factory):
     return str(folder)
 
 
-def compare(spark, name, folder):
-    result, expected = JOBS[name](spark, folder), sql(folder, STATEMENTS[name])
-    assert result.columns == [column[0] for column in expected.description]
-    assert_same_rows(result, expected.fetchall())
-    plan = result._jdf.queryExecution().executedPlan().toString()
-    assert "CartesianProduct" not in plan and "NestedLoopJoin" not in plan
-
-
-def test_on_the_sample_tables(spark, data_dir, name):
-    compare(spark, name, data_dir)
+@pytest.fixture(scope="module", params=["data_dir", "awkward_dir", "empty_dir"])
+def runs(spark, request):
+    """The folder and the outcome of every job on it. The jobs are tiny, so they run together."""
+    folder = request.getfixturevalue(request.param)
 
+    def run(name):
+        session = spark.newSession()
+        with session_settings(session, LIKE_A_CLUSTER if request.param == "awkward_dir" else {}):
+            result = JOBS[name](session, folder)
+            plan = result._jdf.queryExecution().executedPlan().toString()
+            return result.columns, rows_of(result), plan
 
-def test_on_awkward_tables(spark, awkward_dir, like_a_cluster, name):
-    compare(spark, name, awkward_dir)
+    with ThreadPoolExecutor(4) as pool:
+        return folder, {name: pool.submit(run, name) for name in STATEMENTS}
 
 
-def test_on_empty_tables(spark, empty_dir, name):
-    compare(spark, name, empty_dir)
+@pytest.mark.parametrize("name", STATEMENTS)
+def test_job_matches_its_definition(runs, name):
+    folder, outcomes = runs
+    columns, rows, plan = outcomes[name].result()
+    expected = sql(folder, STATEMENTS[name])
+    assert columns == [column[0] for column in expected.description]
+    assert_same_rows(rows, expected.fetchall())
+    assert "CartesianProduct" not in plan and "NestedLoopJoin" not in plan
