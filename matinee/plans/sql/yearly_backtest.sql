@@ -1,9 +1,11 @@
 WITH {{usable}},
+dated AS (SELECT movieid, year(ts)::INT AS rating_year, rating FROM usable WHERE ts IS NOT NULL),
 predicted AS (
-    SELECT year(ts)::INT AS rating_year, rating, avg(rating) OVER (
-        PARTITION BY movieid ORDER BY year(ts) RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING
+    SELECT rating_year, rating, (
+        SELECT avg(rating) FROM dated earlier
+        WHERE earlier.movieid = dated.movieid AND earlier.rating_year < dated.rating_year
     ) AS prediction
-    FROM usable WHERE ts IS NOT NULL
+    FROM dated
 )
 SELECT rating_year, count(*) AS rating_count, count(prediction) AS scored_count,
        sqrt(avg(pow(prediction - rating, 2))) AS rmse

@@ -46,8 +46,8 @@ class MovieReport:
     """Every listed movie's rating count and mean, as ratings are added, changed and withdrawn.
 
     Behind the report lies a count per movie and rating value. A batch takes the old values of the
-    pairs it touches out of those counts and puts the new ones in, so the work on ratings follows
-    the size of the batch, and taking a value back leaves no rounding error behind.
+    pairs it touches out of those counts and puts the new ones in, so the stored ratings are
+    scanned but not aggregated again, and taking a value back leaves no rounding error behind.
     """
 
     _VALUE = ("movieid", "rating")
@@ -63,9 +63,10 @@ class MovieReport:
         self, ratings: DataFrame, events: DataFrame, every: str | None = None
     ) -> StreamingQuery:
         """Begin with `ratings`, unless an earlier run did, and refresh after each batch."""
-        self._ratings.replace(0, loaded_versions(ratings))
-        self._counts.replace(0, add_up(_votes(self._ratings.read(0), +1), self._VALUE))
-        self._refresh(0)
+        if not self._report.log.has(0):
+            self._ratings.replace(0, loaded_versions(ratings))
+            self._counts.replace(0, add_up(_votes(self._ratings.read(0), +1), self._VALUE))
+            self._refresh(0)
         return start_batches(events, self._update, self._folder, every)
 
     def read(self) -> DataFrame:
@@ -73,6 +74,8 @@ class MovieReport:
         return self._report.read()
 
     def _update(self, events: DataFrame, version: int) -> None:
+        if self._report.log.has(version):
+            return
         changes = event_versions(events)
         before = materialize(self._ratings.lookup(changes.select(PAIR), version - 1))
         after = latest_version(before.unionByName(changes))

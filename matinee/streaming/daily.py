@@ -77,6 +77,8 @@ class TrendingMovies(DailyFigures):
 
     def _update(self, events: DataFrame, version: int) -> None:
         """Rank again only the windows that contain a day of this batch."""
+        if self._lists.log.has(version):
+            return
         listed = _movie_days(events).join(self._movies, "movieid", "left_semi")
         self._sums.merge(version, listed.drop("late_count"))
 

@@ -95,9 +95,10 @@ def start_batches(
 
 def finish(*queries: StreamingQuery) -> None:
     """Wait until the streams end. If one fails, stop the others and raise its error."""
+    running = queries
     try:
-        for query in queries:
-            query.awaitTermination()
+        while running:
+            running = [query for query in running if not query.awaitTermination(timeout=1)]
     finally:
         for query in queries:
             query.stop()

@@ -161,6 +161,7 @@ def test_tile_matches_equal_a_full_search_with_ties_and_exclusions(spark):
         tasks=2,
     )
     assert_same_rows(result, expected)
+    assert final_plan(result).count("Exchange") == 2
 
 
 def test_samples_have_about_the_requested_size(spark):

@@ -1,5 +1,6 @@
 """Streams give the same result after a failure, a restart and late or repeated arrivals."""
 
+import shutil
 from datetime import datetime
 
 import numpy as np
@@ -11,7 +12,9 @@ from matinee.models.ridge import Setting
 from matinee.plans.registry import all_jobs
 from matinee.plans.sql import definitions
 from matinee.sources.commits import CommitLog
+from matinee.sources.stored import StoredTable
 from matinee.sources.tables import SCHEMAS, read_table, table_path
+from matinee.streaming.current import CurrentRatings
 from matinee.streaming.daily import TrendingMovies
 from matinee.streaming.refresh import ModelRefresh
 from matinee.streaming.runner import finish, read_feed
@@ -44,7 +47,8 @@ def feed(spark, tmp_path):
             for *event, day in events
         ]
         name = f"{len(list(folder.iterdir()))}.parquet"
-        pq.write_table(arrow_table(SCHEMAS["rating_events"], rows), folder / name)
+        pq.write_table(arrow_table(SCHEMAS["rating_events"], rows), tmp_path / name)
+        (tmp_path / name).rename(folder / name)
         return read_feed(spark, str(folder), "rating_events")
 
     return arrive
@@ -83,6 +87,18 @@ def test_a_finished_batch_that_comes_again_is_not_doubled(spark, awkward_dir, tm
     assert_same_rows(result, sql(awkward_dir, STATEMENTS[name]).fetchall())
 
 
+def test_restart_needs_no_superseded_version(spark, awkward_dir, tmp_path):
+    JOBS["stream_movie_reports"](spark, awkward_dir, str(tmp_path))
+    folder = tmp_path / "movie_reports/value_counts"
+    live = StoredTable(spark, str(folder), ["movieid", "rating"]).live_folders()
+    superseded = [version for version in folder.glob("v*") if str(version) not in live]
+    assert superseded
+    for version in superseded:
+        shutil.rmtree(version)
+    result = JOBS["stream_movie_reports"](spark, awkward_dir, str(tmp_path))
+    assert_same_rows(result, sql(awkward_dir, STATEMENTS["stream_movie_reports"]).fetchall())
+
+
 def test_a_table_of_many_files_is_streamed_where_it_lies(spark, awkward_dir, tmp_path):
     events = read_table(spark, awkward_dir, "rating_events")
     events.repartition(5).write.parquet(table_path(tmp_path, "rating_events"))
@@ -104,6 +120,20 @@ def test_late_events_reorder_old_windows_and_copies_do_not(spark, feed, tmp_path
     assert leaders == {4: (1, 1), 5: (2, 2), 6: (2, 2), 19: (1, 1), 20: (1, 1)}
 
 
+def test_a_running_stream_stays_right_through_a_compaction(spark, feed, tmp_path):
+    job = CurrentRatings(spark, f"{tmp_path}/job")
+    query = job.start(feed((0, 1, 1, None, 20)), every="0 seconds")
+    try:
+        for day in range(1, 12):
+            query.processAllAvailable()
+            # The first pair was withdrawn later than any of these events, and must stay so.
+            feed((day, 1, 1, 3.0, day), (100 + day, 2, 2, day / 2, day))
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert_same_rows(job.read(), [(2, 2, 111, 5.5, datetime(2025, 1, 11))])
+
+
 def test_model_follows_the_events_and_resumes(spark, feed, tmp_path, monkeypatch):
     def rating(user, movie):
         return 5.0 if user % 2 == movie % 2 else 1.0
