@@ -42,7 +42,7 @@ def run_pipeline(
     sample of about that many ratings. Without a faultless delivery the overview is empty, earlier
     outputs stay as they are, and `load/findings` says what was wrong.
     """
-    spark = lines.sparkSession
+    spark, folder = lines.sparkSession, folder.rstrip("/")
     published = PublishedTables(spark, f"{folder}/load")
     findings = published.load(lines)
     findings.write.mode("overwrite").json(f"{folder}/load/findings")

@@ -2,16 +2,19 @@
 
 import json
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+from matinee.workspace import file_system, hadoop_path
+
 
 class RecordFolder:
     """A folder of named JSON records, such as a table's schema or the marker of a finished load."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self.folder = folder
-        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
-        self._files = self._hadoop_path(folder).getFileSystem(spark._jsc.hadoopConfiguration())
+        self._spark = spark
+        self._files = file_system(spark, folder)
 
     def has(self, name: str) -> bool:
         """Whether the record exists."""
@@ -36,5 +39,5 @@ class RecordFolder:
         if self.has(name) or not self._files.rename(draft, self._path(name)):
             raise FileExistsError(f"another writer has added {name} to {self.folder}")
 
-    def _path(self, name: str):
-        return self._hadoop_path(f"{self.folder}/{name}.json")
+    def _path(self, name: str) -> JavaObject:
+        return hadoop_path(self._spark, f"{self.folder}/{name}.json")

@@ -9,6 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from matinee.session import session_settings
 from matinee.sources.commits import CommitLog
 from matinee.sources.tables import SCHEMAS, read_table, table_path
+from matinee.workspace import absolute_path
 
 STATE_PARTITIONS = "spark.matinee.statePartitions"
 
@@ -45,7 +46,7 @@ def replay_table(
             rows.write.mode("overwrite").option("maxRecordsPerFile", per_file).parquet(path)
             rows = spark.read.schema(rows.schema).parquet(path)
         files_per_batch = math.ceil(len(rows.inputFiles()) / batches)
-        log.commit(0, {"path": path, "files_per_batch": files_per_batch})
+        log.commit(0, {"path": absolute_path(spark, path), "files_per_batch": files_per_batch})
     return read_feed(spark, table=table, **log.read(0))
 
 

@@ -3,6 +3,7 @@
 import tempfile
 import uuid
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
@@ -26,6 +27,21 @@ def output_folder(spark: SparkSession, out_dir: str | None = None) -> str:
     return out_dir or f"{shared_folder(spark)}/matinee-{uuid.uuid4().hex}"
 
 
+def hadoop_path(spark: SparkSession, path: str) -> JavaObject:
+    """A path in the form that `file_system` takes."""
+    return spark._jvm.org.apache.hadoop.fs.Path(path)
+
+
+def file_system(spark: SparkSession, path: str) -> JavaObject:
+    """The Hadoop file system that holds `path`, with the session's credentials."""
+    return hadoop_path(spark, path).getFileSystem(spark._jsc.hadoopConfiguration())
+
+
+def absolute_path(spark: SparkSession, path: str) -> str:
+    """`path` with its scheme and from the root, as readers and writers understand it."""
+    return file_system(spark, path).makeQualified(hadoop_path(spark, path)).toString()
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into the shared folder, where they outlive any executor."""
     shared_folder(rows.sparkSession)
@@ -41,6 +57,5 @@ def materialize_columnar(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     folder = f"{shared_folder(spark)}/matinee-scratch-{uuid.uuid4().hex}"
     rows.write.mode("errorifexists").parquet(folder)
-    made = spark._jvm.org.apache.hadoop.fs.Path(folder)
-    made.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(made)
+    file_system(spark, folder).deleteOnExit(hadoop_path(spark, folder))
     return spark.read.schema(rows.schema).parquet(folder)

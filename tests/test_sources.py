@@ -1,4 +1,5 @@
 import math
+import os
 import uuid
 from datetime import datetime
 from pathlib import Path
@@ -60,7 +61,7 @@ def test_indexed_files_keep_the_data_columns(spark, tmp_path):
 def test_predictions_are_exported_and_numbered_per_model(spark, awkward_dir, like_a_cluster):
     exported = evaluation.predictions_export(spark, awkward_dir)
     expected = """
-        SELECT DISTINCT model_name, userid, movieid, rating, ts,
+        SELECT DISTINCT model_name, userid, movieid, if(isnan(rating), NULL, rating), ts,
                if(isnan(prediction), NULL, prediction)
         FROM model_scores JOIN holdout_ratings USING (userid, movieid)"""
     assert_same_rows(exported.drop("row_id"), sql(awkward_dir, expected).fetchall())
@@ -107,6 +108,12 @@ def test_rebuilding_drops_stale_tables_but_no_files(spark, tmp_path):
     assert spark.table("rebuilt.precious").count() == 4
 
 
+def test_a_relative_folder_is_registered_where_it_was_written(spark, tmp_path):
+    folder = os.path.relpath(tmp_path / "with space")
+    folders = write_warehouse(spark, {"numbers": spark.range(3)}, folder)
+    assert register_warehouse(spark, "relative", folders)["numbers"].count() == 3
+
+
 def test_someone_else_s_database_is_not_dropped(spark):
     spark.sql("CREATE DATABASE theirs")
     with pytest.raises(ValueError, match="not a warehouse"):
