@@ -4,6 +4,7 @@ import math
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -15,9 +16,13 @@ Result = TypeVar("Result")
 MAX_GROUP_ROWS = "spark.matinee.maxGroupRows"
 DEFAULT_MAX_GROUP_ROWS = 250_000
 
+# Without this, Spark leaves a hot key in one task if a later step can reuse the join's partitions.
+SPLIT_HOT_KEYS = {"spark.sql.adaptive.forceOptimizeSkewedJoin": "true"}
+
 # None of these changes a result. They free unused checkpoints, let joins skip the sort where one
 # side measures small enough, and trim the fixed cost of planning and compiling many short jobs.
 SESSION_DEFAULTS = {
+    **SPLIT_HOT_KEYS,
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
@@ -32,12 +37,19 @@ SESSION_DEFAULTS = {
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Start a session with the recommended settings. Any other session works too."""
+    """Start a session with the recommended settings. For any other, call `prepare_session`."""
     builder = SparkSession.builder.appName("matinee")
     builder = builder.config(map={**SESSION_DEFAULTS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def prepare_session(spark: SparkSession, settings: Mapping[str, str] = SPLIT_HOT_KEYS) -> None:
+    """Give a session of any origin the settings that the jobs rely on, unless it has its own."""
+    for key, value in settings.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
+
+
 def max_group_rows(spark: SparkSession) -> int:
     """The most rows of one user, movie or other key that a task takes before the key is split."""
     return int(spark.conf.get(MAX_GROUP_ROWS, str(DEFAULT_MAX_GROUP_ROWS)))
@@ -71,5 +83,8 @@ def run_concurrently(
 ) -> list[Result]:
     """Submit the Spark work for several items together, so that small jobs share the cluster."""
     with ThreadPoolExecutor(at_once) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+        futures = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(action), item)
+            for item in items
+        ]
         return [future.result() for future in futures]

@@ -1,22 +1,30 @@
 """The shared folder that holds checkpoints, and outputs for which the caller names no place."""
 
+import atexit
+import shutil
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
+_temporary_folders: ContextVar[list[str]] = ContextVar("temporary_folders")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named in `spark.checkpoint.dir`; only a local session may leave it unset."""
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_DIR, None) or context.getCheckpointDir()
     if not folder:
-        if not context.master.startswith("local"):
+        if context.master.partition("[")[0] != "local":
             raise RuntimeError(f"set {CHECKPOINT_DIR} to a folder that every executor can reach")
         folder = tempfile.mkdtemp(prefix="matinee-")
+        atexit.register(shutil.rmtree, folder, ignore_errors=True)
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
@@ -45,17 +53,37 @@ def absolute_path(spark: SparkSession, path: str) -> str:
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into the shared folder, where they outlive any executor."""
     shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    stored = rows.checkpoint()
+    folder = stored._jdf.queryExecution().logical().rdd().getCheckpointFile()
+    if folder.isDefined():
+        _temporary_folders.get([]).append(folder.get())
+    return stored
 
 
 def materialize_columnar(rows: DataFrame) -> DataFrame:
     """Like `materialize`, but as Parquet, for large tables that are read many times.
 
     Later reads can then skip columns and row groups, which a checkpoint cannot. The table gets a
-    new folder of its own, and that folder is removed when the application ends.
+    new folder of its own, and that folder is removed when the application ends at the latest.
     """
     spark = rows.sparkSession
     folder = f"{shared_folder(spark)}/matinee-scratch-{uuid.uuid4().hex}"
     rows.write.mode("errorifexists").parquet(folder)
-    file_system(spark, folder).deleteOnExit(hadoop_path(spark, folder))
+    if (temporary := _temporary_folders.get(None)) is None:
+        file_system(spark, folder).deleteOnExit(hadoop_path(spark, folder))
+    else:
+        temporary.append(folder)
     return spark.read.schema(rows.schema).parquet(folder)
+
+
+@contextmanager
+def temporary_results(spark: SparkSession) -> Iterator[None]:
+    """Free whatever is materialized inside the block when it ends. None of it may be read later."""
+    folders: list[str] = []
+    token = _temporary_folders.set(folders)
+    try:
+        yield
+    finally:
+        _temporary_folders.reset(token)
+        for folder in folders:
+            file_system(spark, folder).delete(hadoop_path(spark, folder), True)
