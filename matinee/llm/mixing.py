@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 
 from matinee.llm.batches import text_or_empty
 from matinee.llm.mix_schedule import Schedule, source_targets
-from matinee.operators.joins import lookup_join
 from matinee.operators.sampling import SEED
 from matinee.session import max_group_rows, task_count
 from matinee.workspace import materialize_columnar

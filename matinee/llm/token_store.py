@@ -102,7 +102,7 @@ def write_tokens(
     """Encode every `text`, append `end_id`, and store the ids by ascending `doc_id`.
 
     `folder` must be new or empty. Every row is a document, repeated or not. A null or empty text
-    is just the end id. Null ids come first, and rows of one id are ordered by their content. An
+    is just the end id. Null ids come first, and rows of one id are ordered by their CRC-32. An
     empty table gives an empty store. The dictionary learns from at most `sample_docs` short
     documents. Only compressed frames are shuffled.
     """
@@ -119,17 +119,18 @@ def write_tokens(
         return [ids[first:last].tobytes() + end for first, last in pairwise(offsets.tolist())]
 
     sample = frames.dictionary_sample(docs, "doc_id", sample_docs)
-    arrays = map_texts(sample, lambda texts: {"ids": serialise(texts)}, "ids binary")
-    dictionary = frames.train_dictionary([bytes(row.ids) for row in arrays.collect()])
+    sample = map_texts(sample, lambda texts: {"ids": serialise(texts)}, "ids binary")
+    dictionary = frames.train_dictionary([bytes(row.ids) for row in sample.collect()])
     digest = hashlib.sha256(dictionary).hexdigest()
     with create_file(f"{folder}/dictionary.zdict") as file:
         file.write(dictionary)
 
     def compress(texts: pa.Array) -> dict:
         compressor, serialised = frames.compressor(dictionary, level), serialise(texts)
+        arrays = [np.frombuffer(ids, id_type) for ids in serialised]
         return {
-            "n_tokens": [len(ids) // np.dtype(id_type).itemsize for ids in serialised],
-            "checksum": [zlib.crc32(ids) for ids in serialised],
+            "n_tokens": [len(ids) for ids in arrays],
+            "checksum": [zlib.crc32(ids.astype("<u4")) for ids in arrays],
             "frame": [compressor.compress(ids) for ids in serialised],
         }
 
