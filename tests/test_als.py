@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from matinee.evaluation.errors import rmse
-from matinee.models import als, tuning
+from matinee.models import als, fold_in, tuning
 from matinee.models.ridge import Setting
 from matinee.operators.sampling import deal_into_folds
 from matinee.plans import training
@@ -48,8 +48,8 @@ def ratings(spark, awkward_dir):
 
 def test_factors_are_optimal_given_the_other_side(spark, awkward_dir):
     vectors, counts = vectors_of(training.als_factors(spark, awkward_dir))
-    rows = sql(awkward_dir, USABLE).fetchall()
-    assert_least_squares(vectors["user"], vectors["movie"], rows)
+    rows = sql(awkward_dir, f"SELECT movieid, userid, rating FROM ({USABLE})").fetchall()
+    assert_least_squares(vectors["movie"], vectors["user"], rows)
     assert {1, 2**32 + 1} <= set(vectors["user"]) & set(vectors["movie"])
     for side in ("user", "movie"):
         per_id = sql(awkward_dir, f"SELECT {side}id, count(*) FROM ({USABLE}) GROUP BY ALL")
@@ -69,21 +69,31 @@ def test_salting_hot_keys_does_not_change_the_model(spark, ratings):
             assert salted[side][key] == pytest.approx(vector, abs=1e-4)
 
 
-def test_both_solvers_predict_about_equally_well(spark, larger_dir):
+def test_default_predictions_do_not_depend_on_how_the_work_is_split(spark, larger_dir):
     ratings, holdout = read_tables(spark, larger_dir, "ratings", "holdout_ratings")
-    train, test = training_ratings(ratings, holdout), usable_ratings(holdout)
-    errors = [
-        model.predict(test).agg(rmse()).first()[0]
-        for model in (als.fit(train), als.fit_together(train, [als.DEFAULT_SETTING]))
-    ]
-    assert errors[1] < 1.03 * errors[0] < 0.75 * test.agg(F.stddev("rating")).first()[0]
+    train, test = training_ratings(ratings, holdout), usable_ratings(holdout).drop("ts")
+    whole = als.fit(train).predict(test)
+    with session_settings(spark, {MAX_GROUP_ROWS: "300"}):
+        assert_same_rows(als.fit(train).predict(test), rows_of(whole), tolerance=2e-5)
+    assert whole.agg(rmse()).first()[0] < 0.72 * test.agg(F.stddev("rating")).first()[0]
+
+
+def test_no_block_needs_more_vectors_than_a_task_may_hold(spark, larger_dir, monkeypatch):
+    monkeypatch.setattr(fold_in, "_ENTRIES_PER_TASK", 10 * 2000)
+    ratings = usable_ratings(read_table(spark, larger_dir, "ratings"))
+    # A hot movie comes on top of its block's even share, so the most rated ones are left out.
+    ratings = ratings.join(ratings.groupBy("movieid").count().where("count < 150"), "movieid")
+    routes = fold_in.RatingBlocks(ratings, [Setting(rank=10)], cores=1).routes("userid")
+    needs = routes.select(F.explode("needed_in")).groupBy("col").count().toPandas()["count"]
+    assert len(needs) > 1 and 1000 < np.mean(needs) <= 2000
 
 
 def test_saved_model_scores_exactly_the_warm_pairs(spark, awkward_dir, tmp_path):
     result = training.als_predict(spark, awkward_dir, str(tmp_path))
     vectors, _ = vectors_of(als.FactorModel.load(spark, f"{tmp_path}/als_model").factors())
     users, movies = vectors["user"], vectors["movie"]
-    assert_least_squares(users, movies, sql(awkward_dir, TRAINING).fetchall())
+    by_movie = sql(awkward_dir, f"SELECT movieid, userid, rating FROM ({TRAINING})").fetchall()
+    assert_least_squares(movies, users, by_movie)
     held_out = sql(awkward_dir, "SELECT DISTINCT userid, movieid, rating FROM holdout_ratings")
     expected = [
         (user, movie, rating, float(users[user] @ movies[movie]))
@@ -108,13 +118,13 @@ def test_newcomers_get_the_best_vector_for_their_latest_events(spark, awkward_di
 
 def test_grid_search_equals_fitting_each_setting_alone(spark, data_dir):
     ratings = usable_ratings(read_table(spark, data_dir, "ratings"))
-    grid = [Setting(3, 1.0), Setting(40, 0.1)]
+    grid = [Setting(3, 1.0), Setting(40, 0.1), Setting(7, 1.0)]
     search = tuning.cross_validate(ratings, grid, folds=2, iterations=2)
 
     dealt = deal_into_folds(ratings, PAIR, 2)
     for setting in grid:
         errors = [
-            als.fit_together(dealt.where(f"fold != {fold}"), [setting], iterations=2)
+            als.fit(dealt.where(f"fold != {fold}"), setting, iterations=2)
             .predict(dealt.where(f"fold = {fold}"))
             .agg(rmse())
             .first()[0]
