@@ -25,37 +25,45 @@ from matinee.session import task_count
 from matinee.workspace import materialize
 
 TILE_SIZE = 20_000
-
-# The cell centres are broadcast, and hold at most this many numbers (32 MB).
-_MAX_CENTRE_ENTRIES = 4_000_000
-_TRAINING_ROWS_PER_CELL = 64
-_CALIBRATION_MOVIES = 500
+CENTRE_BYTES = 256 << 20
+CALIBRATION_MOVIES = 1000
 
 
 def nearest_movies(
     profiles: DataFrame,
     k: int = 10,
     recall: float = 0.96,
+    cells: int | None = None,
+    max_centre_bytes: int = CENTRE_BYTES,
+    calibration_movies: int = CALIBRATION_MOVIES,
     tile_size: int = TILE_SIZE,
     seed: int = SEED,
 ) -> DataFrame:
     """About `recall` of each movie's `k` nearest others, with their true cosine as `similarity`.
 
     `profiles` has `movieid` and `profile`. Profiles of all zeros have no direction and drop out.
+    All movies are clustered into `cells`, by default twice the square root of their number. The
+    centres are broadcast, so more than `max_centre_bytes` of them raise ValueError. The number of
+    cells to search is the least that gives about `calibration_movies` random movies that `recall`
+    against an exact search.
     """
     spark = profiles.sparkSession
     movies = materialize(_unit_vectors(profiles))
     # Ties go to the lower id, so of many identical movies only the first k + 1 can be neighbours.
-    targets = materialize(top_per_group(movies, ["direction"], ["id"], k + 1).drop("pos"))
+    targets = materialize(top_per_group(movies, ["features"], ["id"], k + 1).drop("pos"))
     target_count = targets.count()
     if target_count < 2:
         return spark.createDataFrame(
             [], "movieid bigint, pos int, similar_movieid bigint, similarity double"
         )
 
-    centres = spark.sparkContext.broadcast(_cell_centres(targets, target_count, seed))
+    cells = cells or 2 * math.isqrt(target_count)
+    if 8 * cells * len(targets.first().features) > max_centre_bytes:
+        raise ValueError(f"the centres of {cells} cells are too large to broadcast; ask for fewer")
+    centres = spark.sparkContext.broadcast(_cell_centres(targets, cells, seed))
     members = materialize(targets.withColumn("cell", _closest_cells(centres, 1)[0]))
-    probes = _probes_for(recall, movies, members, centres, k, tile_size, seed)
+    sample = movies.where(uniform_draw(seed, "id") < calibration_movies / movies.count())
+    probes = _probes_for(recall, sample, members, centres, k, tile_size)
     searching = materialize(movies.withColumn("cells", _closest_cells(centres, probes)))
     found = _search(searching.withColumn("cell", F.explode("cells")), members, k, tile_size)
     return found.select("query_id", "pos", "item_id", "score").toDF(
@@ -72,16 +80,12 @@ def _unit_vectors(profiles: DataFrame) -> DataFrame:
             units = to_column(vectors[kept] / norms[kept, None])
             yield pa.record_batch({"id": batch["movieid"].filter(kept), "features": units})
 
-    units = profiles.mapInArrow(normalize, "id bigint, features array<double>")
-    return units.withColumn("direction", F.xxhash64(F.col("features").cast("array<float>")))
+    return profiles.mapInArrow(normalize, "id bigint, features array<double>")
 
 
-def _cell_centres(targets: DataFrame, count: int, seed: int) -> np.ndarray:
+def _cell_centres(targets: DataFrame, cells: int, seed: int) -> np.ndarray:
     """Centres start at random movies, so dense regions get more and cells come out about even."""
-    width = len(targets.first().features)
-    cells = max(2, min(2 * math.isqrt(count), _MAX_CENTRE_ENTRIES // width))
-    sample = targets.where(uniform_draw(seed, "id") < cells * _TRAINING_ROWS_PER_CELL / count)
-    vectors = sample.select(array_to_vector("features").alias("features"))
+    vectors = targets.select(array_to_vector("features").alias("features"))
     fitted = KMeans(k=cells, initMode="random", maxIter=5, seed=seed).fit(vectors)
     centres = np.array(fitted.clusterCenters())
     return centres / np.maximum(np.linalg.norm(centres, axis=1, keepdims=True), 1e-12)
@@ -101,17 +105,9 @@ def _closest_cells(centres: Broadcast, count: int) -> Column:
 
 
 def _probes_for(
-    recall: float,
-    movies: DataFrame,
-    members: DataFrame,
-    centres: Broadcast,
-    k: int,
-    tile_size: int,
-    seed: int,
+    recall: float, sample: DataFrame, members: DataFrame, centres: Broadcast, k: int, tile_size: int
 ) -> int:
     """The fewest closest cells that hold `recall` of the true neighbours of a sample of movies."""
-    draw = uniform_draw(seed, F.lit("calibration"), "id")
-    sample = movies.where(draw < _CALIBRATION_MOVIES / movies.count())
     one_cell = {"cell": F.lit(0)}
     exact = _search(sample.withColumns(one_cell), members.withColumns(one_cell), k, tile_size)
     cell_count = len(centres.value)

@@ -27,7 +27,8 @@ def most_similar(
 
     `ratings` has one finite rating per pair, and every one of them counts. An account that rates
     much of the catalogue would link nearly every two movies, so the heaviest accounts are kept out
-    of the join. Their ratings travel with each movie instead and are added to the links found.
+    of the join. A mask per movie counts them in, and their ratings are added to the links that
+    have enough common users.
 
     No link is lost that way. If two movies share only heavy accounts, they share `min_common` of
     them, and the least active of those has `min_common - 1` more active ones above it on both
@@ -44,8 +45,11 @@ def most_similar(
     ordinary, heavy = _set_heavy_accounts_aside(ratings, shard_size)
     place = F.row_number().over(Window.partitionBy("movieid").orderBy("account"))
     proposing = heavy.withColumn("place", place).where(F.col("place") >= min_common).select(PAIR)
-    links = _co_rating_sums(materialize(union_all([ordinary, proposing])), shard_size)
-    both_ways = _cosines(links, heavy, norms, min_common).selectExpr(
+    movies = materialize(_with_heavy_ratings(norms, heavy))
+    joining = union_all([ordinary, proposing])
+    masked = materialize(lookup_join(joining, movies.select("movieid", "mask"), "movieid"))
+    links = _co_rating_sums(masked, shard_size).where(F.col("common_users") >= min_common)
+    both_ways = _cosines(links, movies).selectExpr(
         "stack(2, a, b, b, a) AS (movieid, similar_movieid)", "common_users", "similarity"
     )
     best = top_per_group(
@@ -110,11 +114,12 @@ def _co_rating_sums(ratings: DataFrame, shard_size: int) -> DataFrame:
 
     tile = ["userid", "low", "high"]
     left = sharded.select(
-        "userid", own, F.explode(F.sequence(own, shards - 1)), "movieid", "rating"
-    ).toDF(*tile, "left_movie", "left_rating")
+        "userid", own, F.explode(F.sequence(own, shards - 1)), "movieid", "rating", "mask"
+    ).toDF(*tile, "left_movie", "left_rating", "left_mask")
     right = sharded.select(
-        "userid", F.explode(F.sequence(F.lit(0), own)), own, "movieid", "rating"
-    ).toDF(*tile, "right_movie", "right_rating")
+        "userid", F.explode(F.sequence(F.lit(0), own)), own, "movieid", "rating", "mask"
+    ).toDF(*tile, "right_movie", "right_rating", "right_mask")
+    heavy_in_common = F.bit_count(F.col("left_mask").bitwiseAND(F.col("right_mask")))
     product = F.col("left_rating") * F.col("right_rating")
     return (
         left.repartition(tasks, *tile)
@@ -125,30 +130,28 @@ def _co_rating_sums(ratings: DataFrame, shard_size: int) -> DataFrame:
             F.greatest("left_movie", "right_movie").alias("b"),
         )
         .agg(
-            F.count(product).alias("common_users"),
+            (F.count(product) + F.max(heavy_in_common)).alias("common_users"),
             F.coalesce(F.sum(product), F.lit(0.0)).alias("product"),
         )
     )
 
 
-def _cosines(links: DataFrame, heavy: DataFrame, norms: DataFrame, min_common: int) -> DataFrame:
-    """Add the heavy accounts to the links' sums, and keep the links with enough common users."""
+def _with_heavy_ratings(movies: DataFrame, heavy: DataFrame) -> DataFrame:
+    """Add the `mask` of the heavy accounts that rated each movie, and their ratings as `heavy`."""
     carried = heavy.groupBy("movieid").agg(
         F.bit_or(F.expr("shiftleft(1L, account)")).alias("mask"),
         F.map_from_entries(F.collect_list(F.struct("account", "rating"))).alias("heavy"),
     )
-    movies = materialize(norms.join(carried, "movieid", "left").fillna(0, ["mask"]))
+    return movies.join(carried, "movieid", "left").fillna(0, ["mask"])
+
+
+def _cosines(links: DataFrame, movies: DataFrame) -> DataFrame:
+    """Add the heavy accounts' products to the links' sums, and divide by the norms."""
     for end in ("a", "b"):
-        facts = [F.col(name).alias(f"{name}_{end}") for name in ("norm", "mask", "heavy")]
+        facts = [F.col(name).alias(f"{name}_{end}") for name in ("norm", "heavy")]
         links = lookup_join(links, movies.select(F.col("movieid").alias(end), *facts), end)
-
-    shared_heavy = F.bit_count(F.col("mask_a").bitwiseAND(F.col("mask_b")))
-    product = F.col("product") + F.when(shared_heavy > 0, _heavy_product()).otherwise(0.0)
-    return (
-        links.withColumn("common_users", F.col("common_users") + shared_heavy)
-        .where(F.col("common_users") >= min_common)
-        .withColumn("similarity", product / (F.col("norm_a") * F.col("norm_b")))
-    )
+    product = F.col("product") + F.coalesce(_heavy_product(), F.lit(0.0))
+    return links.withColumn("similarity", product / (F.col("norm_a") * F.col("norm_b")))
 
 
 def _heavy_product() -> Column:

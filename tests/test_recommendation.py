@@ -35,8 +35,8 @@ def test_chart_lists_skip_any_number_of_seen_movies(spark, like_a_cluster):
     assert_same_rows(result, full_search({user: 1 for user, _ in seen}, means, seen, 10))
 
 
-@pytest.mark.parametrize("shelf_size", [7, 1000])
-def test_pruned_lists_equal_a_full_search(spark, like_a_cluster, shelf_size):
+@pytest.mark.parametrize("first_wave, shelf_size", [(3, 4), (1000, 7), (1000, 1000)])
+def test_pruned_lists_equal_a_full_search(spark, like_a_cluster, first_wave, shelf_size):
     pick = random.Random(2)
 
     def vectors(ids):
@@ -56,6 +56,7 @@ def test_pruned_lists_equal_a_full_search(spark, like_a_cluster, shelf_size):
         n=5,
         min_ratings=2,
         shelf_size=shelf_size,
+        first_wave=first_wave,
     )
     candidates = {key: vector for key, vector in movies.items() if key >= 5 and key % 10 >= 2}
     assert_same_rows(result, full_search(users, candidates, seen, 5))
@@ -131,6 +132,12 @@ def test_recall_holds_without_clusters_and_with_a_third_identical(spark, like_a_
     assert_nearly_nearest(nearest_movies(table, tile_size=200), profiles)
 
 
+def test_centres_that_are_too_large_to_broadcast_are_refused(spark):
+    table = spark.range(100).selectExpr("id AS movieid", "array(1D, id) AS profile")
+    with pytest.raises(ValueError, match="ask for fewer"):
+        nearest_movies(table, cells=50, max_centre_bytes=100)
+
+
 @pytest.mark.parametrize("count", [0, 1, 2, 3])
 def test_nearest_among_very_few_identical_movies(spark, count):
     table = spark.range(count).selectExpr("id AS movieid", "array(1D, 2D) AS profile")
