@@ -3,23 +3,55 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from matinee.functions.fields import MAX_TEXT_LENGTH
 from matinee.ingest.layouts import LAYOUTS
-from matinee.operators.ordering import number_in_place
+from matinee.operators.joins import broadcast_if_small
+from matinee.operators.ordering import number_in_place, running_totals
+from matinee.workspace import absolute_path, materialize
+
+# A record has at most two texts, so one that runs over more lines than this cannot be valid.
+_MAX_LINE_BREAKS = 2 * MAX_TEXT_LENGTH
 
 
 def read_delivery(spark: SparkSession, folder: str, delivery_no: int = 1) -> DataFrame:
-    """The numbered lines of the CSV files in `folder`.
+    """The numbered lines of the CSV files in `folder`; `file_name` is the path below it.
 
     A file's name starts with its kind, as in `rating.csv` or `rating_0001.csv.gz`. Large files are
-    read in parallel splits, which are put in order by their offsets.
+    read in parallel splits, which are put in order by their offsets. A record with line breaks
+    inside quotes becomes one row, under the number of its first line, and its breaks line feeds.
     """
     kinds = "|".join(layout.kind for layout in LAYOUTS)
+    path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
     text = spark.read.text(folder, pathGlobFilter="*.csv*").select(
-        F.col("_metadata.file_name").alias("file_name"),
+        F.replace(path, F.lit(f"{absolute_path(spark, folder)}/")).alias("file_name"),
         F.regexp_extract("_metadata.file_name", rf"^({kinds})[-_.]", 1).alias("file_kind"),
         F.col("_metadata.file_block_start").alias("offset"),
         F.col("value").alias("line_text"),
     )
-    return number_in_place(text, "line_no", group=["file_name"], piece=["offset"]).select(
+    lines = number_in_place(text, "line_no", group=["file_name"], piece=["offset"]).drop("offset")
+    return _join_quoted_breaks(lines).select(
         "file_name", F.lit(delivery_no).alias("delivery_no"), "file_kind", "line_no", "line_text"
     )
+
+
+def _join_quoted_breaks(lines: DataFrame) -> DataFrame:
+    """Lines with an odd number of quotes open and close a record in turn. Only those are moved."""
+    quotes = F.length("line_text") - F.length(F.replace("line_text", F.lit('"')))
+    odd = materialize(lines.where(quotes % 2 == 1).select("file_name", "line_no"))
+    if odd.isEmpty():
+        return lines
+    spanned = broadcast_if_small(
+        running_totals(odd, ["file_name"], ["line_no"], {"turn": F.lit(1)})
+        .groupBy("file_name", F.ceil(F.col("turn") / 2))
+        .agg(F.min("line_no").alias("first"), F.max("line_no").alias("last"))
+        .where(F.col("last") - F.col("first") <= _MAX_LINE_BREAKS)
+        .select("file_name", F.explode(F.sequence("first", "last")).alias("line_no"), "first")
+    )
+    in_order = F.sort_array(F.collect_list(F.struct("line_no", "line_text")))["line_text"]
+    joined = (
+        lines.join(spanned, ["file_name", "line_no"])
+        .groupBy("file_name", "file_kind", "first")
+        .agg(F.array_join(in_order, "\n").alias("line_text"))
+        .withColumnRenamed("first", "line_no")
+    )
+    return lines.join(spanned, ["file_name", "line_no"], "left_anti").unionByName(joined)

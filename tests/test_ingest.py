@@ -117,6 +117,29 @@ def test_files_read_in_many_splits_keep_their_line_numbers(spark, tmp_path):
     assert_same_rows(lines, [*expected, ("link.csv", 4, "", 1, "other")])
 
 
+def test_files_of_the_same_name_are_numbered_apart(spark, tmp_path):
+    folder = tmp_path / "a delivery+1"
+    for day in (1, 2):
+        (folder / f"day={day}").mkdir(parents=True)
+        (folder / f"day={day}/rating.csv").write_text(f"header\n{day},1,4.0,null\n")
+    lines = read_delivery(spark, str(folder))
+    expected = [(f"day={day}/rating.csv", line) for day in (1, 2) for line in (1, 2)]
+    assert_same_rows(lines.select("file_name", "line_no"), expected)
+    assert rejected_lines(lines, layouts.RATING).isEmpty()
+
+
+def test_line_breaks_inside_quotes_stay_in_their_record(spark, tmp_path):
+    titles = [f'Part "{n}",\n\nthe end' if n % 3 else "Plain" for n in range(60)]
+    records = ['{},"{}",'.format(n, title.replace('"', '""')) for n, title in enumerate(titles)]
+    # The last line but one has a stray quote on purpose.
+    (tmp_path / "movie.csv").write_text("\n".join(["header", *records, '60,5" disk,', "61,Last,"]))
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "150"}):
+        lines = read_delivery(spark, str(tmp_path))
+    loaded = valid_rows(lines, layouts.MOVIE).select("movieid", "title")
+    assert_same_rows(loaded, [*enumerate(titles), (61, "Last")])
+    assert rows_of(rejected_lines(lines, layouts.MOVIE).select("line_text")) == [('60,5" disk,',)]
+
+
 def test_merging_the_same_events_again_changes_nothing(spark, awkward_dir, tmp_path):
     first = rows_of(loading.ratings_upsert(spark, awkward_dir, str(tmp_path)))
     assert {row[-1] for row in first} == {"kept", "updated", "inserted"}
