@@ -20,11 +20,10 @@ def lookup_join(
     """Join facts whose keys may be very uneven to a table with about one row per key.
 
     Spark broadcasts the lookup if it is small, and otherwise adaptive execution splits the
-    partitions of hot keys. Two things would keep it from splitting, and both are ruled out here:
+    partitions of hot keys. Two things would keep it from splitting, and both are ruled out:
     a lookup that is already partitioned by the key, as an aggregate is, and a later step that
-    could reuse the join's partitioning. The second takes a setting, which stays on in the session.
+    could reuse the join's partitioning. The second takes the setting that `prepare_session` makes.
     """
-    facts.sparkSession.conf.set("spark.sql.adaptive.forceOptimizeSkewedJoin", "true")
     unpartitioned = lookup.coalesce(_ALL_PARTITIONS)
     return facts.join(unpartitioned, on if isinstance(on, str) else list(on), how)
 

@@ -4,3 +4,21 @@ Every public function in these modules takes `(spark, data_dir)` and returns a D
 write files also take `out_dir`; a rerun with the same folder replaces or resumes their outputs, and
 without one they write to a new folder below `spark.checkpoint.dir`.
 """
+
+from collections.abc import Callable
+from functools import wraps
+
+from pyspark.sql import DataFrame, SparkSession
+
+from matinee.session import prepare_session
+
+
+def job(run: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Make a job prepare its session first, so that hot keys are split in any session."""
+
+    @wraps(run)
+    def prepared(spark: SparkSession, *folders: str, **named_folders: str) -> DataFrame:
+        prepare_session(spark)
+        return run(spark, *folders, **named_folders)
+
+    return prepared

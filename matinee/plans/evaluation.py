@@ -4,17 +4,20 @@ from pyspark.sql import DataFrame, SparkSession
 
 from matinee.evaluation import audits, baselines, comparison, errors, ranking, truth
 from matinee.evaluation.scores import distinct_scores, hybrid_table
+from matinee.plans import job
 from matinee.ratings import PAIR, distinct_pairs
 from matinee.sources.delimited import read_indexed, write_indexed
 from matinee.sources.tables import SCHEMAS, read_table, read_tables
 from matinee.workspace import output_folder
 
 
+@job
 def blend_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Blend the collaborative and the content scores equally, keeping complete rows only."""
     return hybrid_table(*read_tables(spark, data_dir, "model_scores", "holdout_ratings", "movies"))
 
 
+@job
 def predictions_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write each model's test predictions as CSV with a leading row index, and read them back."""
     path = f"{output_folder(spark, out_dir)}/predictions"
@@ -27,114 +30,136 @@ def predictions_export(spark: SparkSession, data_dir: str, out_dir: str | None =
     return exported.select("model_name", "row_id", *columns)
 
 
+@job
 def ground_truth_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     """Collect each user's held-out movies and ratings as two aligned lists."""
     return truth.truth_lists(read_table(spark, data_dir, "holdout_ratings"))
 
 
+@job
 def ground_truth_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the same lists in pages of 1,000 movies, so that no row grows with a user's activity."""
     return truth.truth_pages(read_table(spark, data_dir, "holdout_ratings"))
 
 
+@job
 def model_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each model's root mean squared error."""
     return errors.rmse_by_model(*_scores_and_truth(spark, data_dir))
 
 
+@job
 def error_by_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how each model's error depends on the rating history of the user and of the movie."""
     ratings = read_table(spark, data_dir, "ratings")
     return errors.errors_by_history(*_scores_and_truth(spark, data_dir), ratings)
 
 
+@job
 def prediction_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show whether the pairs that a model predicts at some level are really rated at that level."""
     return errors.calibration(*_scores_and_truth(spark, data_dir))
 
 
+@job
 def approx_score_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarise the spread of each model's scores and errors with approximate quantiles."""
     return errors.score_quantiles(*_scores_and_truth(spark, data_dir))
 
 
+@job
 def baseline_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the errors of four simple mean predictors, which a trained model has to beat."""
     tables = read_tables(spark, data_dir, "ratings", "holdout_ratings", "movies")
     return baselines.mean_predictor_errors(*tables)
 
 
+@job
 def yearly_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test year by year how well earlier movie means predict new ratings."""
     return baselines.backtest_by_year(read_table(spark, data_dir, "ratings"))
 
 
+@job
 def top_k_per_user(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each user's three highest-scored movies under each model."""
     return ranking.top_lists(distinct_scores(read_table(spark, data_dir, "model_scores")))
 
 
+@job
 def precision_recall_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trace hits, precision and recall down every user's ranked list."""
     return ranking.precision_recall(*_scores_and_truth(spark, data_dir))
 
 
+@job
 def judged_rankings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show every judged prediction's predicted and ideal position, and its gain at each."""
     return ranking.judged_positions(*_scores_and_truth(spark, data_dir))
 
 
+@job
 def user_average_precision(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every held-out user's average precision under each model, in both forms."""
     return ranking.average_precision_by_user(*_scores_and_truth(spark, data_dir))
 
 
+@job
 def mean_average_precision(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each model's mean average precision, twice-divided and standard."""
     return ranking.average_precision_by_model(*_scores_and_truth(spark, data_dir))
 
 
+@job
 def user_ndcg(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every held-out user's DCG, ideal DCG and NDCG at 3 under each model."""
     return ranking.ndcg_by_user(*_scores_and_truth(spark, data_dir))
 
 
+@job
 def mean_ndcg(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each model's mean NDCG at 3, over all users and over those whose order can differ."""
     return ranking.ndcg_by_model(*_scores_and_truth(spark, data_dir))
 
 
+@job
 def linear_ndcg(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score each user's ranked list with the linear-gain form of DCG and NDCG at 3."""
     return ranking.linear_ndcg_by_user(*_scores_and_truth(spark, data_dir))
 
 
+@job
 def ranking_metrics_at_k(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each model's precision, recall, hit rate and reciprocal rank at 1, 3, 5 and 10."""
     return ranking.metrics_at(*_scores_and_truth(spark, data_dir))
 
 
+@job
 def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Put the collaborative model and the blended hybrid side by side on mAP and NDCG at 3."""
     tables = read_tables(spark, data_dir, "model_scores", "holdout_ratings")
     return comparison.plain_against_hybrid(*tables)
 
 
+@job
 def blend_weight_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Try five weights for the hybrid blend and show the error and NDCG of each."""
     return comparison.weight_sweep(*read_tables(spark, data_dir, "model_scores", "holdout_ratings"))
 
 
+@job
 def model_head_to_head(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare every two models user by user, to tell whether a gap in NDCG is real."""
     return comparison.head_to_head(*_scores_and_truth(spark, data_dir))
 
 
+@job
 def holdout_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the held-out pairs that leaked into training, and those that are cold."""
     return audits.audit_holdout(*read_tables(spark, data_dir, "ratings", "holdout_ratings"))
 
 
+@job
 def catalog_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how much of the catalogue each model's top-three lists reach."""
     scores, movies, ratings = read_tables(spark, data_dir, "model_scores", "movies", "ratings")

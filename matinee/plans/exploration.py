@@ -5,56 +5,67 @@ from pyspark.sql import DataFrame, SparkSession
 from matinee.analytics import audience, tags
 from matinee.analytics.profile import characteristics
 from matinee.operators.summary import describe
+from matinee.plans import job
 from matinee.sources.tables import read_base_tables, read_table, read_tables
 
 
+@job
 def dataset_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """State table sizes, users, time span, thinly active users and orphan ratings in one row."""
     return characteristics(read_base_tables(spark, data_dir))
 
 
+@job
 def describe_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarise every numeric column of the three large tables, with exact quartiles."""
     names = ("ratings", "genome_scores", "model_scores")
     return describe({name: read_table(spark, data_dir, name) for name in names})
 
 
+@job
 def user_rating_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarise each user's activity and rating habits."""
     return audience.user_profiles(*read_tables(spark, data_dir, "ratings", "movie_tags"))
 
 
+@job
 def user_genre_preferences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the three single genres that each user rates highest."""
     return audience.favourite_genres(*read_tables(spark, data_dir, "ratings", "movies"))
 
 
+@job
 def approx_genre_audience(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate how many different users rate each single genre, per year and over all time."""
     return audience.genre_audience(*read_tables(spark, data_dir, "ratings", "movies"))
 
 
+@job
 def monthly_rating_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show rating volume, mean rating, and active and new users month by month."""
     return audience.monthly_trend(read_table(spark, data_dir, "ratings"))
 
 
+@job
 def rating_graph_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the islands of users and movies, between which collaborative scores mean nothing."""
     return audience.rating_islands(read_table(spark, data_dir, "ratings"))
 
 
+@job
 def movie_top_tags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Describe each movie by the five free-text tags that most users put on it."""
     return tags.top_free_tags(*read_tables(spark, data_dir, "movie_tags", "movies"))
 
 
+@job
 def genome_top_tags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Describe each movie by its ten most relevant vocabulary tags."""
     tables = read_tables(spark, data_dir, "genome_scores", "genome_tags", "movies")
     return tags.top_genome_tags(*tables)
 
 
+@job
 def genome_tag_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how well the movies that each vocabulary tag describes are rated."""
     tables = read_tables(spark, data_dir, "genome_scores", "genome_tags", "movies", "ratings")

@@ -10,44 +10,52 @@ from matinee.ingest.loading import PublishedTables, load_with_quarantine
 from matinee.operators.constraints import has_null
 from matinee.operators.joins import union_all
 from matinee.pipeline import DATABASE, run_pipeline
+from matinee.plans import job
 from matinee.sources.tables import read_base_tables, read_table
 from matinee.sources.warehouse import register_warehouse, write_warehouse
 from matinee.workspace import output_folder
 
 
+@job
 def full_run(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Take the newest sound delivery through load, warehouse, reports, models and summaries."""
     return run_pipeline(read_table(spark, data_dir, "csv_lines"), output_folder(spark, out_dir))
 
 
+@job
 def validated_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Check each delivery's types and keys, and publish the newest one that has no fault at all."""
     target = PublishedTables(spark, f"{output_folder(spark, out_dir)}/load")
     return target.load(read_table(spark, data_dir, "csv_lines"))
 
 
+@job
 def csv_load_ratings(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Load the rating files into typed rows, setting bad lines aside."""
     lines = read_table(spark, data_dir, "csv_lines")
     return load_with_quarantine(lines, layouts.RATING, f"{output_folder(spark, out_dir)}/typed")
 
 
+@job
 def csv_load_tags(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Load the tag files into typed rows with their text intact, setting bad lines aside."""
     lines = read_table(spark, data_dir, "csv_lines")
     return load_with_quarantine(lines, layouts.TAG, f"{output_folder(spark, out_dir)}/typed")
 
 
+@job
 def lenient_csv_read(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the movie files for display, skipping over-long lines and padding short ones."""
     return parse_leniently(read_table(spark, data_dir, "csv_lines"), layouts.MOVIE)
 
 
+@job
 def delivery_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the ratings that each delivery added, removed or changed since the one before."""
     return changes_between_deliveries(read_table(spark, data_dir, "csv_lines"))
 
 
+@job
 def warehouse_register(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store the base tables as Avro, rebuild their database and count the rows through it."""
     folder = f"{output_folder(spark, out_dir)}/warehouse"
@@ -65,6 +73,7 @@ def warehouse_register(spark: SparkSession, data_dir: str, out_dir: str | None =
     )
 
 
+@job
 def avro_table_scan(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store the free-text tags as Avro in a database of their own and read them by name."""
     tables = {"movie_tags": read_table(spark, data_dir, "movie_tags")}
@@ -72,9 +81,11 @@ def avro_table_scan(spark: SparkSession, data_dir: str, out_dir: str | None = No
     return register_warehouse(spark, f"{DATABASE}_tags", folders)["movie_tags"]
 
 
+@job
 def ratings_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Merge new, changed and withdrawn ratings into the stored table instead of reloading it."""
     table = upsert.rating_table(spark, f"{output_folder(spark, out_dir)}/stored_ratings")
-    table.replace(0, upsert.loaded_versions(read_table(spark, data_dir, "ratings")))
+    ratings = read_table(spark, data_dir, "ratings")
+    table.replace(0, upsert.loaded_versions(ratings), ratings.count())
     upsert.merge_events(table, read_table(spark, data_dir, "rating_events"))
     return upsert.current_ratings(table.read()).drop("event_id")

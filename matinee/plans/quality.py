@@ -6,9 +6,11 @@ from pyspark.sql import functions as F
 from matinee.ingest.lines import all_rejected_lines
 from matinee.operators.constraints import key_violations, missing_parents, null_counts
 from matinee.operators.joins import union_all
+from matinee.plans import job
 from matinee.sources.tables import GENOME_PARENTS, PRIMARY_KEYS, read_base_tables, read_table
 
 
+@job
 def check_primary_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every value of the four primary keys that is repeated or partly null."""
     violations = union_all(
@@ -20,6 +22,7 @@ def check_primary_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
 def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the nulls in every column of the base tables; key columns must have none."""
     counts = union_all(
@@ -34,6 +37,7 @@ def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts.withColumn("passed", ~F.col("required") | (F.col("null_count") == 0))
 
 
+@job
 def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the movie and tag ids in the genome scores that have no parent row."""
     scores = read_table(spark, data_dir, "genome_scores")
@@ -45,6 +49,7 @@ def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
 def check_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """Point to every line and field of the raw CSV files that does not fit its layout."""
     rejected = all_rejected_lines(read_table(spark, data_dir, "csv_lines"))

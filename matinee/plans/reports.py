@@ -3,37 +3,44 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from matinee.analytics import catalogue, reports
+from matinee.plans import job
 from matinee.ratings import with_movies
 from matinee.sources.tables import read_table, read_tables
 from matinee.workspace import output_folder
 
 
+@job
 def genre_distribution(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Count the movies of each genre combination, and export the counts as report q1."""
     movies = read_table(spark, data_dir, "movies")
     return reports.GENRE_COUNTS.export(movies, output_folder(spark, out_dir))
 
 
+@job
 def movie_avg_rating(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Give the mean rating of every rated movie, and export it, best first, as report q2."""
     return reports.MOVIE_MEANS.export(_rated(spark, data_dir), output_folder(spark, out_dir))
 
 
+@job
 def movie_rating_count(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Count the ratings of every rated movie, and export them, most rated first, as report q3."""
     return reports.MOVIE_COUNTS.export(_rated(spark, data_dir), output_folder(spark, out_dir))
 
 
+@job
 def genre_avg_rating(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Give the mean rating of each genre combination, and export it, best first, as report q4."""
     return reports.GENRE_MEANS.export(_rated(spark, data_dir), output_folder(spark, out_dir))
 
 
+@job
 def top_rated_movies(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """List the ten best-rated movies with at least 100 ratings, and export them as report q5."""
     return reports.TOP_RATED.export(_rated(spark, data_dir), output_folder(spark, out_dir))
 
 
+@job
 def export_reports(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Export all five reports in one job and return their records as read from the files."""
     folder = output_folder(spark, out_dir)
@@ -41,6 +48,7 @@ def export_reports(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     return reports.read_all(spark, folder)
 
 
+@job
 def dashboard_summaries(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
@@ -50,31 +58,37 @@ def dashboard_summaries(
     return reports.summarize_all(spark, folder)
 
 
+@job
 def ratings_with_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Attach title and genres to every rating of a listed movie."""
     return with_movies(*read_tables(spark, data_dir, "ratings", "movies"))
 
 
+@job
 def single_genre_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how common and how well rated each single genre is."""
     return catalogue.single_genre_totals(*read_tables(spark, data_dir, "ratings", "movies"))
 
 
+@job
 def top_movies_per_genre(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the ten best-rated movies with at least 100 ratings within each single genre."""
     return catalogue.best_per_genre(*read_tables(spark, data_dir, "ratings", "movies"))
 
 
+@job
 def damped_movie_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the whole catalogue by a mean rating that discounts movies with few ratings."""
     return catalogue.damped_ranking(*read_tables(spark, data_dir, "ratings", "movies"))
 
 
+@job
 def release_year_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how many movies each release year has, and how often and how well they are rated."""
     return catalogue.release_year_totals(*read_tables(spark, data_dir, "ratings", "movies"))
 
 
+@job
 def popularity_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how long the catalogue's tail is, as the share of ratings in each tenth of it."""
     return catalogue.popularity_deciles(*read_tables(spark, data_dir, "ratings", "movies"))

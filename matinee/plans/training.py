@@ -12,6 +12,7 @@ from matinee.models.fold_in import fold_in
 from matinee.models.hybrid import predict_with_fallback
 from matinee.operators import sampling
 from matinee.operators.joins import lookup_join, union_all
+from matinee.plans import job
 from matinee.ratings import (
     PAIR,
     distinct_pairs,
@@ -24,6 +25,7 @@ from matinee.sources.tables import read_table, read_tables
 from matinee.workspace import output_folder
 
 
+@job
 def sample_to_size(spark: SparkSession, data_dir: str) -> DataFrame:
     """Draw samples of about 100,000 and about 1,000 ratings for quick model trials."""
     ratings = read_table(spark, data_dir, "ratings")
@@ -33,21 +35,25 @@ def sample_to_size(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
 def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mark a random 30% of the rated pairs as test rows."""
     return sampling.mark_test_rows(distinct_pairs(read_table(spark, data_dir, "ratings")), PAIR)
 
 
+@job
 def latest_rating_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mark each user's latest 30% of ratings as test rows, to test on what they did next."""
     return mark_latest_ratings(read_table(spark, data_dir, "ratings"))
 
 
+@job
 def genre_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number the genre combinations of the catalogue from most to least frequent."""
     return genres.index_genres(read_table(spark, data_dir, "movies"))
 
 
+@job
 def genre_one_hot(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Save the one-hot genre encoding and every movie's vector, and describe each vector."""
     folder, movies = output_folder(spark, out_dir), read_table(spark, data_dir, "movies")
@@ -66,11 +72,13 @@ def genre_one_hot(spark: SparkSession, data_dir: str, out_dir: str | None = None
     )
 
 
+@job
 def als_factors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Factorise all ratings into a vector for every user and every movie."""
     return als.fit(_all_ratings(spark, data_dir)).factors()
 
 
+@job
 def als_predict(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Train and save an ALS model, then score the held-out pairs it knows with the saved model."""
     folder = f"{output_folder(spark, out_dir)}/als_model"
@@ -78,6 +86,7 @@ def als_predict(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     return als.FactorModel.load(spark, folder).predict(_held_out(spark, data_dir))
 
 
+@job
 def als_cross_validate(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Compare nine ALS settings by four-fold cross-validation, then refit and save the best."""
     search = tuning.cross_validate(_all_ratings(spark, data_dir))
@@ -88,12 +97,14 @@ def als_cross_validate(spark: SparkSession, data_dir: str, out_dir: str | None =
     )
 
 
+@job
 def als_learning_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how training and held-out error change with the number of ALS iterations."""
     test = usable_ratings(read_table(spark, data_dir, "holdout_ratings"))
     return tuning.learning_curve(_training(spark, data_dir), test)
 
 
+@job
 def als_fold_in_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give users who joined after training a vector, without refitting the movie vectors."""
     model = als.fit(_all_ratings(spark, data_dir))
@@ -104,12 +115,14 @@ def als_fold_in_users(spark: SparkSession, data_dir: str) -> DataFrame:
     return als.FactorModel(newcomers, model.movies).factors()
 
 
+@job
 def als_train_evaluate(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Split the ratings, tune and train ALS, and export its test predictions, mAP and NDCG."""
     experiment = Experiment.tune(read_table(spark, data_dir, "ratings"))
     return experiment.run_als(output_folder(spark, out_dir))
 
 
+@job
 def hybrid_train_evaluate(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
@@ -118,6 +131,7 @@ def hybrid_train_evaluate(
     return Experiment.tune(ratings).run_hybrid(movies, output_folder(spark, out_dir))
 
 
+@job
 def genre_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict held-out ratings from the movie's genre combination alone."""
     movies = read_table(spark, data_dir, "movies").dropna(subset="genres")
@@ -127,12 +141,14 @@ def genre_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
 def hybrid_cold_start(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict every held-out pair, falling back on genres where ALS lacks the user or the movie."""
     movies = read_table(spark, data_dir, "movies")
     return predict_with_fallback(_training(spark, data_dir), movies, _held_out(spark, data_dir))
 
 
+@job
 def genome_content_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict held-out ratings from the movie's tag relevances, which unrated movies have too."""
     profiles = genome.tag_profiles(*read_tables(spark, data_dir, "genome_scores", "genome_tags"))
@@ -140,6 +156,7 @@ def genome_content_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_movies(_held_out(spark, data_dir), scored)
 
 
+@job
 def bias_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Separate generous users from good movies by fitting a damped offset for each."""
     return fit_offsets(_all_ratings(spark, data_dir))

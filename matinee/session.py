@@ -16,6 +16,9 @@ Result = TypeVar("Result")
 MAX_GROUP_ROWS = "spark.matinee.maxGroupRows"
 DEFAULT_MAX_GROUP_ROWS = 250_000
 
+STATE_PARTITIONS = "spark.matinee.statePartitions"
+ROWS_PER_STATE_PARTITION = 2_000_000
+
 # Without this, Spark leaves a hot key in one task if a later step can reuse the join's partitions.
 SPLIT_HOT_KEYS = {"spark.sql.adaptive.forceOptimizeSkewedJoin": "true"}
 
@@ -55,6 +58,12 @@ def max_group_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(MAX_GROUP_ROWS, str(DEFAULT_MAX_GROUP_ROWS)))
 
 
+def state_partitions(spark: SparkSession, rows: int = 0) -> int:
+    """How many parts a stream's state gets: as set, else one per core and enough for `rows`."""
+    sized = max(spark.sparkContext.defaultParallelism, math.ceil(rows / ROWS_PER_STATE_PARTITION))
+    return int(spark.conf.get(STATE_PARTITIONS, str(sized)))
+
+
 def task_count(spark: SparkSession, rows: int, min_rows: int, max_rows: int) -> int:
     """Enough whole waves of tasks to stay under `max_rows` each, but none under `min_rows`."""
     cores = spark.sparkContext.defaultParallelism

@@ -13,10 +13,12 @@ from matinee.ingest.upsert import (
     rating_table,
 )
 from matinee.ratings import PAIR
-from matinee.sources.stored import StoredTable, add_up
+from matinee.sources.stored import StoredTable, add_up, any_one, newest
 from matinee.streaming.runner import empty_batch, start_batches
 from matinee.workspace import materialize
 
+_USUAL_RATING_VALUES = 10
+
 
 class CurrentRatings:
     """Each user's current rating per movie, in a table that starts empty."""
@@ -24,21 +26,23 @@ class CurrentRatings:
     def __init__(self, spark: SparkSession, folder: str):
         self._folder = folder
         self._table = rating_table(spark, f"{folder}/ratings")
+        self._untimed = StoredTable(spark, f"{folder}/quarantine", ["event_id"], any_one)
 
     def start(self, events: DataFrame, every: str | None = None) -> StreamingQuery:
         """Upsert each batch, and set events without a time aside in `quarantine`."""
-        self._table.replace(0, event_versions(empty_batch(events)))
+        self._update(empty_batch(events), 0)
         return start_batches(events, self._update, self._folder, every)
 
     def read(self) -> DataFrame:
         """The winning event of every pair that is not withdrawn."""
         return current_ratings(self._table.read()).drop("outcome")
 
+    def quarantine(self) -> DataFrame:
+        """The events without a time, each once however often it came."""
+        return self._untimed.read()
+
     def _update(self, events: DataFrame, version: int) -> None:
-        if self._table.log.has(version):
-            return
-        untimed = events.where(F.isnull("ts")).dropDuplicates(["event_id"])
-        untimed.write.mode("overwrite").parquet(f"{self._folder}/quarantine/batch={version}")
+        self._untimed.merge(version, events.where(F.isnull("ts")))
         self._table.merge(version, event_versions(events))
 
 
@@ -46,8 +50,8 @@ class MovieReport:
     """Every listed movie's rating count and mean, as ratings are added, changed and withdrawn.
 
     Behind the report lies a count per movie and rating value. A batch takes the old values of the
-    pairs it touches out of those counts and puts the new ones in, so the stored ratings are
-    scanned but not aggregated again, and taking a value back leaves no rounding error behind.
+    pairs it touches out of those counts and puts the new ones in, so taking a value back leaves no
+    rounding error behind. Only the report rows of the batch's movies are computed and written.
     """
 
     _VALUE = ("movieid", "rating")
@@ -56,22 +60,24 @@ class MovieReport:
         spark = movies.sparkSession
         self._movies, self._folder = movies, folder
         self._ratings = rating_table(spark, f"{folder}/ratings")
-        self._counts = StoredTable(spark, f"{folder}/value_counts", self._VALUE, max_changes=0)
-        self._report = StoredTable(spark, f"{folder}/report", ["movieid"])
+        self._counts = StoredTable(spark, f"{folder}/value_counts", self._VALUE, max_changes=1)
+        self._report = StoredTable(spark, f"{folder}/report", ["movieid"], newest)
 
     def start(
         self, ratings: DataFrame, events: DataFrame, every: str | None = None
     ) -> StreamingQuery:
         """Begin with `ratings`, unless an earlier run did, and refresh after each batch."""
         if not self._report.log.has(0):
-            self._ratings.replace(0, loaded_versions(ratings))
-            self._counts.replace(0, add_up(_votes(self._ratings.read(0), +1), self._VALUE))
-            self._refresh(0)
+            movie_count = self._movies.count()
+            self._ratings.replace(0, loaded_versions(ratings), ratings.count())
+            counts = add_up(_votes(self._ratings.read(0), +1), self._VALUE)
+            self._counts.replace(0, counts, _USUAL_RATING_VALUES * movie_count)
+            self._report.replace(0, self._report_rows(self._counts.read(0), 0), movie_count)
         return start_batches(events, self._update, self._folder, every)
 
     def read(self) -> DataFrame:
         """The report as of the last finished batch."""
-        return self._report.read()
+        return self._report.read().where(F.col("rating_count") > 0).drop("refreshed_in")
 
     def _update(self, events: DataFrame, version: int) -> None:
         if self._report.log.has(version):
@@ -81,22 +87,19 @@ class MovieReport:
         after = latest_version(before.unionByName(changes))
         self._counts.merge(version, _votes(after, +1).union(_votes(before, -1)))
         self._ratings.merge(version, changes)
-        self._refresh(version)
+        counts = self._counts.lookup(changes.select("movieid"), version)
+        self._report.merge(version, self._report_rows(counts, version))
 
-    def _refresh(self, version: int) -> None:
+    def _report_rows(self, counts: DataFrame, version: int) -> DataFrame:
+        """A movie that has lost its last rating keeps a row with a count of 0, to hide the old."""
         copies = F.col("copies")
-        report = (
-            self._counts.read(version)
-            .where(copies > 0)
-            .groupBy("movieid")
-            .agg(
-                F.sum(copies).alias("rating_count"),
-                (F.sum(copies * F.col("rating")) / F.sum(copies)).alias("avg_rating"),
-            )
-            .join(self._movies, "movieid")
-            .select("movieid", "title", "rating_count", "avg_rating")
+        means = counts.groupBy("movieid").agg(
+            F.sum(copies).alias("rating_count"),
+            F.try_divide(F.sum(copies * F.col("rating")), F.sum(copies)).alias("avg_rating"),
+        )
+        return means.join(self._movies, "movieid").select(
+            "movieid", "title", "rating_count", "avg_rating", F.lit(version).alias("refreshed_in")
         )
-        self._report.replace(version, report)
 
 
 def _votes(winners: DataFrame, sign: int) -> DataFrame:

@@ -5,17 +5,18 @@ to a stored table, so an event lands on its own day however late it comes.
 """
 
 from abc import ABC, abstractmethod
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from matinee.evaluation.scores import distinct_scores
 from matinee.functions.numbers import is_finite
-from matinee.operators.joins import broadcast_if_small, lookup_join, rows_with_keys
+from matinee.operators.joins import broadcast_if_small, lookup_join
 from matinee.operators.ordering import top_per_group
 from matinee.ratings import PAIR
-from matinee.sources.stored import StoredTable, add_up
+from matinee.sources.stored import StoredTable, add_up, any_one
 from matinee.streaming.runner import empty_batch, start_batches
 
 
@@ -50,9 +51,8 @@ class GenreActivity(DailyFigures):
     def __init__(self, movies: DataFrame, folder: str):
         super().__init__(folder)
         self._genres = movies.select("movieid", "genres")
-        self._sums = StoredTable(
-            movies.sparkSession, f"{folder}/genre_days", ["event_day", "genres"], max_changes=0
-        )
+        key = ["event_day", "genres"]
+        self._sums = _small_table(movies.sparkSession, f"{folder}/genre_days", key)
 
     def read(self) -> DataFrame:
         mean = (F.col("rating_sum") / F.col("event_count")).alias("avg_rating")
@@ -70,7 +70,7 @@ class TrendingMovies(DailyFigures):
         spark = movies.sparkSession
         self._movies, self._days, self._n = movies, days, n
         self._sums = StoredTable(spark, f"{folder}/movie_days", ["event_day", "movieid"])
-        self._lists = StoredTable(spark, f"{folder}/top_lists", ["window_start", "pos"])
+        self._lists = _small_table(spark, f"{folder}/top_lists", ["window_start", "pos"])
 
     def read(self) -> DataFrame:
         return self._lists.read()
@@ -84,8 +84,9 @@ class TrendingMovies(DailyFigures):
 
         starts = F.explode(F.sequence(F.date_sub("event_day", self._days - 1), "event_day"))
         touched = broadcast_if_small(events.select(starts.alias("window_start")).distinct())
+        days = F.explode(F.sequence("window_start", F.date_add("window_start", self._days - 1)))
         in_windows = (
-            self._sums.read(version)
+            self._sums.lookup(touched.select(days.alias("event_day")), version)
             .select(starts.alias("window_start"), "movieid", "event_count", "rating_sum")
             .join(touched, "window_start", "left_semi")
         )
@@ -106,14 +107,26 @@ class TrendingMovies(DailyFigures):
 
 
 class PredictionError(DailyFigures):
-    """Each model's daily error on the events whose pair it had scored."""
+    """Each model's daily error on the events whose pair it had scored.
+
+    The first start stores `scores` by user, so that a batch reads only those of its own users.
+    """
 
     def __init__(self, scores: DataFrame, folder: str):
         super().__init__(folder)
-        self._scores = scores.where(is_finite("prediction"))
-        self._sums = StoredTable(
-            scores.sparkSession, f"{folder}/model_days", ["model_name", "event_day"], max_changes=0
-        )
+        spark, self._first_scores = scores.sparkSession, scores
+        self._scores = StoredTable(spark, f"{folder}/scores", [*PAIR, "model_name"], any_one)
+        self._sums = _small_table(spark, f"{folder}/model_days", ["model_name", "event_day"])
+
+    def start(self, events: DataFrame, every: str | None = None) -> StreamingQuery:
+        if not self._scores.log.has(0):
+            self.replace_scores(self._first_scores)
+        return super().start(events, every)
+
+    def replace_scores(self, scores: DataFrame) -> None:
+        """Judge the batches from now on against other scores."""
+        usable = distinct_scores(scores.where(is_finite("prediction")))
+        self._scores.replace(self._scores.log.next_version(), usable, scores.count())
 
     def read(self) -> DataFrame:
         count = F.col("event_count")
@@ -126,10 +139,10 @@ class PredictionError(DailyFigures):
         )
 
     def _update(self, events: DataFrame, version: int) -> None:
-        # Narrowing the scores to the batch first spares them a shuffle for removing repeats.
-        scores = rows_with_keys(self._scores, events.select(PAIR))
+        if self._sums.log.has(version):
+            return
         error = F.col("prediction") - F.col("rating")
-        errors = lookup_join(events, distinct_scores(scores), PAIR).select(
+        errors = lookup_join(events, self._scores.lookup(events.select(PAIR)), PAIR).select(
             "model_name",
             "event_day",
             F.lit(1).alias("event_count"),
@@ -139,6 +152,11 @@ class PredictionError(DailyFigures):
         self._sums.merge(version, errors)
 
 
+def _small_table(spark: SparkSession, folder: str, key: Sequence[str]) -> StoredTable:
+    """A table of a few rows per day, however dense the feed, which every batch rewrites."""
+    return StoredTable(spark, folder, key, max_changes=0, buckets=1)
+
+
 def _movie_days(events: DataFrame) -> DataFrame:
     return events.groupBy("event_day", "movieid").agg(
         F.count("*").alias("event_count"),

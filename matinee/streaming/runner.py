@@ -1,17 +1,17 @@
 """Opening, starting and finishing streams."""
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from matinee.session import session_settings
+from matinee.operators.joins import MAX_BATCH_KEYS
+from matinee.session import STATE_PARTITIONS, session_settings, state_partitions
 from matinee.sources.commits import CommitLog
 from matinee.sources.tables import SCHEMAS, read_table, table_path
-from matinee.workspace import absolute_path
-
-STATE_PARTITIONS = "spark.matinee.statePartitions"
+from matinee.workspace import absolute_path, temporary_results
 
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
@@ -30,24 +30,35 @@ def read_feed(spark: SparkSession, path: str, table: str, files_per_batch: int =
     return reader.option("maxFilesPerTrigger", files_per_batch).parquet(path)
 
 
+@contextmanager
 def replay_table(
-    spark: SparkSession, data_dir: str, table: str, folder: str, batches: int = 3
-) -> DataFrame:
-    """A stored table as a stream of about `batches` batches, for a backfill.
+    spark: SparkSession,
+    data_dir: str,
+    table: str,
+    folder: str,
+    min_batches: int = 3,
+    batch_rows: int = MAX_BATCH_KEYS // 2,
+) -> Iterator[DataFrame]:
+    """A stored table as a stream for a backfill, in batches of about `batch_rows` at most.
 
+    Streams and stored tables that start inside the block get enough partitions for the whole table.
     Batches consist of whole files. A table with enough files is streamed where it lies; any other
     is first spread over several files below `folder`. A restart keeps to the first choice.
     """
     log = CommitLog(spark, f"{folder}/replay/commits")
     if not log.has(0):
         rows, path = read_table(spark, data_dir, table), table_path(data_dir, table)
+        count = rows.count()
+        batches = max(min_batches, math.ceil(count / batch_rows))
         if len(rows.inputFiles()) < batches:
-            path, per_file = f"{folder}/replay/{table}", math.ceil(rows.count() / (2 * batches))
+            path, per_file = f"{folder}/replay/{table}", math.ceil(count / (2 * batches))
             rows.write.mode("overwrite").option("maxRecordsPerFile", per_file).parquet(path)
             rows = spark.read.schema(rows.schema).parquet(path)
-        files_per_batch = math.ceil(len(rows.inputFiles()) / batches)
-        log.commit(0, {"path": absolute_path(spark, path), "files_per_batch": files_per_batch})
-    return read_feed(spark, table=table, **log.read(0))
+        files = math.ceil(len(rows.inputFiles()) / batches)
+        log.commit(0, {"path": absolute_path(spark, path), "files_per_batch": files, "rows": count})
+    plan = log.read(0)
+    with session_settings(spark, {STATE_PARTITIONS: str(state_partitions(spark, plan["rows"]))}):
+        yield read_feed(spark, plan["path"], table, plan["files_per_batch"])
 
 
 def empty_batch(stream: DataFrame) -> DataFrame:
@@ -69,12 +80,12 @@ def start_batches(
 ) -> StreamingQuery:
     """Call `handle(batch, version)` for every batch; version 0 is left for a table's start.
 
-    A batch that was interrupted comes again with the same version and the same rows. State is kept
-    in one partition per core, unless `STATE_PARTITIONS` says otherwise; the first start fixes that
-    number. The session's shuffle partitions, sized for whole tables, would make every batch slow.
+    A batch that was interrupted comes again with the same version and the same rows, and whatever a
+    batch materializes is freed when it ends. The first start fixes the `state_partitions`.
+    The session's shuffle partitions, sized for whole tables, would make every batch slow.
     """
     spark = stream.sparkSession
-    partitions = spark.conf.get(STATE_PARTITIONS, str(spark.sparkContext.defaultParallelism))
+    partitions = str(state_partitions(spark))
     # Streams switch adaptive execution off, but the work on a batch is an ordinary job.
     ordinary = {
         "spark.sql.adaptive.enabled": "true",
@@ -82,7 +93,7 @@ def start_batches(
     }
 
     def run(batch: DataFrame, batch_id: int) -> None:
-        with session_settings(batch.sparkSession, ordinary):
+        with session_settings(batch.sparkSession, ordinary), temporary_results(spark):
             # Reading the batch whole, even if it was handled before, lets its state be saved.
             batch.persist().count()
             try:

@@ -14,7 +14,8 @@ from matinee.operators.matching import best_in_tiles
 from matinee.operators.ordering import number_sorted, running_totals, top_per_group
 from matinee.operators.sampling import deal_into_folds, mark_test_rows, sample_to_size
 from matinee.operators.summary import describe
-from matinee.session import session_settings
+from matinee.plans.reports import ratings_with_movies
+from matinee.session import SPLIT_HOT_KEYS, session_settings
 from tests.helpers import assert_same_rows, final_plan, frame, rows_of
 
 
@@ -33,6 +34,15 @@ def test_lookup_join_splits_a_hot_key_between_aggregates_on_that_key(spark, how)
         assert "skew=true" in final_plan(joined.groupBy("key").sum())
 
 
+def test_jobs_prepare_a_plain_session_but_a_join_leaves_it_alone(spark, data_dir):
+    (setting,), plain = SPLIT_HOT_KEYS, spark.newSession()
+    plain.conf.unset(setting)
+    lookup_join(plain.range(3), plain.range(3), "id")
+    assert plain.conf.get(setting) == "false"
+    ratings_with_movies(plain, data_dir)
+    assert plain.conf.get(setting) == "true"
+
+
 def test_only_small_tables_are_broadcast(spark, like_a_cluster):
     facts = spark.range(100)
     assert "Broadcast" in final_plan(facts.join(broadcast_if_small(spark.range(10), 10), "id"))

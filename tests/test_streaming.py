@@ -2,6 +2,7 @@
 
 import shutil
 from datetime import datetime
+from pathlib import Path
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -17,8 +18,9 @@ from matinee.sources.tables import SCHEMAS, read_table, table_path
 from matinee.streaming.current import CurrentRatings
 from matinee.streaming.daily import TrendingMovies
 from matinee.streaming.refresh import ModelRefresh
-from matinee.streaming.runner import finish, read_feed
-from tests.helpers import arrow_table, assert_same_rows, frame, rows_of, sql
+from matinee.streaming.runner import finish, read_feed, replay_table
+from matinee.workspace import shared_folder
+from tests.helpers import arrow_table, assert_same_rows, frame, rows_of, sql, write_tables
 
 JOBS, STATEMENTS = all_jobs(), definitions()
 
@@ -106,9 +108,15 @@ def test_a_table_of_many_files_is_streamed_where_it_lies(spark, awkward_dir, tmp
     assert_same_rows(result, sql(awkward_dir, STATEMENTS["stream_current_ratings"]).fetchall())
     assert not (tmp_path / "current_ratings/replay/rating_events").exists()
 
-    quarantine = spark.read.parquet(f"{tmp_path}/current_ratings/quarantine")
-    untimed = sql(awkward_dir, "SELECT event_id FROM rating_events WHERE ts IS NULL").fetchall()
-    assert set(rows_of(quarantine.select("event_id"))) == set(untimed)
+
+def test_a_backfill_bounds_its_batches_and_quarantines_each_event_once(spark, tmp_path):
+    events = [(n % 5, 1, 1, 3.0, False, None, datetime(2025, 1, 1)) for n in range(20)]
+    write_tables(tmp_path, rating_events=events)
+    job = CurrentRatings(spark, f"{tmp_path}/job")
+    with replay_table(spark, tmp_path, "rating_events", f"{tmp_path}/job", batch_rows=4) as feed:
+        finish(query := job.start(feed))
+    assert [batch.numInputRows for batch in query.recentProgress] == [4] * 5
+    assert_same_rows(job.quarantine(), events[:5])
 
 
 def test_late_events_reorder_old_windows_and_copies_do_not(spark, feed, tmp_path):
@@ -120,18 +128,23 @@ def test_late_events_reorder_old_windows_and_copies_do_not(spark, feed, tmp_path
     assert leaders == {4: (1, 1), 5: (2, 2), 6: (2, 2), 19: (1, 1), 20: (1, 1)}
 
 
-def test_a_running_stream_stays_right_through_a_compaction(spark, feed, tmp_path):
-    job = CurrentRatings(spark, f"{tmp_path}/job")
-    query = job.start(feed((0, 1, 1, None, 20)), every="0 seconds")
+def test_a_running_stream_stays_right_and_keeps_no_scratch(spark, feed, tmp_path):
+    def scratch():
+        shared = Path(shared_folder(spark))
+        return {*shared.glob("*/rdd-*"), *shared.glob("matinee-scratch-*")}
+
+    job, before = CurrentRatings(spark, f"{tmp_path}/job"), scratch()
+    query = job.start(feed((0, 1, 1, None, 25)), every="0 seconds")
     try:
-        for day in range(1, 12):
+        for day in range(1, 21):
             query.processAllAvailable()
+            assert scratch() <= before
             # The first pair was withdrawn later than any of these events, and must stay so.
             feed((day, 1, 1, 3.0, day), (100 + day, 2, 2, day / 2, day))
         query.processAllAvailable()
     finally:
         query.stop()
-    assert_same_rows(job.read(), [(2, 2, 111, 5.5, datetime(2025, 1, 11))])
+    assert_same_rows(job.read(), [(2, 2, 120, 10.0, datetime(2025, 1, 20))])
 
 
 def test_model_follows_the_events_and_resumes(spark, feed, tmp_path, monkeypatch):
@@ -141,27 +154,37 @@ def test_model_follows_the_events_and_resumes(spark, feed, tmp_path, monkeypatch
     pairs = [(u, m) for u in range(30) for m in range(12) if (u + m) % 5] + [(77, 0)]
     ratings = frame(spark, "ratings", [(*pair, rating(*pair), None) for pair in pairs])
     movies = frame(spark, "movies", [(movie, "", "") for movie in range(13)])
+    job = ModelRefresh(movies, f"{tmp_path}/job", Setting(3), n=2, min_ratings=1)
 
-    def run(events):
-        job = ModelRefresh(movies, f"{tmp_path}/job", Setting(3), 0.1, n=2, min_ratings=1)
-        finish(job.start(ratings, events))
+    def state():
         lists = job.read().toPandas().sort_values("pos").groupby("userid").agg(list)
         return lists, dict(rows_of(job.model().movies.select("movieid", "features")))
 
+    def run(events):
+        finish(job.start(ratings, events))
+        return state()
+
     # A newcomer who likes odd movies arrives, and another user withdraws their only rating.
-    lists, first_fit = run(feed((1, 101, 1, 5.0, 1), (2, 101, 2, 1.0, 1), (3, 77, 0, None, 1)))
+    first_events = (1, 101, 1, 5.0, 2), (2, 101, 2, 1.0, 2), (3, 77, 0, None, 2)
+    lists, vectors = run(feed(*first_events))
     assert set(lists.index) == {*range(30), 101}
     assert set(lists.movieid[101]) < {3, 5, 7, 9, 11} and lists.refreshed_in[101] == [1, 1]
     assert set(lists.movieid[0]) == {0, 10} and lists.refreshed_in[0] == [0, 0]
 
-    events = feed((4, 0, 10, 5.0, 2))
+    # Repeated events and an outdated one change nothing.
+    same_lists, same_vectors = run(feed(*first_events, (4, 101, 1, 1.0, 1)))
+    assert same_lists.equals(lists) and same_vectors == vectors
+
+    # A new movie gets a vector from its raters, and is recommended to the users of that batch.
+    events = feed((5, 0, 10, 5.0, 3), *[(10 + u, u, 12, rating(u, 12), 3) for u in range(1, 10)])
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped"):
-        fail_at(patch, "job", version=2)
+        fail_at(patch, "users", version=3)
         run(events)
-    lists, unchanged = run(events)
-    assert lists.movieid[0] == [0, 5] and unchanged == first_fit
-
-    # Enough ratings of a new movie bring on a full fit, after which it can be recommended.
-    lists, refitted = run(feed(*[(10 + u, u, 12, rating(u, 12), 3) for u in range(1, 30)]))
-    assert set(refitted) == set(range(13)) and set(lists.movieid[0]) == {0, 12}
-    assert set(np.concatenate(list(lists.refreshed_in))) == {3}
+    lists, later = run(events)
+    assert {movie for movie in later if later[movie] != vectors.get(movie)} == {10, 12}
+    assert set(lists.movieid[0]) == {0, 12} and lists.refreshed_in[10] == [0, 0]
+
+    job.refit()
+    lists, refitted = run(feed((20, 0, 12, 5.0, 4)))
+    assert set(refitted) == set(range(13)) and lists.movieid[0] == [0, 5]
+    assert set(np.concatenate(list(lists.refreshed_in.drop(0)))) == {3}
