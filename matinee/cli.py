@@ -1,19 +1,21 @@
-"""The command line: list jobs, run one, run the whole pipeline, or import a database."""
+"""The command line: run jobs or the whole pipeline, read its predictions, or read a database."""
 
 import argparse
 import inspect
 import logging
 from collections.abc import Sequence
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
 from matinee.ingest.files import read_delivery
 from matinee.ingest.importing import import_database
 from matinee.ingest.layouts import LAYOUTS
+from matinee.models.experiment import PREDICTION_FILES, read_predictions
 from matinee.operators.labels import distinct_labels
 from matinee.pipeline import DATABASE, run_pipeline
 from matinee.plans.registry import all_jobs
-from matinee.session import build_session
+from matinee.session import build_session, prepare_session
 from matinee.sources.database import Database
 
 
@@ -31,6 +33,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("matinee").setLevel(logging.INFO)
     spark = SparkSession.getActiveSession() or build_session()
+    prepare_session(spark)
     result = options.action(spark, options)
     if options.save:
         result.write.parquet(options.save)
@@ -60,13 +63,41 @@ def _parser() -> argparse.ArgumentParser:
     pipeline.add_argument("--sample-size", type=int, help="train on about this many ratings")
     pipeline.set_defaults(action=_run_pipeline)
 
-    copy = commands.add_parser("import", parents=[output], help="copy a JDBC database to Avro")
-    copy.add_argument("url")
+    read = commands.add_parser("predictions", parents=[output], help="a pipeline's predictions")
+    read.add_argument("out_dir", help="the folder that the pipeline wrote")
+    read.add_argument("model", choices=PREDICTION_FILES)
+    read.set_defaults(action=_read_predictions)
+
+    _add_database_commands(commands, output)
+    return parser
+
+
+def _add_database_commands(commands, output: argparse.ArgumentParser) -> None:
+    source = argparse.ArgumentParser(add_help=False, parents=[output])
+    source.add_argument("url", help="a JDBC URL")
+    source.add_argument("--schema", default="public")
+    source.add_argument("--connections", type=int, default=8, help="parallel reads per table")
+    source.add_argument("--user")
+    source.add_argument("--password-file", type=Path, help="a local file that holds the password")
+    source.add_argument(
+        "--property",
+        nargs=2,
+        action="append",
+        default=[],
+        metavar=("NAME", "VALUE"),
+        help="any other connection property; may be repeated",
+    )
+
+    tables = commands.add_parser("tables", parents=[source], help="list a database's tables")
+    tables.set_defaults(action=_list_tables)
+
+    query = commands.add_parser("query", parents=[source], help="let a database answer a query")
+    query.add_argument("sql")
+    query.set_defaults(action=lambda spark, options: _database(spark, options).query(options.sql))
+
+    copy = commands.add_parser("import", parents=[source], help="copy a database to Avro")
     copy.add_argument("out_dir")
-    copy.add_argument("--schema", default="public")
-    copy.add_argument("--connections", type=int, default=8, help="parallel reads per table")
     copy.set_defaults(action=_import_database)
-    return parser
 
 
 def _writes_files(job: str) -> bool:
@@ -91,6 +122,23 @@ def _run_pipeline(spark: SparkSession, options: argparse.Namespace) -> DataFrame
     return overview
 
 
+def _read_predictions(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    return read_predictions(spark, f"{options.out_dir}/models", options.model)
+
+
+def _database(spark: SparkSession, options: argparse.Namespace) -> Database:
+    properties = dict(options.property)
+    if options.user:
+        properties["user"] = options.user
+    if options.password_file:
+        properties["password"] = options.password_file.read_text("utf-8").rstrip("\r\n")
+    return Database(spark, options.url, options.schema, properties, options.connections)
+
+
+def _list_tables(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    names = _database(spark, options).table_names()
+    return spark.createDataFrame([(name,) for name in names], "table_name string")
+
+
 def _import_database(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    source = Database(spark, options.url, options.schema, connections=options.connections)
-    return import_database(source, options.out_dir)
+    return import_database(_database(spark, options), options.out_dir)

@@ -7,6 +7,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from matinee import cli
 from matinee.ingest.importing import import_database
 from matinee.plans import evaluation, loading
 from matinee.session import session_settings
@@ -29,11 +30,16 @@ def test_every_text_survives_a_delimited_file(spark, tmp_path, sep):
     assert rows_of(read_delimited(spark, str(tmp_path), schema, sep).drop("file_name")) == rows
 
 
-def test_a_long_report_continues_over_files_in_name_order(spark, tmp_path):
-    write_ordered(spark.range(100), str(tmp_path), [F.desc("id")], ["n"], rows_per_file=30)
-    files = [file.read_text().split() for file in sorted(tmp_path.glob("*.csv"))]
-    assert [lines[0] for lines in files] == ["n"] * 4
-    assert [int(line) for lines in files for line in lines[1:]] == list(range(99, -1, -1))
+def test_a_report_written_in_many_parts_is_one_ordered_file(spark, tmp_path, like_a_cluster):
+    schema = "n bigint, title string"
+    rows = [(n, TEXTS[n % len(TEXTS)]) for n in range(200, 0, -1)]
+    shuffled = frame(spark, schema, rows).repartition(3)
+    assert shuffled.orderBy("n").select(F.spark_partition_id()).distinct().count() > 1
+    for report in (shuffled.limit(3), shuffled):
+        write_ordered(report, str(tmp_path), [F.desc("n")], ["number", "name"])
+    (file,) = tmp_path.glob("[!.]*")
+    assert file.read_bytes().startswith(b"number,name\n") and file.read_text().count("number") == 1
+    assert rows_of(read_delimited(spark, str(tmp_path), schema).drop("file_name")) == rows
 
 
 def test_long_records_are_skipped_and_short_ones_padded(spark, tmp_path):
@@ -154,6 +160,34 @@ def test_import_copies_every_table_exactly(spark, source, tmp_path, like_a_clust
     assert_same_rows(profile, [*expected, ("notes", "note", 0, 0, 0)])
 
 
+@pytest.mark.parametrize("columns", [["a", "b"], ["a"]])
+def test_key_ranges_cover_every_row_once_and_split_a_hot_id(spark, source, columns):
+    database, _ = source
+    keys = [(5 if n < 200 else n**5, None if n % 50 == 0 else -n) for n in range(300)]
+    rows = frame(spark, "a bigint, b bigint", [*keys, (None, 1), (None, None)]).select(columns)
+    rows.coalesce(1).write.jdbc(database.url, "ranged")
+    copy = database.table("RANGED")
+    assert_same_rows(copy, rows_of(rows))
+    sizes = [size for _, size in copy.groupBy(F.spark_partition_id()).count().collect()]
+    assert max(sizes) <= (110 if "b" in columns else 210)
+
+
+def test_command_line_lists_queries_and_imports_a_database(spark, source, tmp_path):
+    database, rows = source
+    # The password is made up, and an embedded database accepts any.
+    (tmp_path / "secret").write_text("not a real password\n")
+    login = [database.url, "--schema=APP", "--user=reader", f"--password-file={tmp_path}/secret"]
+
+    def run(command, *arguments):
+        cli.main([command, *login, *arguments, f"--save={tmp_path}/{command}"])
+        return spark.read.parquet(f"{tmp_path}/{command}")
+
+    assert_same_rows(run("tables"), [("NOTES",), ("TAGS",)])
+    assert run("query", "SELECT CURRENT_USER AS who FROM app.tags").first().who == "READER"
+    profile = run("import", f"{tmp_path}/copy", "--property", "fetchsize", "5")
+    assert profile.agg(F.max("row_count")).first()[0] == len(rows)
+
+
 def test_import_fails_if_the_counts_differ(source, tmp_path, monkeypatch):
     monkeypatch.setattr(Database, "row_count", lambda self, name: 1)
     with pytest.raises(RuntimeError, match="were copied"):
@@ -178,7 +212,7 @@ def test_commit_log_finds_its_end_and_refuses_a_second_writer(spark, tmp_path):
 
 
 def test_stored_table_merges_compacts_and_ignores_replays(spark, tmp_path):
-    table = StoredTable(spark, str(tmp_path), ["key"], max_changes=2)
+    table = StoredTable(spark, str(tmp_path), ["key"], max_changes=2, buckets=1)
     for version in range(5):
         changes = frame(spark, "key string, n bigint", [(None, 1), (None, 1), (str(version), 1)])
         table.merge(version, changes)
@@ -190,6 +224,20 @@ def test_stored_table_merges_compacts_and_ignores_replays(spark, tmp_path):
     assert_same_rows(table.lookup(frame(spark, "key string", [("4",), ("9",)])), [("4", 1)])
 
 
+def test_a_small_batch_reads_and_rewrites_only_its_own_bucket(spark, tmp_path):
+    table = StoredTable(spark, str(tmp_path), ["id"], max_changes=1, buckets=16)
+    table.replace(0, spark.range(1000).selectExpr("id", "1L AS n"))
+    batch = spark.range(7, 8).selectExpr("id", "1L AS n")
+    for version in (1, 2, 3):
+        table.merge(version, batch)
+    written = [len(list(folder.glob("bucket=*"))) for folder in sorted(tmp_path.glob("v*"))]
+    assert written == [16, 1, 1, 1]
+
+    found = table.lookup(batch.select("id"))
+    assert rows_of(found) == [(7, 4)] and len(found.inputFiles()) == 2
+    assert_same_rows(table.read(), [(n, 4 if n == 7 else 1) for n in range(1000)])
+
+
 def test_a_failed_merge_leaves_the_table_as_it_was(spark, tmp_path):
     table = StoredTable(spark, str(tmp_path), ["id"])
     table.merge(0, spark.range(2).selectExpr("id", "1L AS n"))
