@@ -4,8 +4,7 @@
 2. The matched prefix starts as the whole label and is shortened until the target recall is met.
 3. The tries are one range-sorted table of labels, in which a trie node is a run of neighbours.
    Texts that share a node of any tree at the chosen depth are candidates.
-4. Candidates are dealt into bounded blocks, and blocks that meet in a node are compared exactly.
-   Each pair falls into one such tile, however many trees it matches in.
+4. Only the candidates' texts are fetched again, and `verification` compares them exactly.
 """
 
 from collections.abc import Iterator, Mapping
@@ -13,20 +12,13 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from matinee.functions.numbers import hash_bucket
-from matinee.llm.batches import flat_values, list_column, map_texts, text_or_empty
-from matinee.llm.linking import TALLY, LinkTally, content_classes, linked_groups
-from matinee.llm.shingles import (
-    LABEL_DIGITS,
-    forest_labels,
-    shared_digits,
-    shingle_sets,
-    similar_pairs,
-)
+from matinee.llm.batches import list_column, map_texts, text_or_empty
+from matinee.llm.linking import content_classes, linked_groups
+from matinee.llm.shingles import LABEL_DIGITS, forest_labels, shared_digits, shingle_sets
+from matinee.llm.verification import verified_links
 from matinee.operators.arrays import to_column
 from matinee.operators.joins import broadcast_if_small, lookup_join
 from matinee.operators.sampling import SEED
@@ -76,7 +68,7 @@ def jaccard_join(docs: DataFrame, forest: Forest = DEFAULT_FOREST) -> DataFrame:
     ASCII white space, compared exactly. Null, empty and blank texts are copies of each other, as
     are repeated rows. A null id links like any other, but never names a class and is not kept.
     """
-    rows, groups = _find_groups(docs, forest)
+    rows, groups = _find_groups(docs, forest, counted=True)
     class_id = F.coalesce("group_id", "id")
     return lookup_join(rows, groups, "digest", "left").select(
         F.col("id").alias("doc_id"),
@@ -88,7 +80,7 @@ def jaccard_join(docs: DataFrame, forest: Forest = DEFAULT_FOREST) -> DataFrame:
 
 def drop_near_duplicates(docs: DataFrame, forest: Forest = DEFAULT_FOREST) -> DataFrame:
     """Exactly one row of each class of `jaccard_join`, one with its lowest id, with all columns."""
-    _, groups = _find_groups(docs, forest)
+    _, groups = _find_groups(docs, forest, counted=False)
     groups = broadcast_if_small(groups.select("digest", "first_id", "leads"))
     keyed = docs.select(_digest(), "doc_id", F.struct("*").alias("row"))
     leaders = lookup_join(keyed, groups, "digest").where(
@@ -102,7 +94,7 @@ def _digest() -> Column:
     return F.unhex(F.substring(F.sha2(text_or_empty(), 256), 1, 32)).alias("digest")
 
 
-def _find_groups(docs: DataFrame, forest: Forest) -> tuple[DataFrame, DataFrame]:
+def _find_groups(docs: DataFrame, forest: Forest, counted: bool) -> tuple[DataFrame, DataFrame]:
     """Every row's `id` and `digest`, and the `linked_groups` of the digests."""
     texts = docs.select(
         F.col("doc_id").cast("bigint").alias("id"), _digest(), text_or_empty().alias("text")
@@ -116,8 +108,16 @@ def _find_groups(docs: DataFrame, forest: Forest) -> tuple[DataFrame, DataFrame]
     )
     classes = content_classes(sketched)
     depth = forest.prefix_length(dict(classes.groupBy("probe_depth").count().collect()))
-    visits = materialize_columnar(_plan_visits(_branch_members(classes, depth), classes, forest))
-    return sketched.select("id", "digest"), linked_groups(classes, _verify(texts, visits, forest))
+    candidates = _choose_pivots(_branch_members(classes, depth))
+    candidates = candidates.join(classes.select("node", "digest", "copies"), "node")
+    tallies = verified_links(
+        _with_shingles(materialize_columnar(candidates), texts, forest.shingle_words),
+        forest.threshold,
+        forest.block_texts,
+        forest.block_shingles,
+        counted,
+    )
+    return sketched.select("id", "digest"), linked_groups(classes, tallies)
 
 
 def _sketch(texts: pa.Array, forest: Forest) -> dict:
@@ -151,60 +151,36 @@ def _branch_members(classes: DataFrame, depth: int) -> DataFrame:
     return materialize_columnar(members.select("node", F.xxhash64("tree", prefix).alias("branch")))
 
 
-def _plan_visits(members: DataFrame, classes: DataFrame, forest: Forest) -> DataFrame:
-    """Each candidate's own `block`, and the `partners`: all blocks that it shares a branch with.
+def _choose_pivots(members: DataFrame) -> DataFrame:
+    """Each candidate's shared `branches`, and as its `pivot` the head of the most crowded one.
 
-    A candidate joins the first member of its most crowded branch. That gathers a group of near
-    copies in few blocks, so that its texts are sent to few tiles.
+    A branch's head is the member that has the most company over all trees. In a group of near
+    copies that is the text from which the others stray, so the whole group gets the same pivot.
     """
-    crowds = members.groupBy("branch").agg(F.count("*").alias("crowd"), F.min("node").alias("head"))
+    crowds = members.groupBy("branch").agg(F.count("*").alias("crowd")).where(F.col("crowd") > 1)
     candidates = materialize_columnar(
-        lookup_join(members, crowds.where(F.col("crowd") > 1), "branch")
+        lookup_join(members, crowds, "branch")
         .groupBy("node")
         .agg(
-            F.min_by("head", F.struct(-F.col("crowd"), "head")).alias("anchor"),
             F.collect_list("branch").alias("branches"),
+            F.sum("crowd").alias("company"),
+            F.max_by("branch", F.struct("crowd", "branch")).alias("home"),
         )
-        .join(classes.select("node", "digest", "copies", "size"), "node")
-    )
-    load = F.greatest(F.count("*") / forest.block_texts, F.sum("size") / forest.block_shingles)
-    parts = candidates.groupBy("anchor").agg(F.ceil(load).alias("parts"))
-    placed = lookup_join(candidates, parts, "anchor").select(
-        "node",
-        "digest",
-        "copies",
-        F.xxhash64("anchor", hash_bucket(F.col("parts"), "digest")).alias("block"),
-        F.explode("branches").alias("branch"),
     )
-    present = placed.groupBy("branch").agg(F.collect_set("block").alias("blocks"))
-    return (
-        lookup_join(placed, present, "branch")
-        .groupBy("node", "digest", "copies", "block")
-        .agg(F.array_distinct(F.flatten(F.collect_list("blocks"))).alias("partners"))
+    heads = (
+        candidates.select("node", "company", F.explode("branches").alias("home"))
+        .groupBy("home")
+        .agg(F.max_by("node", F.struct("company", "node")).alias("pivot"))
     )
+    return lookup_join(candidates, heads, "home").select("node", "branches", "pivot")
 
 
-def _verify(texts: DataFrame, visits: DataFrame, forest: Forest) -> DataFrame:
-    """Send the candidates' shingles to their tiles, and tally the links in each."""
-
+def _with_shingles(candidates: DataFrame, texts: DataFrame, width: int) -> DataFrame:
     def shingle(chunk: pa.Array) -> dict:
-        shingles, offsets = shingle_sets(chunk, forest.shingle_words)
+        shingles, offsets = shingle_sets(chunk, width)
         return {"shingles": list_column(shingles.view(np.int64), offsets)}
 
-    def compare(tile: pa.Table) -> pa.Table:
-        tile = tile.sort_by("block")
-        split = pc.sum(pc.not_equal(tile["block"], tile["high"])).as_py()
-        tally = LinkTally(tile["node"].to_numpy(), tile["copies"].to_numpy())
-        tally.add(*similar_pairs(*flat_values(tile["shingles"]), split, forest.threshold))
-        return pa.table(tally.rows())
-
-    wanted = lookup_join(texts, broadcast_if_small(visits.select("digest")), "digest", "left_semi")
-    candidates = wanted.drop("id").dropDuplicates(["digest"]).join(visits, "digest").drop("digest")
-    return (
-        map_texts(candidates, shingle, "shingles array<bigint>")
-        .withColumn("partner", F.explode("partners"))
-        .withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
-        .drop("partner", "partners")
-        .groupBy("low", "high")
-        .applyInArrow(compare, TALLY)
-    )
+    digests = broadcast_if_small(candidates.select("digest"))
+    wanted = lookup_join(texts.drop("id"), digests, "digest", "left_semi")
+    with_texts = wanted.dropDuplicates(["digest"]).join(candidates, "digest").drop("digest")
+    return materialize_columnar(map_texts(with_texts, shingle, "shingles array<bigint>"))

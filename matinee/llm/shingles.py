@@ -62,21 +62,21 @@ def shared_digits(labels: np.ndarray, others: np.ndarray) -> np.ndarray:
 
 
 def similar_pairs(
-    shingles: np.ndarray, offsets: np.ndarray, split: int, threshold: float
+    shingles: np.ndarray, offsets: np.ndarray, split: int | None, threshold: float
 ) -> tuple[np.ndarray, np.ndarray]:
     """The pairs of a set before `split` and a later one with a Jaccard of `threshold` or more.
 
-    If `split` is 0, the pairs among all the sets. Intersections are products of incidence matrices
+    Without a `split`, the pairs among all sets. Intersections are products of incidence matrices
     over just the shingles that some such pair has in common.
     """
     sizes, order = np.diff(offsets), np.argsort(shingles)
     owners, shingles = owners_of(offsets).astype(np.int32)[order], shingles[order]
     firsts = np.flatnonzero(np.append(True, shingles[1:] != shingles[:-1]))
     lowest, highest = np.minimum.reduceat(owners, firsts), np.maximum.reduceat(owners, firsts)
-    is_shared = (lowest < split) & (highest >= split) if split else lowest < highest
+    is_shared = lowest < highest if split is None else (lowest < split) & (highest >= split)
     counts, firsts = np.diff(firsts, append=len(owners))[is_shared], firsts[is_shared]
 
-    left, right = slice(split or None), slice(split, None)
+    left, right = slice(split), slice(split, None)
     common = np.zeros((len(sizes[left]), len(sizes[right])))
     for start in range(0, len(firsts), _COLUMNS_AT_ONCE):
         some = slice(start, start + _COLUMNS_AT_ONCE)
@@ -84,5 +84,5 @@ def similar_pairs(
         holds[owners[ranges(firsts[some], counts[some])], owners_of(offsets_of(counts[some]))] = 1
         common += holds[left] @ holds[right].T
     similar = common / (sizes[left, None] + sizes[right] - common) >= threshold
-    rows, columns = np.nonzero(similar if split else np.triu(similar, 1))
-    return rows, columns + split
+    rows, columns = np.nonzero(np.triu(similar, 1) if split is None else similar)
+    return rows, columns + (split or 0)

@@ -5,6 +5,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import given
+from pyspark.sql import functions as F
 
 from matinee.llm import jobs
 from matinee.llm.linking import connected_components
@@ -60,7 +61,19 @@ def test_large_groups_chains_and_shared_passages_in_small_blocks(spark):
     texts += [" ".join("abcdefghi"[:length]) for length in (9, 8, 7)]
     rows = list(zip(random.Random(0).sample(range(1000), len(texts)), texts))
     docs = spark.createDataFrame(table("documents", rows)).repartition(5)
-    assert_same_rows(jaccard_join(docs, Forest(block_texts=12)), brute_force(rows))
+    forest, expected = Forest(block_texts=12), brute_force(rows)
+    assert_same_rows(jaccard_join(docs, forest), expected)
+    kept = [(doc_id,) for doc_id, *_, is_kept in expected if is_kept]
+    assert_same_rows(drop_near_duplicates(docs, forest).select("doc_id"), kept)
+
+
+def test_a_huge_group_of_near_copies_is_not_paired_out(spark):
+    """In blocks of two, comparing these texts with each other would take 50 million tiles."""
+    docs = spark.range(20_000).select(
+        F.col("id").alias("doc_id"), F.concat_ws(" ", F.lit(prose(1, 100)), "id").alias("text")
+    )
+    result = jaccard_join(docs, Forest(block_texts=2)).groupBy("class_id", "n_links").count()
+    assert rows_of(result) == [(0, 19_999, 20_000)]
 
 
 def test_one_whole_row_of_each_class_stays(spark, awkward_corpus, like_a_cluster):
