@@ -24,7 +24,7 @@ from matinee.workspace import materialize
 
 MIN_COSINE = 0.9
 GRID_AXES = 16
-BLOCK_ROWS = 2048
+BLOCK_VALUES = 1 << 18
 
 _LEAF_ROWS = 256
 _FAN_OUT = 16
@@ -35,7 +35,7 @@ def near_duplicate_vectors(
     embeddings: DataFrame,
     min_cosine: float = MIN_COSINE,
     grid_axes: int = GRID_AXES,
-    block_rows: int = BLOCK_ROWS,
+    block_values: int = BLOCK_VALUES,
 ) -> DataFrame:
     """One row per input row: `vec_id`, `n_links`, `component_id` and `kept`. The join is exact.
 
@@ -44,8 +44,13 @@ def near_duplicate_vectors(
     that it is the row's own. Repeated rows link with each other. Embeddings that are null, zero,
     not finite throughout or not of the table's usual length link with nothing. A null id links like
     any other, but never names a component and is not kept.
+
+    A block holds about `block_values` vector components. Larger ones are shuffled fewer times, and
+    smaller ones are skipped more often. Vectors without structure leave nothing to skip, so for
+    them the work grows with the square of their number.
     """
     length = usual_length(embeddings)
+    block_rows = max(1, block_values // length)
     digest = F.struct(*[F.xxhash64(F.lit(half), "vector").alias(half) for half in ("a", "b")])
     rows = checked_vectors(embeddings, length).withColumn("digest", digest)
     classes = content_classes(rows.where(F.isnotnull("vector")))

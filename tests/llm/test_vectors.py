@@ -44,7 +44,7 @@ def test_skipping_distant_intervals_loses_no_link(spark, block_rows):
     centres = np.concatenate([np.eye(6)[:3], -np.eye(6)[:3]])
     noise = draw.normal(0, 0.17, (1200, 6))
     rows, frame = embeddings(spark, centres[draw.integers(6, size=1200)] + noise)
-    result = near_duplicate_vectors(frame, block_rows=block_rows)
+    result = near_duplicate_vectors(frame, block_values=6 * block_rows)
     assert_same_rows(result, linked_by_brute_force(rows))
 
 
