@@ -25,6 +25,11 @@ def text_or_empty(column: Column | str = "text") -> Column:
     return F.coalesce(F.make_valid_utf8(column), F.lit(""))
 
 
+def binary_digest(hexadecimal: Column) -> Column:
+    """A digest as bytes. Spark is shown that it is never null, or a join would compute it twice."""
+    return F.coalesce(F.unhex(hexadecimal), F.lit(b"")).alias("digest")
+
+
 def ids_and_texts(docs: DataFrame) -> DataFrame:
     """Just `doc_id` and a `text` that is never null."""
     return docs.select(F.col("doc_id").cast("bigint"), text_or_empty().alias("text"))
@@ -38,16 +43,20 @@ def chunks(texts: pa.Array, chunk_bytes: int = CHUNK_BYTES) -> Iterator[slice]:
 
 
 def map_texts(
-    rows: DataFrame, compute: Callable[[pa.Array], dict], computed_schema: str
+    rows: DataFrame,
+    compute: Callable[[pa.Array], dict],
+    computed_schema: str,
+    chunk_bytes: int = CHUNK_BYTES,
 ) -> DataFrame:
     """Replace the non-null column `text` by the columns that `compute` makes of each chunk."""
 
     def each_chunk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for run in chunks(batch["text"]):
+            for run in chunks(batch["text"], chunk_bytes):
                 chunk = dict(zip(batch.schema.names, batch[run].columns))
                 texts = chunk.pop("text")
                 yield pa.record_batch(chunk | compute(texts))
+            _release_memory()
 
     kept = [f"{name} {kind}" for name, kind in rows.dtypes if name != "text"]
     return rows.mapInArrow(each_chunk, ", ".join([*kept, computed_schema]))
@@ -58,6 +67,7 @@ def text_function(compute: Callable[..., pa.Array], returns: str) -> Callable[..
 
     @F.arrow_udf(returns)
     def each_chunk(*columns: pa.Array) -> pa.Array:
+        _release_memory()
         return pa.concat_arrays(
             [compute(*[column[run] for column in columns]) for run in chunks(columns[0])]
         )
@@ -65,6 +75,11 @@ def text_function(compute: Callable[..., pa.Array], returns: str) -> Callable[..
     return each_chunk
 
 
+def _release_memory() -> None:
+    """Workers outlive their tasks, and Arrow's allocator would keep their peak for good."""
+    pa.default_memory_pool().release_unused()
+
+
 class PerWorker(Generic[Tool]):
     """A tool that each Python worker builds once from a small source and keeps between tasks."""
 

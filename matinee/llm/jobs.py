@@ -37,8 +37,12 @@ DECISION_THRESHOLD = 0.7
 # The number of folds, and the fold whose labels a classifier never sees.
 TOXICITY_HOLDOUT, QUALITY_HOLDOUT = (3, 1), (4, 2)
 
-# Documents are long, so batches to Python are bounded by bytes well below Spark's default.
-_SETTINGS = {**SPLIT_HOT_KEYS, "spark.sql.execution.arrow.maxBytesPerBatch": "4m"}
+# Spark's default batches suit narrow rows. With whole documents they would be tens of megabytes.
+_SETTINGS = {
+    **SPLIT_HOT_KEYS,
+    "spark.sql.execution.arrow.maxBytesPerBatch": "3m",
+    "spark.sql.parquet.columnarReaderBatchSize": "256",
+}
 
 
 def read_corpus(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
@@ -48,7 +52,7 @@ def read_corpus(spark: SparkSession, data_dir: str, name: str = "documents") ->
 
 
 def prepare_for_corpus(spark: SparkSession) -> None:
-    """Make the session split hot keys and keep its Arrow batches small."""
+    """Make the session split hot keys and keep its batches of documents small."""
     prepare_session(spark, _SETTINGS)
 
 
@@ -158,11 +162,11 @@ def sentencepiece_round_trip(
 def encode_and_decode(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document's `ids` with an end id, their `bounds` in the text, and digests for audits."""
     model = _tokenizer_file(tokenizer_dir, PIECE_MODEL)
-    return pieces.encode(docs, model, add_end=True).select(
+    return pieces.encode(docs, model, add_end=True, round_trip=True).select(
         "doc_id",
         F.size("ids").cast("bigint").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
-        F.sha2(pieces.decode(docs.sparkSession, "ids", model), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
         (F.element_at("bounds", -1) - F.element_at("bounds", 1)).alias("spanned_bytes"),
         "ids",
         "bounds",

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from matinee.llm.batches import list_column, map_texts, text_or_empty
+from matinee.llm.batches import binary_digest, list_column, map_texts, text_or_empty
 from matinee.llm.linking import content_classes, linked_groups
 from matinee.llm.shingles import LABEL_DIGITS, forest_labels, shared_digits, shingle_sets
 from matinee.llm.verification import verified_links
@@ -91,7 +91,7 @@ def drop_near_duplicates(docs: DataFrame, forest: Forest = DEFAULT_FOREST) -> Da
 
 
 def _digest() -> Column:
-    return F.unhex(F.substring(F.sha2(text_or_empty(), 256), 1, 32)).alias("digest")
+    return binary_digest(F.substring(F.sha2(text_or_empty(), 256), 1, 32))
 
 
 def _find_groups(docs: DataFrame, forest: Forest, counted: bool) -> tuple[DataFrame, DataFrame]:

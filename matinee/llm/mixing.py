@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from matinee.llm.batches import text_or_empty
+from matinee.llm.batches import binary_digest, text_or_empty
 from matinee.llm.mix_schedule import Schedule, source_targets
 from matinee.operators.sampling import SEED
 from matinee.session import max_group_rows, task_count
@@ -143,8 +143,8 @@ def mix_sources(
 def _digest() -> Column:
     """Tells rows apart by id, source and text. Hashes skip nulls, so these are marked."""
     fields = ["doc_id", F.isnull("doc_id"), "source", F.isnull("source"), "text"]
-    halves = [F.xxhash64(F.lit(half), *fields).alias(half) for half in ("a", "b")]
-    return F.struct(*halves).alias("digest")
+    halves = [F.lpad(F.hex(F.xxhash64(F.lit(half), *fields)), 16, "0") for half in range(2)]
+    return binary_digest(F.concat(*halves))
 
 
 def _split_words() -> Column:

@@ -21,6 +21,12 @@ from matinee.llm.batches import (
 from matinee.llm.piece_model import PieceModel
 from matinee.llm.segments import SegmentCache
 
+# SentencePiece segments a new word quickly, so a small cache does nearly as well as a large one.
+_CACHE_SLOTS = 1 << 18
+
+# Alignments, ids and spans take many times the memory of their text.
+_CHUNK_BYTES = 1 << 18
+
 
 class AlignedEncoder:
     """Normalises texts, segments them, and projects the pieces back through the alignment."""
@@ -28,7 +34,7 @@ class AlignedEncoder:
     def __init__(self, serialized_model: bytes):
         self._model = PieceModel(serialized_model)
         id_type = np.min_scalar_type(len(self._model.piece_bytes))
-        self._cache = SegmentCache(self._model.segment_each, id_type)
+        self._cache = SegmentCache(self._model.segment_each, id_type, _CACHE_SLOTS)
 
     def encode(self, texts: pa.Array, end_id: int | None = None) -> dict[str, pa.Array]:
         """The columns `ids` and `bounds` that `encode` describes."""
@@ -50,39 +56,53 @@ class AlignedEncoder:
             bounds = np.insert(bounds, ends, bounds[ends - 1])
             ids, id_offsets = np.insert(ids, id_offsets[1:], end_id), id_offsets + one_each
         return {
-            "ids": list_column(ids.astype(np.int32), id_offsets),
+            "ids": list_column(ids, id_offsets),
             "bounds": list_column(bounds, id_offsets + one_each),
         }
 
 
-def encode(docs: DataFrame, model_file: str, add_end: bool = False) -> DataFrame:
+def encode(
+    docs: DataFrame, model_file: str, add_end: bool = False, round_trip: bool = False
+) -> DataFrame:
     """One row per input row: `doc_id`, the `ids` that SentencePiece gives, and their `bounds`.
 
     Piece `i` came from the bytes `bounds[i]` up to `bounds[i + 1]` of the text in UTF-8, whatever
     normalisation did to them. Where one character yields several pieces, the last has its bytes and
     the others have empty spans, as has the end id. A null or empty text has no pieces. Ids are only
     carried along, so they may be null or repeated. Nothing is shuffled.
+
+    `round_trip` adds the `decoded` text, which `decode` would need a second Python worker for.
     """
-    serialized = Path(model_file).read_bytes()
-    end_id = SentencePieceProcessor(model_proto=serialized).eos_id() if add_end else None
-    encoder = PerWorker(docs.sparkSession, AlignedEncoder, serialized)
-    return map_texts(
-        ids_and_texts(docs),
-        lambda texts: encoder.get().encode(texts, end_id),
-        "ids array<int>, bounds array<int>",
-    )
+    spark, serialized = docs.sparkSession, Path(model_file).read_bytes()
+    end_id = _processor(serialized).eos_id() if add_end else None
+    encoder, decoder = (PerWorker(spark, tool, serialized) for tool in (AlignedEncoder, _processor))
+
+    def encode_chunk(texts: pa.Array) -> dict[str, pa.Array]:
+        columns = encoder.get().encode(texts, end_id)
+        if round_trip:
+            columns["decoded"] = _decode_each(decoder.get(), columns["ids"])
+        return columns
+
+    schema = "ids array<int>, bounds array<int>" + (", decoded string" if round_trip else "")
+    return map_texts(ids_and_texts(docs), encode_chunk, schema, _CHUNK_BYTES)
 
 
 def decode(spark: SparkSession, ids: Column | str, model_file: str) -> Column:
     """The text of an array of ids, by SentencePiece's own decoder; null gives an empty text."""
-    serialized = Path(model_file).read_bytes()
-    decoder = PerWorker(spark, lambda model: SentencePieceProcessor(model_proto=model), serialized)
+    decoder = PerWorker(spark, _processor, Path(model_file).read_bytes())
 
     @F.arrow_udf("string")
     def decoded(arrays: pa.Array) -> pa.Array:
-        values, offsets = flat_values(arrays)
-        decode_one = decoder.get().decode
-        texts = [decode_one(values[a:b].tolist()) for a, b in pairwise(offsets.tolist())]
-        return pa.array([text or "" for text in texts], pa.string())
+        return _decode_each(decoder.get(), arrays)
 
     return decoded(F.coalesce(ids, F.array()).cast("array<int>"))
+
+
+def _processor(serialized_model: bytes) -> SentencePieceProcessor:
+    return SentencePieceProcessor(model_proto=serialized_model)
+
+
+def _decode_each(processor: SentencePieceProcessor, arrays: pa.Array) -> pa.Array:
+    ids, offsets = flat_values(arrays)
+    texts = [processor.decode(ids[a:b].tolist()) or "" for a, b in pairwise(offsets.tolist())]
+    return pa.array(texts, pa.string())

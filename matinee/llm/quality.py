@@ -202,12 +202,10 @@ def _sparse_rows(
     texts, statistics = np.indices(deviations.shape).reshape(2, -1)
     deviations = deviations.clip(-_MAX_DEVIATIONS, _MAX_DEVIATIONS).ravel()
 
-    rows = np.concatenate([owners_of(word_offsets), owners_of(category_offsets), texts])
-    features = [buckets, _WORD_BUCKETS + categories, _FIRST_STATISTIC + statistics]
-    values = [np.sqrt(shares), np.ones(len(categories)), deviations]
-    order = np.argsort(rows, kind="stable")
+    places = word_offsets[np.concatenate([owners_of(category_offsets), texts])]
+    features = np.concatenate([_WORD_BUCKETS + categories, _FIRST_STATISTIC + statistics])
     return SparseRows(
-        np.concatenate(features, dtype=np.int32)[order],
-        np.concatenate(values, dtype=np.float32)[order],
-        offsets_of(np.bincount(rows, minlength=len(described))),
+        np.insert(buckets, places, features),
+        np.insert(np.sqrt(shares), places, np.concatenate([np.ones(len(categories)), deviations])),
+        word_offsets + category_offsets + len(STATISTICS) * np.arange(len(word_offsets)),
     )

@@ -12,8 +12,9 @@ from matinee.llm.batches import flat_bytes, offsets_of, python_values, ranges, s
 
 CACHE_SLOTS = 1 << 20
 
-# Longer segments are rarely repeated. They are computed once per chunk and not remembered.
-_KEY_BYTES = 24
+# The room in a slot for a segment, and again for its integers. What does not fit is rarely
+# repeated, and is computed once per chunk.
+_SLOT_BYTES = 24
 _NOT_UTF8 = 0xFF
 
 Runs = tuple[np.ndarray, np.ndarray]
@@ -23,16 +24,17 @@ class SegmentCache:
     """Maps texts to integers by cutting them into independent segments and remembering those.
 
     `compute` takes a list of segments and returns all their integers and how many each one has.
-    A segment has one slot, which it takes over from whatever was there. The cache thus has a fixed
-    size, and as whole segments are compared, that size changes the time taken but never a result.
+    Those of short segments must fit `dtype`. A segment has one slot, which it takes over from
+    whatever was there. The cache thus has a fixed size, and as whole segments are compared, that
+    size changes the time taken but never a result.
     """
 
     def __init__(
         self, compute: Callable[[list[str]], Runs], dtype: DTypeLike, slots: int = CACHE_SLOTS
     ):
         self._compute = compute
-        self._keys = np.zeros((slots, _KEY_BYTES // 8), np.uint64)
-        self._values = np.zeros((slots, _KEY_BYTES), dtype)
+        self._keys = np.zeros((slots, _SLOT_BYTES // 8), np.uint64)
+        self._values = np.zeros((slots, _SLOT_BYTES // np.dtype(dtype).itemsize), dtype)
         self._counts = np.zeros(slots, np.uint8)
 
     def apply(self, data: np.ndarray, offsets: np.ndarray, cuts: np.ndarray) -> Runs:
@@ -54,7 +56,7 @@ class SegmentCache:
 
     def _look_up(self, segments: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """A pool of integers, and the start and count of those of each distinct segment."""
-        short = np.flatnonzero(pc.binary_length(segments).to_numpy() <= _KEY_BYTES)
+        short = np.flatnonzero(pc.binary_length(segments).to_numpy() <= _SLOT_BYTES)
         data, offsets = flat_bytes(segments.take(short))
         keys = _padded(data, np.diff(offsets), _NOT_UTF8).view(np.uint64)
         hashes = scramble(keys[:, 0] + scramble(keys[:, 1] + scramble(keys[:, 2])))
@@ -65,16 +67,16 @@ class SegmentCache:
         known, missing, is_new = np.flatnonzero(counts), np.flatnonzero(counts == 0), counts == 0
         remembered = self._values.take(slots[~is_new[short]], axis=0)
         computed, counts[missing] = self._compute(python_values(segments.take(missing)))
-        values = np.concatenate([computed.astype(remembered.dtype), remembered.ravel()])
-        starts = np.empty_like(counts)
+        values = np.concatenate([computed, remembered.ravel()], dtype=np.int32)
+        starts, room = np.empty_like(counts), self._values.shape[1]
         starts[missing] = offsets_of(counts[missing])[:-1]
-        starts[known] = len(computed) + _KEY_BYTES * np.arange(len(known))
+        starts[known] = len(computed) + room * np.arange(len(known))
 
-        fresh = np.flatnonzero((is_new & (counts <= _KEY_BYTES))[short])
+        fresh = np.flatnonzero((is_new & (counts <= room))[short])
         taken, first = np.unique(slots[fresh], return_index=True)
         owners = short[fresh[first]]
         self._keys[taken], self._counts[taken] = keys[fresh[first]], counts[owners]
-        their_values = values[ranges(starts[owners], counts[owners])]
+        their_values = values[ranges(starts[owners], counts[owners])].astype(self._values.dtype)
         self._values[taken] = _padded(their_values, counts[owners])
         return values, starts, counts
 
@@ -86,6 +88,7 @@ def as_runs(lists: Iterable[Sequence[int]]) -> Runs:
 
 
 def _padded(values: np.ndarray, counts: np.ndarray, filler: int = 0) -> np.ndarray:
-    rows = np.full((len(counts), _KEY_BYTES), filler, values.dtype)
-    rows[np.arange(_KEY_BYTES) < counts[:, None]] = values
+    room = _SLOT_BYTES // values.itemsize
+    rows = np.full((len(counts), room), filler, values.dtype)
+    rows[np.arange(room) < counts[:, None]] = values
     return rows

@@ -47,7 +47,7 @@ class PrefixCounter:
         # Some listed pieces are never reached by merging their own characters.
         self._tokens = {piece for piece in model.pieces if len(model.segment(piece)) == 1}
         self._stay_apart = lru_cache(_REMEMBERED_PAIRS)(self._encode_apart)
-        self._cache = SegmentCache(lambda segments: as_runs(map(self._steps, segments)), np.int16)
+        self._cache = SegmentCache(lambda segments: as_runs(map(self._steps, segments)), np.int8)
 
     def count(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The counts for 0, 1, 2, ... characters of each text, and each text's offset in them."""
