@@ -8,8 +8,8 @@ import numpy as np
 from matinee.llm.batches import offsets_of, owners_of, ranges, run_sums
 from matinee.llm.training import sigmoid
 
-_STEPS, _BATCH_ROWS = 600, 48
-_RATE, _PENALTY, _START_SPREAD = 0.2, 1e-3, 0.02
+_STEPS, _BATCH_ROWS = 1000, 32
+_RATE, _PENALTY, _START_SPREAD = 1.0, 1e-3, 0.02
 
 
 class SparseRows(NamedTuple):
