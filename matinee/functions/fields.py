@@ -31,6 +31,11 @@ def leading_fields(line: Column | str, sep: str = ",") -> Column:
     return F.when(F.contains(line, F.lit('"')), matched).otherwise(F.split(line, literal))
 
 
+def ends_inside_quotes(line: Column) -> Column:
+    """Whether a line is soundly quoted up to a last field whose quotes it opens but leaves open."""
+    return line.rlike(rf'\A(?:(?:{_QUOTED}|[^",]*+),)*+"[^"]*+(?:""[^"]*+)*+\z')
+
+
 def unquoted(field: Column) -> Column:
     """The content of a soundly quoted or bare field."""
     inner = F.substr(field, F.lit(2), F.length(field) - 2)

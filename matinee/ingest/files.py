@@ -3,46 +3,57 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matinee.functions.fields import MAX_TEXT_LENGTH
+from matinee.functions.fields import ends_inside_quotes
 from matinee.ingest.layouts import LAYOUTS
 from matinee.operators.joins import broadcast_if_small
 from matinee.operators.ordering import number_in_place, running_totals
 from matinee.workspace import absolute_path, materialize
 
-# A record has at most two texts, so one that runs over more lines than this cannot be valid.
-_MAX_LINE_BREAKS = 2 * MAX_TEXT_LENGTH
+# A quote still open after this many lines counts as never closed, so that it cannot draw a whole
+# file into one row. No valid record comes near this length.
+_MAX_LINE_BREAKS = 100_000
 
 
 def read_delivery(spark: SparkSession, folder: str, delivery_no: int = 1) -> DataFrame:
-    """The numbered lines of the CSV files in `folder`; `file_name` is the path below it.
+    """The numbered lines of the CSV files at any depth of `folder`; `file_name` is their path.
 
     A file's name starts with its kind, as in `rating.csv` or `rating_0001.csv.gz`. Large files are
     read in parallel splits, which are put in order by their offsets. A record with line breaks
-    inside quotes becomes one row, under the number of its first line, and its breaks line feeds.
+    inside quotes becomes one row, unchanged, under the number of its first line. Records end in a
+    line feed, with or without a carriage return before it.
     """
     kinds = "|".join(layout.kind for layout in LAYOUTS)
     path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
-    text = spark.read.text(folder, pathGlobFilter="*.csv*").select(
+    files = spark.read.text(folder, lineSep="\n", pathGlobFilter="*.csv*", recursiveFileLookup=True)
+    text = files.select(
         F.replace(path, F.lit(f"{absolute_path(spark, folder)}/")).alias("file_name"),
         F.regexp_extract("_metadata.file_name", rf"^({kinds})[-_.]", 1).alias("file_kind"),
         F.col("_metadata.file_block_start").alias("offset"),
         F.col("value").alias("line_text"),
     )
     lines = number_in_place(text, "line_no", group=["file_name"], piece=["offset"]).drop("offset")
+    record = F.regexp_replace("line_text", r"\r\z", "").alias("line_text")
     return _join_quoted_breaks(lines).select(
-        "file_name", F.lit(delivery_no).alias("delivery_no"), "file_kind", "line_no", "line_text"
+        "file_name", F.lit(delivery_no).alias("delivery_no"), "file_kind", "line_no", record
     )
 
 
 def _join_quoted_breaks(lines: DataFrame) -> DataFrame:
-    """Lines with an odd number of quotes open and close a record in turn. Only those are moved."""
+    """Lines with an odd number of quotes open and close a record in turn. Only those are moved.
+
+    No record is open after such a line if it could not open one, so the turns start anew there and
+    a stray quote spoils nothing but its own line.
+    """
     quotes = F.length("line_text") - F.length(F.replace("line_text", F.lit('"')))
-    odd = materialize(lines.where(quotes % 2 == 1).select("file_name", "line_no"))
+    resets = (~ends_inside_quotes(F.col("line_text"))).cast("int").alias("resets")
+    odd = materialize(lines.where(quotes % 2 == 1).select("file_name", "line_no", resets))
     if odd.isEmpty():
         return lines
+    counted = running_totals(odd, ["file_name"], ["line_no"], {"so_far": F.col("resets")})
+    stretches = materialize(counted.withColumn("stretch", F.col("so_far") - F.col("resets")))
     spanned = broadcast_if_small(
-        running_totals(odd, ["file_name"], ["line_no"], {"turn": F.lit(1)})
-        .groupBy("file_name", F.ceil(F.col("turn") / 2))
+        running_totals(stretches, ["file_name", "stretch"], ["line_no"], {"turn": F.lit(1)})
+        .groupBy("file_name", "stretch", F.ceil(F.col("turn") / 2))
         .agg(F.min("line_no").alias("first"), F.max("line_no").alias("last"))
         .where(F.col("last") - F.col("first") <= _MAX_LINE_BREAKS)
         .select("file_name", F.explode(F.sequence("first", "last")).alias("line_no"), "first")

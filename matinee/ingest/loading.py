@@ -1,8 +1,11 @@
 """Loading deliveries: line by line with a quarantine, or all five tables together or not at all."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from matinee.ingest.files import read_delivery
 from matinee.ingest.layouts import GENOME_SCORES, LAYOUTS, Layout
 from matinee.ingest.lines import rejected_lines, valid_rows
 from matinee.operators.constraints import has_null
@@ -25,6 +28,22 @@ def load_with_quarantine(lines: DataFrame, layout: Layout, folder: str) -> DataF
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def load_folder(
+    spark: SparkSession, csv_dir: str, out_dir: str, layouts: Sequence[Layout] = LAYOUTS
+) -> DataFrame:
+    """Load the CSV files below a folder into a table and a quarantine per kind, checking no keys.
+
+    Returns the rows of all tables with their `file_kind`; a column that a kind lacks is null.
+    """
+    records = materialize_columnar(read_delivery(spark, csv_dir))
+    return union_all(
+        load_with_quarantine(records, layout, out_dir).select(
+            F.lit(layout.kind).alias("file_kind"), *layout.fields
+        )
+        for layout in layouts
+    )
+
+
 class PublishedTables:
     """The five target tables, replaced together.
 
