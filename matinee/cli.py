@@ -11,7 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from matinee.ingest.files import read_delivery
 from matinee.ingest.importing import import_database
 from matinee.ingest.layouts import LAYOUTS
+from matinee.ingest.loading import load_folder
 from matinee.models.experiment import PREDICTION_FILES, read_predictions
+from matinee.models.review import review_run
 from matinee.operators.labels import distinct_labels
 from matinee.pipeline import DATABASE, run_pipeline
 from matinee.plans.registry import all_jobs
@@ -68,6 +70,15 @@ def _parser() -> argparse.ArgumentParser:
     read.add_argument("model", choices=PREDICTION_FILES)
     read.set_defaults(action=_read_predictions)
 
+    review = commands.add_parser("review", parents=[output], help="a pipeline's mAP and NDCG")
+    review.add_argument("out_dir", help="the folder that the pipeline wrote")
+    review.set_defaults(action=lambda spark, options: review_run(spark, options.out_dir).quality)
+
+    load = commands.add_parser("load", parents=[output], help="load CSV files with a quarantine")
+    load.add_argument("csv_dir")
+    load.add_argument("out_dir")
+    load.set_defaults(action=_load_folder)
+
     _add_database_commands(commands, output)
     return parser
 
@@ -126,6 +137,10 @@ def _read_predictions(spark: SparkSession, options: argparse.Namespace) -> DataF
     return read_predictions(spark, f"{options.out_dir}/models", options.model)
 
 
+def _load_folder(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    return load_folder(spark, options.csv_dir, options.out_dir)
+
+
 def _database(spark: SparkSession, options: argparse.Namespace) -> Database:
     properties = dict(options.property)
     if options.user:
