@@ -4,12 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matinee.functions.numbers import is_finite
-from matinee.ingest.upsert import current_ratings, event_versions, latest_version
+from matinee.ingest.upsert import current_ratings, event_versions, latest_version, loaded_versions
 from matinee.models import als, genome, genres, tuning
 from matinee.models.bias import fit_offsets
 from matinee.models.experiment import Experiment
 from matinee.models.fold_in import fold_in
+from matinee.models.history import history_features, predict_from_history
 from matinee.models.hybrid import predict_with_fallback
+from matinee.models.promotion import ModelVersions, Predictor
 from matinee.operators import sampling
 from matinee.operators.joins import lookup_join, union_all
 from matinee.plans import job
@@ -131,6 +133,27 @@ def hybrid_train_evaluate(
     return Experiment.tune(ratings).run_hybrid(movies, output_folder(spark, out_dir))
 
 
+@job
+def retrain_and_promote(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Retrain ALS with the rating events applied, and put it live if it beats the live model."""
+    versions = ModelVersions(spark, f"{output_folder(spark, out_dir)}/model_versions")
+    ratings, events, holdout = read_tables(
+        spark, data_dir, "ratings", "rating_events", "holdout_ratings"
+    )
+    test = usable_ratings(holdout).select(*PAIR, "rating")
+    if versions.live_version() is None:
+        versions.submit(Predictor.fit(training_ratings(ratings, holdout)), test)
+    old = versions.live()
+
+    winners = latest_version(union_all([loaded_versions(ratings), event_versions(events)]))
+    new = Predictor.fit(training_ratings(current_ratings(winners), holdout))
+    promoted = versions.submit(new, test)
+    both = new.predict(old.predict(test, "prediction_old"), "prediction_new")
+    return versions.live().predict(both.withColumn("promoted", F.lit(promoted)), "prediction_live")
+
+
 @job
 def genre_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict held-out ratings from the movie's genre combination alone."""
@@ -156,6 +179,14 @@ def genome_content_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_movies(_held_out(spark, data_dir), scored)
 
 
+@job
+def history_feature_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predict held-out ratings from the user's, the movie's and the genre's earlier ratings."""
+    holdout, movies = read_tables(spark, data_dir, "holdout_ratings", "movies")
+    featured = history_features(_training(spark, data_dir), usable_ratings(holdout), movies)
+    return predict_from_history(featured)
+
+
 @job
 def bias_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Separate generous users from good movies by fitting a damped offset for each."""
