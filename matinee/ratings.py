@@ -15,6 +15,7 @@ from matinee.workspace import materialize
 PAIR = ["userid", "movieid"]
 SIDES = {"user": "userid", "movie": "movieid"}
 OTHER_SIDE = {"userid": "movieid", "movieid": "userid"}
+LIKED_FROM = 4.0
 
 
 def distinct_pairs(ratings: DataFrame) -> DataFrame:
@@ -32,6 +33,12 @@ def training_ratings(ratings: DataFrame, holdout: DataFrame) -> DataFrame:
     return usable_ratings(ratings).join(holdout.select(PAIR).distinct(), PAIR, "left_anti")
 
 
+def liked_pairs(ratings: DataFrame, movies: DataFrame, liked_from: float = LIKED_FROM) -> DataFrame:
+    """The distinct pairs of a listed movie and a finite rating of at least `liked_from`."""
+    liked = usable_ratings(ratings.where(F.col("rating") >= liked_from))
+    return with_movies(liked.select(PAIR), movies.select("movieid"))
+
+
 def mark_latest_ratings(ratings: DataFrame, test_percent: int = 30) -> DataFrame:
     """One row per pair, with `is_test` for the latest `test_percent` of each user's, rounded down.
 
