@@ -5,6 +5,9 @@ enough to one pivot form its *core*. They are sure to be linked with each other,
 comparison per text however large it is. A pivot's other texts form its *fringe*. Cores and fringes
 are *teams*, and are cut into bounded blocks. Blocks of teams that share a branch of the forest meet
 in a tile, and each pair of texts falls into at most one, however many trees it matches in.
+
+A passage that many unrelated texts share puts them in large fringes. Before those are paired out,
+the texts that have too much wording of their own to be linked with anything leave them.
 """
 
 import pyarrow as pa
@@ -19,6 +22,11 @@ from matinee.llm.shingles import similar_pairs
 from matinee.operators.joins import broadcast_if_small, lookup_join
 from matinee.workspace import materialize_columnar
 
+_TEAM = ["pivot", "is_core"]
+
+# Sending a text to this many tiles costs about as much as counting who else holds its shingles.
+_FEW_TILES = 8
+
 
 def verified_links(
     candidates: DataFrame, threshold: float, block_texts: int, block_shingles: int, counted: bool
@@ -29,14 +37,49 @@ def verified_links(
     The components stay the same, but the counts then only tell whether a text has any link.
     """
     graded = materialize_columnar(_compare_with_pivots(candidates, threshold, counted))
+    members = _with_team_sizes(graded, block_texts, block_shingles)
+    meetings = _teams_to_meet(members)
+    tiles = F.aggregate("others.blocks", F.lit(0), lambda total, blocks: total + blocks)
+    busy = meetings.where(~F.col("team.is_core") & (tiles > _FEW_TILES))
+    if not busy.isEmpty():
+        hopeless = _unlinkable(graded.join(busy, "node", "left_semi"), candidates, threshold)
+        linkable = graded.join(hopeless, "node", "left_anti")
+        members = _with_team_sizes(linkable, block_texts, block_shingles)
+        meetings = _teams_to_meet(members)
+    in_cores = members.where("is_core").selectExpr("node", "pivot", "team_copies - copies")
+    visitors = candidates.select("node", "copies", "shingles").join(meetings, "node")
+    return _compare_in_tiles(visitors, threshold).union(in_cores)
+
+
+def _unlinkable(suspects: DataFrame, candidates: DataFrame, threshold: float) -> DataFrame:
+    """The `node` of each suspect that cannot reach the threshold with any text of its branches.
+
+    A text's similarity with another is at most the share of its shingles that occur in a second
+    text at all. Counting those is linear, and a common passage is summed before the shuffle.
+    """
+    branches = suspects.select(F.explode("branches").alias("branch")).distinct()
+    placed = candidates.select("node", F.explode("branches").alias("branch"))
+    nearby = lookup_join(placed, branches, "branch", "left_semi").select("node").distinct()
+    own = (
+        candidates.join(broadcast_if_small(nearby), "node", "left_semi")
+        .select("node", F.explode("shingles").alias("shingle"))
+        .groupBy("shingle")
+        .agg(F.count("*").alias("holders"), F.min("node").alias("node"))
+        .where(F.col("holders") == 1)
+        .groupBy("node")
+        .agg(F.count("*").alias("own"))
+    )
+    at_best = (F.col("size") - F.col("own")) / F.col("size")
+    hopeless = suspects.join(own, "node").where(at_best < threshold)
+    return materialize_columnar(hopeless.select("node"))
+
+
+def _with_team_sizes(graded: DataFrame, block_texts: int, block_shingles: int) -> DataFrame:
     load = F.greatest(F.count("*") / block_texts, F.sum("size") / block_shingles)
-    teams = graded.groupBy("pivot", "is_core").agg(
+    teams = graded.groupBy(_TEAM).agg(
         F.ceil(load).cast("int").alias("blocks"), F.sum("copies").alias("team_copies")
     )
-    members = materialize_columnar(lookup_join(graded, teams, ["pivot", "is_core"]))
-    in_cores = members.where("is_core").selectExpr("node", "pivot", "team_copies - copies")
-    visitors = candidates.select("node", "copies", "shingles").join(_teams_to_meet(members), "node")
-    return _compare_in_tiles(visitors, threshold).union(in_cores)
+    return materialize_columnar(lookup_join(graded, teams, _TEAM))
 
 
 def _compare_with_pivots(candidates: DataFrame, threshold: float, counted: bool) -> DataFrame:
@@ -66,7 +109,7 @@ def _teams_to_meet(members: DataFrame) -> DataFrame:
     present = placed.groupBy("branch").agg(F.collect_set("team").alias("present"))
     met = F.array_distinct(F.flatten(F.collect_list("present")))
     others = F.when(F.col("team.is_core"), F.array_except("met", F.array("team")))
-    return (
+    return materialize_columnar(
         lookup_join(placed, present, "branch")
         .groupBy("node", "team")
         .agg(met.alias("met"))

@@ -7,7 +7,7 @@ import pytest
 from hypothesis import given
 from pyspark.sql import functions as F
 
-from matinee.llm import jobs
+from matinee.llm import jobs, verification
 from matinee.llm.linking import connected_components
 from matinee.llm.lsh_forest import Forest, drop_near_duplicates, jaccard_join
 from matinee.llm.shingles import forest_labels, shared_digits, shingle_sets
@@ -76,6 +76,25 @@ def test_a_huge_group_of_near_copies_is_not_paired_out(spark):
     assert rows_of(result) == [(0, 19_999, 20_000)]
 
 
+def test_texts_that_share_only_a_passage_are_not_paired_out(spark, monkeypatch):
+    compared, in_tiles = [], verification._compare_in_tiles
+
+    def counting(visitors, threshold):
+        compared.append(visitors.count())
+        return in_tiles(visitors, threshold)
+
+    monkeypatch.setattr(verification, "_compare_in_tiles", counting)
+    passage = prose(1, 204)
+    texts = [f"{passage} {prose(10 + n, 60)}" for n in range(300)]
+    # The passage has 200 shingles, so 50 more words are just within the threshold and 51 are not.
+    texts += [passage, f"{passage} x {prose(2, 49)}", f"{passage} y {prose(3, 50)}"]
+    texts += [texts[0], edited(texts[1], 1, 2)]
+    rows = list(enumerate(texts))
+    docs = spark.createDataFrame(table("documents", rows))
+    assert_same_rows(jaccard_join(docs, Forest(block_texts=4)), brute_force(rows))
+    assert compared[0] < 100
+
+
 def test_one_whole_row_of_each_class_stays(spark, awkward_corpus, like_a_cluster):
     docs = jobs.read_corpus(spark, awkward_corpus)
     rows, kept = rows_of(docs), drop_near_duplicates(docs)
