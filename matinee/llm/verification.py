@@ -24,8 +24,8 @@ from matinee.workspace import materialize_columnar
 
 _TEAM = ["pivot", "is_core"]
 
-# Sending a text to this many tiles costs about as much as counting who else holds its shingles.
-_FEW_TILES = 8
+# Ruling a text out takes the shingles of all its neighbours, which does not pay for fewer tiles.
+_FEW_TILES = 32
 
 
 def verified_links(
