@@ -23,11 +23,13 @@ from matinee.llm.warc_format import (
     format_record,
     labelled_digest,
     read_records,
+    stretch_bounds,
 )
 from matinee.operators.joins import broadcast_if_small, lookup_join
 from matinee.workspace import temporary_results
 
 MIN_REVISIT_BYTES = 1000
+STRETCH_BYTES = 128 << 20
 
 # Extension headers: the id of a record's page, and that of the page which a revisit refers to.
 PAGE_ID, REFERS_TO_PAGE_ID = "page-id", "refers-to-page-id"
@@ -99,18 +101,22 @@ def write_archives(
         return written.agg(F.sum("records")).collect()[0][0] or 0
 
 
-def read_archives(spark: SparkSession, path: str, strict: bool = True) -> DataFrame:
-    """One row per record of the `.warc.zst` files in `path`, each file streamed by one task.
+def read_archives(
+    spark: SparkSession, path: str, strict: bool = True, stretch_bytes: int = STRETCH_BYTES
+) -> DataFrame:
+    """One row per record of the `.warc.zst` files in `path`.
 
     The columns are `file`, `offset`, `record_type`, `url`, and `headers`, `payload`,
     `payload_bytes` and `payload_digest` as in `Record`. A fault fails the job if `strict`, and
     otherwise becomes a row with just its place and an `error`. No files give no rows.
+
+    A file of more than `stretch_bytes` is shared among several tasks, which changes no row.
     """
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        files = chain.from_iterable(batch["path"].to_pylist() for batch in batches)
+        stretches = chain.from_iterable(batch.to_pylist() for batch in batches)
         rows, size = [], 0
-        for row in chain.from_iterable(_archive_rows(file, strict) for file in files):
+        for row in chain.from_iterable(_archive_rows(strict, **each) for each in stretches):
             rows.append(row)
             size += _ROW_BYTES + len(row.get("payload", b""))
             if size >= CHUNK_BYTES:
@@ -121,7 +127,26 @@ def read_archives(spark: SparkSession, path: str, strict: bool = True) -> DataFr
     archives = spark.read.load(
         path, "binaryFile", pathGlobFilter="*.warc.zst", recursiveFileLookup=True
     )
-    return archives.select("path").mapInArrow(read, from_arrow_schema(_RECORDS))
+    return _stretches(archives, stretch_bytes).mapInArrow(read, from_arrow_schema(_RECORDS))
+
+
+def _stretches(archives: DataFrame, stretch_bytes: int) -> DataFrame:
+    """Runs of whole frames that cover the archives, as `file`, `start` and `end`."""
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for file in chain.from_iterable(batch["file"].to_pylist() for batch in batches):
+            with io.BufferedReader(open_file(file), CHUNK_BYTES) as stream:
+                bounds = stretch_bounds(stream, stretch_bytes)
+            starts, ends = bounds[:-1], bounds[1:]
+            yield pa.record_batch({"file": [file] * len(starts), "start": starts, "end": ends})
+
+    whole = archives.selectExpr("path", "0L", "length").toDF("file", "start", "end")
+    is_long = F.col("end") > stretch_bytes
+    tasks = whole.where(is_long).agg(F.sum(F.ceil(F.col("end") / stretch_bytes))).first()[0]
+    if not tasks:
+        return whole
+    shared = whole.where(is_long).mapInArrow(cut, whole.schema).repartition(tasks)
+    return whole.where(~is_long).union(shared)
 
 
 def _with_originals(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
@@ -171,14 +196,14 @@ def _page_record(
     return format_record(headers | revisit, http_head)
 
 
-def _archive_rows(file: str, strict: bool) -> Iterator[dict]:
+def _archive_rows(strict: bool, file: str, start: int, end: int) -> Iterator[dict]:
     with io.BufferedReader(open_file(file), CHUNK_BYTES) as stream:
-        for offset, record in read_records(stream):
+        for offset, record in read_records(stream, start, end):
             place = {"file": file, "offset": offset}
             if not isinstance(record, WarcError):
                 kind, url = record.headers["warc-type"], record.headers.get("warc-target-uri")
                 yield {**place, "record_type": kind, "url": url, **vars(record)}
             elif strict:
-                raise WarcError(f"{file} at byte {offset}: {record}")
+                raise WarcError(f"{file} at byte {offset}: {record}") from record
             else:
                 yield {**place, "error": str(record)}

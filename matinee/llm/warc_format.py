@@ -6,7 +6,9 @@ After that, every record is a frame of its own.
 
 import base64
 import hashlib
+import io
 from collections.abc import Iterator, Mapping
+from contextlib import suppress
 from dataclasses import dataclass
 from typing import BinaryIO
 
@@ -82,23 +84,22 @@ def parse_record(data: bytes) -> Record:
 
 
 def read_records(
-    stream: BinaryIO, max_record_bytes: int = MAX_RECORD_BYTES
+    stream: BinaryIO,
+    start: int = 0,
+    end: int | None = None,
+    max_record_bytes: int = MAX_RECORD_BYTES,
 ) -> Iterator[tuple[int, Record | WarcError]]:
     """The offset of each record's frame in a seekable stream, and the record or what is wrong.
 
-    A damaged record does not affect those after it. Damage to the framing or the dictionary is
-    reported once and ends the file.
+    Reading goes from the frame at `start` to the last one that begins before `end`. A damaged
+    record does not affect those after it. Damage to the framing or the dictionary is reported once
+    and ends the reading.
     """
-    decompressor, offset = frames.decompressor(b""), 0
+    archive, offset = _Archive(stream, max_record_bytes), start
     try:
-        while frame := _next_frame(stream, max_record_bytes):
-            magic = int.from_bytes(frame[:4], "little")
-            if magic == DICTIONARY_MAGIC and offset == 0:
-                dictionary = frame[frames.SKIPPABLE_HEADER_BYTES :]
-                if dictionary.startswith(zstandard.FRAME_HEADER):
-                    dictionary = _decompress(decompressor, dictionary, max_record_bytes)
-                decompressor = frames.decompressor(dictionary)
-            elif magic not in frames.SKIPPABLE_MAGIC:
+        decompressor = archive.decompressor()
+        while (end is None or offset < end) and (frame := archive.frame(offset)):
+            if frame.startswith(zstandard.FRAME_HEADER):
                 try:
                     yield offset, parse_record(_decompress(decompressor, frame, max_record_bytes))
                 except WarcError as error:
@@ -108,33 +109,73 @@ def read_records(
         yield offset, WarcError(f"the rest of the file is unreadable: {error}")
 
 
-def _next_frame(stream: BinaryIO, max_bytes: int) -> bytes:
-    """The next frame, measured by its block headers without decoding it; empty at the end."""
-    start, head = stream.tell(), stream.read(_MAX_FRAME_HEADER_BYTES)
-    if not head:
-        return b""
-    if int.from_bytes(head[:4], "little") in frames.SKIPPABLE_MAGIC:
-        length = frames.SKIPPABLE_HEADER_BYTES + int.from_bytes(head[4:8], "little")
-    elif head.startswith(zstandard.FRAME_HEADER):
-        has_checksum = zstandard.get_frame_parameters(head).has_checksum
-        length, is_last = zstandard.frame_header_size(head), False
-        while not is_last:
-            block = int.from_bytes(_read(stream, start + length, _BLOCK_HEADER_BYTES), "little")
-            is_last, kind, size = block & 1, block >> 1 & 3, block >> 3
-            length += _BLOCK_HEADER_BYTES + (1 if kind == _RUN_LENGTH_BLOCK else size)
-        length += _CHECKSUM_BYTES * has_checksum
-    else:
-        raise WarcError("no frame starts here")
-    if length > max_bytes:
-        raise WarcError(f"a frame is longer than {max_bytes} bytes")
-    return _read(stream, start, length)
-
-
-def _read(stream: BinaryIO, start: int, length: int) -> bytes:
-    stream.seek(start)
-    if len(data := stream.read(length)) < length:
-        raise WarcError("the file ends inside a frame")
-    return data
+def stretch_bounds(stream: BinaryIO, stretch_bytes: int) -> list[int]:
+    """Offsets from 0 to the end that cut an archive between frames, about `stretch_bytes` apart.
+
+    The frames are walked by their headers, and no record is decoded. Searching for their magic
+    number instead would also find the frames of an archive that is some record's payload.
+    """
+    archive, bounds, offset = _Archive(stream, MAX_RECORD_BYTES), [0], 0
+    # Nothing is cut beyond damage to the framing, so the reader of the last stretch reports it.
+    with suppress(WarcError, zstandard.ZstdError):
+        archive.decompressor()
+        while length := archive.frame_length(offset):
+            if offset - bounds[-1] >= stretch_bytes:
+                bounds.append(offset)
+            offset += length
+    return [*bounds, archive.size]
+
+
+class _Archive:
+    """The frames of a seekable stream, by their offsets."""
+
+    def __init__(self, stream: BinaryIO, max_bytes: int):
+        self._stream, self._max_bytes = stream, max_bytes
+        self.size = stream.seek(0, io.SEEK_END)
+
+    def decompressor(self) -> zstandard.ZstdDecompressor:
+        """For the records, with the dictionary of the leading frame if it holds one."""
+        plain = frames.decompressor(b"")
+        if int.from_bytes(self._head(0)[:4], "little") != DICTIONARY_MAGIC:
+            return plain
+        dictionary = self.frame(0)[frames.SKIPPABLE_HEADER_BYTES :]
+        if dictionary.startswith(zstandard.FRAME_HEADER):
+            dictionary = _decompress(plain, dictionary, self._max_bytes)
+        return frames.decompressor(dictionary)
+
+    def frame(self, start: int) -> bytes:
+        """The frame that begins at `start`; empty at the end."""
+        return self._read(start, self.frame_length(start))
+
+    def frame_length(self, start: int) -> int:
+        """Measure a frame by its block headers, without decoding it; 0 from the end on."""
+        if start >= self.size:
+            return 0
+        head = self._head(start)
+        if int.from_bytes(head[:4], "little") in frames.SKIPPABLE_MAGIC:
+            length = frames.SKIPPABLE_HEADER_BYTES + int.from_bytes(head[4:8], "little")
+        elif head.startswith(zstandard.FRAME_HEADER):
+            has_checksum = zstandard.get_frame_parameters(head).has_checksum
+            length, is_last = zstandard.frame_header_size(head), False
+            while not is_last:
+                block = int.from_bytes(self._read(start + length, _BLOCK_HEADER_BYTES), "little")
+                is_last, kind, size = block & 1, block >> 1 & 3, block >> 3
+                length += _BLOCK_HEADER_BYTES + (1 if kind == _RUN_LENGTH_BLOCK else size)
+            length += _CHECKSUM_BYTES * has_checksum
+        else:
+            raise WarcError("no frame starts here")
+        if length > self._max_bytes:
+            raise WarcError(f"a frame is longer than {self._max_bytes} bytes")
+        return length
+
+    def _head(self, start: int) -> bytes:
+        return self._read(start, min(_MAX_FRAME_HEADER_BYTES, self.size - start))
+
+    def _read(self, start: int, length: int) -> bytes:
+        if start + length > self.size:
+            raise WarcError("the file ends inside a frame")
+        self._stream.seek(start)
+        return self._stream.read(length)
 
 
 def _decompress(decompressor: zstandard.ZstdDecompressor, frame: bytes, max_bytes: int) -> bytes:
@@ -143,7 +184,8 @@ def _decompress(decompressor: zstandard.ZstdDecompressor, frame: bytes, max_byte
             raise WarcError(f"the frame's content is longer than {max_bytes} bytes")
         return decompressor.decompress(frame, max_output_size=max_bytes)
     except zstandard.ZstdError as error:
-        raise WarcError(f"the frame cannot be decoded: {error}") from error
+        # The decoder's own reason varies with the frames that it has seen before.
+        raise WarcError("the frame cannot be decoded") from error
 
 
 def _parse_headers(fields: bytes) -> dict[str, str]:

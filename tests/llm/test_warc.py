@@ -1,5 +1,7 @@
 import io
+import random
 from hashlib import sha256
+from itertools import pairwise
 
 import duckdb
 import pytest
@@ -14,6 +16,7 @@ from matinee.llm.warc_format import (
     format_record,
     parse_record,
     read_records,
+    stretch_bounds,
 )
 from tests.helpers import assert_same_rows, rows_of
 from tests.llm.corpus import prose, read_rows, table
@@ -31,6 +34,13 @@ def outcomes(archive, **limits):
     return [found.payload if isinstance(found, Record) else str(found) for _, found in records]
 
 
+def archive_of(blocks):
+    compress = frames.compressor(DICTIONARY, 3).compress
+    records = [compress(format_record(HEADERS, block)) for block in blocks]
+    lead = frames.skippable_frame(DICTIONARY_MAGIC, zstandard.compress(DICTIONARY))
+    return lead + b"".join(records)
+
+
 def test_records_read_back_match_their_sql(spark, any_corpus, like_a_cluster):
     connection = duckdb.connect()
     rows = read_rows(any_corpus, "pages", "page_id", "url", "html")
@@ -112,3 +122,36 @@ def test_a_fault_fails_the_job_or_becomes_a_row(spark, tmp_path):
     lenient = warc.read_archives(spark, str(tmp_path), strict=False)
     expected = [(0, True), (len(frame), False)]
     assert rows_of(lenient.selectExpr("offset", "isnull(error)")) == expected
+
+
+@pytest.mark.parametrize("stretch_bytes", [1, 700, 10**9])
+def test_stretches_give_the_records_and_faults_of_the_whole_file(stretch_bytes):
+    sound = archive_of(prose(n, 30).encode() for n in range(12))
+    places = [*range(20), *range(len(archive_of([])), len(sound), 13)]
+    flipped = [sound[:at] + bytes([sound[at] ^ 0xFF]) + sound[at + 1 :] for at in places]
+    for archive in [sound, *flipped, *[sound[:at] for at in places]]:
+        bounds = stretch_bounds(io.BytesIO(archive), stretch_bytes)
+        parts = [outcomes(archive, start=start, end=end) for start, end in pairwise(bounds)]
+        assert [found for part in parts for found in part] == outcomes(archive)
+
+
+def test_an_archive_inside_a_payload_is_not_cut_into():
+    noise = random.Random(0).randbytes
+    inner = zstandard.compress(format_record(HEADERS, noise(300)))
+    archive = archive_of([noise(200_000) + inner + noise(200_000), b"hello"])
+    assert inner in archive
+    bounds = stretch_bounds(io.BytesIO(archive), 1)
+    assert bounds[1:-1] == [offset for offset, _ in read_records(io.BytesIO(archive))]
+    assert len(bounds) == 4
+
+
+def test_a_long_archive_is_shared_among_tasks(spark, tmp_path):
+    long = archive_of(prose(n, 200).encode() for n in range(100))
+    (tmp_path / "long.warc.zst").write_bytes(long[:-5])
+    (tmp_path / "short.warc.zst").write_bytes(zstandard.compress(RECORD))
+    whole = warc.read_archives(spark, str(tmp_path), strict=False)
+    shared = warc.read_archives(spark, str(tmp_path), strict=False, stretch_bytes=len(long) // 4)
+    rows = shared.selectExpr("offset", "payload", "error", "spark_partition_id() AS task").collect()
+    assert_same_rows([row[:3] for row in rows], rows_of(whole.select("offset", "payload", "error")))
+    assert (len(rows), sum(row.error is not None for row in rows)) == (101, 1)
+    assert len({row.task for row in rows}) >= 4
