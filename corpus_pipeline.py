@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from matinee.llm import jobs
 from matinee.llm.lsh_forest import drop_near_duplicates
 from matinee.llm.mixing import mix_sources
+from matinee.llm.stages import StageFolder
+from matinee.sources.tables import table_path
 from matinee.workspace import output_folder, temporary_results
 
 
@@ -50,12 +52,17 @@ STAGES = [
 
 
 def run(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Apply all stages to `documents`. Each is stored as Parquet, under its name, for the next."""
-    folder = f"{output_folder(spark, out_dir)}/corpus"
+    """Apply all stages to `documents`. Each is stored as Parquet, under its name, for the next.
+
+    Started again with the same `out_dir`, a run goes on after the last stage that it finished.
+    It raises ValueError instead if the documents or labels have changed in between.
+    """
+    inputs = [table_path(data_dir, name) for name in ("documents", "labels")]
+    results = StageFolder(spark, f"{output_folder(spark, out_dir)}/corpus", inputs)
     docs = jobs.read_corpus(spark, data_dir)
     for name, stage in STAGES:
-        with temporary_results(spark):
-            result = stage(spark, docs, data_dir)
-            result.write.parquet(f"{folder}/{name}")
-        docs = spark.read.schema(result.schema).parquet(f"{folder}/{name}")
+        if not results.has(name):
+            with temporary_results(spark):
+                results.add(name, stage(spark, docs, data_dir))
+        docs = results.read(name)
     return docs
