@@ -109,7 +109,7 @@ def write_corpus(folder, **tables):
     """Write a data set, each table as three files. Tables that are not given are empty."""
     for name in SCHEMAS:
         path = folder / f"{name}.parquet"
-        path.mkdir(parents=True)
+        path.mkdir(parents=True, exist_ok=True)
         for part in range(3):
             pq.write_table(table(name, tables.get(name, [])[part::3]), path / f"{part}.parquet")
     return str(folder)

@@ -1,6 +1,8 @@
 from collections import Counter
 
 import pytest
+from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tests.helpers import assert_same_rows, rows_of
@@ -42,3 +44,28 @@ def test_stages_keep_the_columns_of_odd_tables(spark, request, tmp_path, corpus)
     columns = spark.read.parquet(f"{folder}/documents.parquet").dtypes
     for name, _ in corpus_pipeline.STAGES[:-1]:
         assert spark.read.parquet(f"{tmp_path}/corpus/{name}").dtypes == columns
+
+
+def test_a_stopped_run_goes_on_after_its_last_finished_stage(spark, tmp_path, monkeypatch):
+    folder = write_corpus(tmp_path / "in", documents=[(n, "text") for n in range(12)])
+    started = []
+
+    def keep_multiples(of):
+        def stage(spark, docs, data_dir):
+            started.append(of)
+            failure = F.isnull(F.raise_error("stopped by the test"))
+            return docs.where(failure if started == [2, 3] else F.col("doc_id") % of == 0)
+
+        return f"multiples_of_{of}", stage
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [keep_multiples(2), keep_multiples(3)])
+    with pytest.raises(PySparkException, match="stopped by the test"):
+        corpus_pipeline.run(spark, folder, str(tmp_path))
+    for _ in range(2):
+        result = corpus_pipeline.run(spark, folder, str(tmp_path))
+        assert_same_rows(result.select("doc_id"), [(0,), (6,)])
+    assert started == [2, 3, 3]
+
+    write_corpus(tmp_path / "in", documents=[(n, "other text") for n in range(12)])
+    with pytest.raises(ValueError, match="other input files"):
+        corpus_pipeline.run(spark, folder, str(tmp_path))
