@@ -14,7 +14,7 @@ from matinee.operators.labels import each_of
 from matinee.session import run_concurrently
 from matinee.sources.commits import CommitLog, version_name
 from matinee.sources.tables import GENOME_PARENTS, table_path
-from matinee.workspace import materialize, materialize_columnar
+from matinee.workspace import materialize, materialize_columnar, replacing
 
 _FILES = ["delivery_no", "file_kind"]
 
@@ -24,7 +24,7 @@ def load_with_quarantine(lines: DataFrame, layout: Layout, folder: str) -> DataF
     spark = lines.sparkSession
     rows, path = valid_rows(lines, layout), table_path(folder, layout.table)
     outputs = {path: rows, f"{folder}/quarantine/{layout.kind}": rejected_lines(lines, layout)}
-    run_concurrently(spark, lambda to: outputs[to].write.mode("overwrite").parquet(to), outputs)
+    run_concurrently(spark, lambda to: replacing(outputs[to], to).save(), outputs)
     return spark.read.schema(rows.schema).parquet(path)
 
 
@@ -88,7 +88,7 @@ class PublishedTables:
         def write(layout: Layout) -> None:
             rows = tables[layout].where(F.col("delivery_no") == delivery["delivery_no"])
             path = table_path(self._version_dir(version), layout.table)
-            rows.drop("delivery_no").write.mode("overwrite").parquet(path)
+            replacing(rows.drop("delivery_no"), path).save()
 
         run_concurrently(self._spark, write, tables)
         self.log.commit(version, delivery)

@@ -19,6 +19,7 @@ from matinee.operators.sampling import sample_to_size
 from matinee.sources.commits import CommitLog
 from matinee.sources.tables import read_base_tables
 from matinee.sources.warehouse import AvroFolder, register_warehouse, write_warehouse
+from matinee.workspace import replacing
 
 log = logging.getLogger(__name__)
 
@@ -45,7 +46,7 @@ def run_pipeline(
     spark, folder = lines.sparkSession, folder.rstrip("/")
     published = PublishedTables(spark, f"{folder}/load")
     findings = published.load(lines)
-    findings.write.mode("overwrite").json(f"{folder}/load/findings")
+    replacing(findings, f"{folder}/load/findings", "json").save()
     if findings.where("published").isEmpty():
         return spark.createDataFrame([], _OVERVIEW)
     stage = partial(_write_unless_done, spark, folder, published.log.latest())
@@ -92,7 +93,7 @@ def _train(ratings: DataFrame, movies: DataFrame, grid: Sequence[Setting], outpu
 
 
 def _summarize(spark: SparkSession, exported: str, output: str) -> None:
-    reports.summarize_all(spark, exported).write.mode("overwrite").parquet(output)
+    replacing(reports.summarize_all(spark, exported), output).save()
 
 
 def _overview(

@@ -24,7 +24,7 @@ from matinee.ratings import (
     with_movies,
 )
 from matinee.sources.tables import read_table, read_tables
-from matinee.workspace import output_folder
+from matinee.workspace import output_folder, replacing
 
 
 @job
@@ -62,7 +62,7 @@ def genre_one_hot(spark: SparkSession, data_dir: str, out_dir: str | None = None
     genres.GenreEncoding.fit(movies).save(folder)
     encoded = genres.GenreEncoding.load(spark, folder).transform(movies)
     features = encoded.select("movieid", "genres_index", "genres_vector")
-    features.write.mode("overwrite").parquet(f"{folder}/movie_features")
+    replacing(features, f"{folder}/movie_features").save()
 
     vector = F.unwrap_udt("genres_vector")
     return spark.read.parquet(f"{folder}/movie_features").select(

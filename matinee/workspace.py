@@ -9,7 +9,7 @@ from contextlib import contextmanager
 from contextvars import ContextVar
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
@@ -50,6 +50,23 @@ def absolute_path(spark: SparkSession, path: str) -> str:
     return file_system(spark, path).makeQualified(hadoop_path(spark, path)).toString()
 
 
+def replacing(rows: DataFrame, folder: str, file_format: str = "parquet") -> DataFrameWriter:
+    """A writer whose `save()` puts `rows` in `folder`, in place of an earlier result if any.
+
+    Overwriting would wipe whatever has the folder's name. So the name is claimed by a hidden file
+    beside it, and a file or filled folder without such a claim raises FileExistsError.
+    """
+    spark = rows.sparkSession
+    parent, _, name = absolute_path(spark, folder).rpartition("/")
+    files, target = file_system(spark, folder), hadoop_path(spark, folder)
+    claim = hadoop_path(spark, f"{parent}/.{name}.matinee")
+    if not files.exists(claim):
+        if files.exists(target) and files.listStatusIterator(target).hasNext():
+            raise FileExistsError(f"{folder} exists and is not an output of this library")
+        files.create(claim).close()
+    return rows.write.format(file_format).mode("overwrite").option("path", folder)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into the shared folder, where they outlive any executor."""
     shared_folder(rows.sparkSession)
