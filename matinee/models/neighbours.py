@@ -3,11 +3,13 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from matinee.functions.numbers import hash_bucket, stable_descending
-from matinee.operators.joins import broadcast_if_small, lookup_join, union_all
-from matinee.operators.ordering import top_per_group
+from matinee.functions.numbers import stable_descending
+from matinee.operators.joins import lookup_join, union_all
+from matinee.operators.ordering import number_sorted, top_per_group
+from matinee.operators.pairs import pair_sums
+from matinee.operators.spreading import Spread
 from matinee.ratings import PAIR
-from matinee.session import task_count
+from matinee.session import tasks_for
 from matinee.workspace import materialize, materialize_columnar
 
 MIN_COMMON_USERS = 5
@@ -26,13 +28,13 @@ def most_similar(
     """Each movie's `k` highest cosines with movies that share at least `min_common` users with it.
 
     `ratings` has one finite rating per pair, and every one of them counts. An account that rates
-    much of the catalogue would link nearly every two movies, so the heaviest accounts are kept out
-    of the join. A mask per movie counts them in, and their ratings are added to the links that
-    have enough common users.
+    much of the catalogue would link nearly every two movies, so the heaviest of those with over
+    `shard_size` ratings are not paired out. A mask per movie counts them in, and their ratings are
+    added to the links that have enough common users.
 
     No link is lost that way. If two movies share only heavy accounts, they share `min_common` of
     them, and the least active of those has `min_common - 1` more active ones above it on both
-    movies. Ratings in that position join without a value, only to propose the link.
+    movies. Ratings in that position take part without a value, only to propose the link.
     """
     ratings = materialize_columnar(ratings.select(*PAIR, "rating"))
     norms = materialize(
@@ -40,17 +42,21 @@ def most_similar(
         .agg(F.count("*").alias("raters"), F.sqrt(F.sum(F.pow("rating", 2))).alias("norm"))
         .where((F.col("raters") >= min_common) & (F.col("norm") > 0))
     )
-    ratings = lookup_join(ratings, norms, "movieid", "left_semi")
+    placed = number_sorted(norms, ["raters", "movieid"], "place", start=0)
 
     ordinary, heavy = _set_heavy_accounts_aside(ratings, shard_size)
-    place = F.row_number().over(Window.partitionBy("movieid").orderBy("account"))
-    proposing = heavy.withColumn("place", place).where(F.col("place") >= min_common).select(PAIR)
-    movies = materialize(_with_heavy_ratings(norms, heavy))
-    joining = union_all([ordinary, proposing])
-    masked = materialize(lookup_join(joining, movies.select("movieid", "mask"), "movieid"))
-    links = _co_rating_sums(masked, shard_size).where(F.col("common_users") >= min_common)
-    both_ways = _cosines(links, movies).selectExpr(
-        "stack(2, a, b, b, a) AS (movieid, similar_movieid)", "common_users", "similarity"
+    depth = F.row_number().over(Window.partitionBy("movieid").orderBy("account"))
+    proposing = heavy.withColumn("depth", depth).where(F.col("depth") >= min_common).select(PAIR)
+    movies = materialize_columnar(_with_heavy_ratings(placed, heavy))
+    # Two movies cannot share more heavy accounts than the rarer one has.
+    needs = movies.select("movieid", "place", (min_common - F.bit_count("mask")).alias("needed"))
+    joining = union_all([ordinary, proposing]).withColumnRenamed("rating", "value")
+    entries = Spread.of(ratings, "movieid").join(joining, needs).drop("movieid")
+    links = _cosines(pair_sums(materialize_columnar(entries)), movies, min_common)
+    both_ways = links.selectExpr(
+        "stack(2, movieid_a, movieid_b, movieid_b, movieid_a) AS (movieid, similar_movieid)",
+        "common_users",
+        "similarity",
     )
     best = top_per_group(
         both_ways, ["movieid"], [stable_descending("similarity"), "similar_movieid"], k
@@ -66,22 +72,31 @@ def predict_from_neighbours(train: DataFrame, pairs: DataFrame, k: int = 20) ->
     """
     train = materialize_columnar(train.select(*PAIR, "rating"))
     means = materialize(train.groupBy("movieid").agg(F.avg("rating").alias("mean")))
-    neighbours = lookup_join(
-        most_similar(train, k).where(F.col("similarity") > 0),
-        means.toDF("similar_movieid", "mean"),
-        "similar_movieid",
+    neighbours = materialize_columnar(
+        lookup_join(
+            most_similar(train, k).where(F.col("similarity") > 0),
+            means.toDF("similar_movieid", "mean"),
+            "similar_movieid",
+        ).drop("pos", "common_users")
     )
+    pairs = materialize_columnar(pairs.select(PAIR))
+    by_movie, link = Spread.of(pairs, "movieid"), ["movieid", "similar_movieid"]
+
+    # Users have rated few of the neighbours, so only ids are shuffled until those are known.
+    lists = neighbours.groupBy("movieid").agg(F.collect_list("similar_movieid").alias("similar"))
+    wanted = by_movie.join(pairs, lists).select(*PAIR, F.explode("similar").alias(link[1]))
+    key, tasks = ["userid", link[1]], tasks_for(train.sparkSession, train.count() + pairs.count())
+    given = train.toDF(*key, "rating").repartition(tasks, *key).hint("shuffle_hash")
     weight = F.col("similarity")
     adjustments = (
-        lookup_join(pairs.select(PAIR), neighbours, "movieid")
-        .join(train.toDF("userid", "similar_movieid", "rating"), ["userid", "similar_movieid"])
+        lookup_join(wanted.repartition(tasks, *key).join(given, key), neighbours, link)
         .groupBy(PAIR)
         .agg(
             F.count("*").cast("int").alias("neighbours_used"),
             (F.sum(weight * (F.col("rating") - F.col("mean"))) / F.sum(weight)).alias("adjustment"),
         )
     )
-    adjusted = pairs.select(PAIR).join(adjustments, PAIR, "left").fillna(0)
+    adjusted = pairs.join(adjustments, PAIR, "left").fillna(0)
     return lookup_join(adjusted, means, "movieid").select(
         *PAIR, "neighbours_used", (F.col("mean") + F.col("adjustment")).alias("prediction")
     )
@@ -97,45 +112,6 @@ def _set_heavy_accounts_aside(ratings: DataFrame, above: int) -> tuple[DataFrame
     return ratings.where(~is_heavy), ratings.where(is_heavy).withColumn("account", account)
 
 
-def _co_rating_sums(ratings: DataFrame, shard_size: int) -> DataFrame:
-    """The sparse product of the rating matrix with itself, for movies `a` below `b`.
-
-    A busy user's movies are hashed into shards and every two shards meet under their own join key,
-    so no key yields much more than `shard_size` squared products. These are summed in the task that
-    forms them, and the number of tasks follows the number of products rather than of input bytes.
-    """
-    activity = materialize(ratings.groupBy("userid").count())
-    products = activity.agg(F.sum(F.pow("count", 2)) / 2).first()[0] or 0
-    tasks = task_count(ratings.sparkSession, int(products), min_rows=100_000, max_rows=10_000_000)
-    busy = broadcast_if_small(activity.where(F.col("count") > shard_size))
-    shards = F.coalesce(F.ceil(F.col("count") / shard_size), F.lit(1)).cast("int")
-    own = hash_bucket(shards, "movieid")
-    sharded = ratings.join(busy, "userid", "left")
-
-    tile = ["userid", "low", "high"]
-    left = sharded.select(
-        "userid", own, F.explode(F.sequence(own, shards - 1)), "movieid", "rating", "mask"
-    ).toDF(*tile, "left_movie", "left_rating", "left_mask")
-    right = sharded.select(
-        "userid", F.explode(F.sequence(F.lit(0), own)), own, "movieid", "rating", "mask"
-    ).toDF(*tile, "right_movie", "right_rating", "right_mask")
-    heavy_in_common = F.bit_count(F.col("left_mask").bitwiseAND(F.col("right_mask")))
-    product = F.col("left_rating") * F.col("right_rating")
-    return (
-        left.repartition(tasks, *tile)
-        .join(right.repartition(tasks, *tile).hint("merge"), tile)
-        .where((F.col("low") < F.col("high")) | (F.col("left_movie") < F.col("right_movie")))
-        .groupBy(
-            F.least("left_movie", "right_movie").alias("a"),
-            F.greatest("left_movie", "right_movie").alias("b"),
-        )
-        .agg(
-            (F.count(product) + F.max(heavy_in_common)).alias("common_users"),
-            F.coalesce(F.sum(product), F.lit(0.0)).alias("product"),
-        )
-    )
-
-
 def _with_heavy_ratings(movies: DataFrame, heavy: DataFrame) -> DataFrame:
     """Add the `mask` of the heavy accounts that rated each movie, and their ratings as `heavy`."""
     carried = heavy.groupBy("movieid").agg(
@@ -145,11 +121,14 @@ def _with_heavy_ratings(movies: DataFrame, heavy: DataFrame) -> DataFrame:
     return movies.join(carried, "movieid", "left").fillna(0, ["mask"])
 
 
-def _cosines(links: DataFrame, movies: DataFrame) -> DataFrame:
-    """Add the heavy accounts' products to the links' sums, and divide by the norms."""
+def _cosines(links: DataFrame, movies: DataFrame, min_common: int) -> DataFrame:
+    """Count the heavy accounts in, add their products to the sums, and divide by the norms."""
     for end in ("a", "b"):
-        facts = [F.col(name).alias(f"{name}_{end}") for name in ("norm", "heavy")]
-        links = lookup_join(links, movies.select(F.col("movieid").alias(end), *facts), end)
+        names = ("movieid", "norm", "mask", "heavy")
+        facts = [F.col(name).alias(f"{name}_{end}") for name in names]
+        links = lookup_join(links, movies.select(F.col("place").alias(end), *facts), end)
+    common_users = F.col("users") + F.bit_count(F.col("mask_a").bitwiseAND(F.col("mask_b")))
+    links = links.withColumn("common_users", common_users).where(common_users >= min_common)
     product = F.col("product") + F.coalesce(_heavy_product(), F.lit(0.0))
     return links.withColumn("similarity", product / (F.col("norm_a") * F.col("norm_b")))
 

@@ -1,4 +1,6 @@
-"""Moving columns of equally long arrays between Arrow and NumPy inside a task."""
+"""Moving arrays between Arrow columns and NumPy inside a task."""
+
+import json
 
 import numpy as np
 import pyarrow as pa
@@ -14,3 +16,46 @@ def to_column(matrix: np.ndarray) -> pa.Array:
     """One array per matrix row."""
     offsets = np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1]
     return pa.ListArray.from_arrays(offsets, matrix.ravel())
+
+
+def pack(*arrays: np.ndarray) -> bytes:
+    """Numeric arrays as one compressed value of a binary column, without loss.
+
+    A row per number or vector costs more in a shuffle than the numbers themselves. Bytes of equal
+    significance are put together, because the high ones vary little and then compress well.
+    """
+    planes = [
+        np.ascontiguousarray(array).reshape(-1).view(np.uint8).reshape(-1, array.itemsize).T
+        for array in arrays
+    ]
+    parts = [pa.compress(np.ascontiguousarray(plane).reshape(-1), "zstd") for plane in planes]
+    layout = [(array.dtype.str, array.shape, len(part)) for array, part in zip(arrays, parts)]
+    return b"".join([json.dumps(layout).encode(), b"\n", *parts])
+
+
+def unpack(packed: pa.BinaryScalar) -> list[np.ndarray]:
+    """The arrays that `pack` was given."""
+    value, arrays = packed.as_py(), []
+    start = value.index(b"\n") + 1
+    for kind, shape, length in json.loads(value[:start]):
+        array = np.empty(shape, kind)
+        planes = pa.decompress(memoryview(value)[start : start + length], array.nbytes, "zstd")
+        planes = np.frombuffer(planes, np.uint8).reshape(array.itemsize, array.size)
+        for significance, plane in enumerate(planes):
+            array.reshape(-1).view(np.uint8)[significance :: array.itemsize] = plane
+        arrays.append(array)
+        start += length
+    return arrays
+
+
+def ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """For each start in turn, as many consecutive positions as its size says."""
+    return np.repeat(starts - (np.cumsum(sizes) - sizes), sizes) + np.arange(sizes.sum())
+
+
+def runs(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The start and the size of each run of equal values."""
+    is_first = np.ones(len(values), bool)
+    is_first[1:] = values[1:] != values[:-1]
+    starts = np.flatnonzero(is_first)
+    return starts, np.diff(starts, append=len(values))

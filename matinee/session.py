@@ -3,7 +3,7 @@
 import math
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from contextvars import copy_context
 from typing import TypeVar
 
@@ -22,6 +22,8 @@ ROWS_PER_STATE_PARTITION = 2_000_000
 # Without this, Spark leaves a hot key in one task if a later step can reuse the join's partitions.
 SPLIT_HOT_KEYS = {"spark.sql.adaptive.forceOptimizeSkewedJoin": "true"}
 
+_FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 # None of these changes a result. They free unused checkpoints, let joins skip the sort where one
 # side measures small enough, and trim the fixed cost of planning and compiling many short jobs.
 SESSION_DEFAULTS = {
@@ -71,6 +73,11 @@ def task_count(spark: SparkSession, rows: int, min_rows: int, max_rows: int) ->
     return max(needed, min(math.ceil(needed / cores) * cores, rows // min_rows))
 
 
+def tasks_for(spark: SparkSession, rows: int) -> int:
+    """Enough tasks for each to sort or hash its share of so many narrow rows in memory."""
+    return task_count(spark, rows, min_rows=20_000, max_rows=500_000)
+
+
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply runtime settings inside a `with` block and restore the earlier values after it."""
@@ -87,6 +94,14 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                 spark.conf.set(key, value)
 
 
+def freeing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
+    """DataFrames made in this block drop their shuffle files as soon as their action has ended.
+
+    Otherwise the files stay until the JVM happens to collect its garbage.
+    """
+    return session_settings(spark, _FREE_SHUFFLE_FILES)
+
+
 def run_concurrently(
     spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item], at_once: int = 5
 ) -> list[Result]:

@@ -1,6 +1,8 @@
 """Comparing results, and reading the test tables without Spark."""
 
 import math
+import uuid
+from contextlib import contextmanager
 
 import duckdb
 import numpy as np
@@ -47,6 +49,15 @@ def triples(spark, rows):
     return frame(spark, "userid bigint, movieid bigint, rating double", rows)
 
 
+def generated_ratings(spark, users, each, movies):
+    """Made-up ratings: every user gives random stars to `each` random movies."""
+    draw = np.random.default_rng(0)
+    picks = [draw.choice(movies, each, replace=False).tolist() for _ in range(users)]
+    return triples(
+        spark, [(u, m, float(draw.integers(1, 6))) for u, own in enumerate(picks) for m in own]
+    )
+
+
 def write_tables(folder, **tables):
     """Write a data set in which every table that is not given is empty."""
     for name, schema in SCHEMAS.items():
@@ -77,6 +88,23 @@ def final_plan(result):
     return result._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
 
 
+@contextmanager
+def shuffled_rows(spark):
+    """Gives a list that, after the block, has the rows that each of its stages shuffled."""
+    context, group, stages = spark.sparkContext, uuid.uuid4().hex, []
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield stages
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    ids = filter(tracker.getStageInfo, {stage for job in jobs for stage in job.stageIds})
+    stages += [store.lastStageAttempt(stage).shuffleWriteRecords() for stage in ids]
+    assert stages
+
+
 def root_mean_square(errors):
     errors = np.asarray(errors, dtype=float)
     return math.sqrt(np.mean(errors[np.isfinite(errors)] ** 2))
