@@ -1,5 +1,6 @@
 import math
 from collections import defaultdict
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -17,8 +18,10 @@ from tests.helpers import (
     TRAINING,
     USABLE,
     assert_same_rows,
+    generated_ratings,
     root_mean_square,
     rows_of,
+    shuffled_rows,
     sql,
     triples,
 )
@@ -155,6 +158,25 @@ def test_loss_falls_along_the_learning_curve(spark, data_dir):
     assert math.isclose(curve[2].holdout_rmse, held_out_error, rel_tol=1e-5)
 
 
+def test_shuffle_files_do_not_pile_up_with_the_iterations(spark):
+    folders = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+
+    def shuffles():
+        files = (Path(folder).glob("*/shuffle_*.data") for folder in folders.localDirsString())
+        return {file.name.split("_")[1] for some in files for file in some}
+
+    earlier = shuffles()
+    als.fit(generated_ratings(spark, users=50, each=5, movies=20), iterations=8)
+    assert len(shuffles() - earlier) <= 9
+
+
+def test_the_curve_has_the_training_error_of_the_predictions(spark, like_a_cluster):
+    train = generated_ratings(spark, users=80, each=5, movies=20)
+    (point,) = tuning.learning_curve(train, train, [2]).collect()
+    assert point.train_count == point.holdout_count == 400
+    assert point.train_rmse == pytest.approx(point.holdout_rmse, rel=1e-6)
+
+
 def test_settings_must_be_positive():
     with pytest.raises(ValueError):
         Setting(rank=10, reg=0)
