@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from matinee.evaluation.errors import rmse
-from matinee.models import als, fold_in, tuning
+from matinee.models import als, blocks, fold_in, tuning
 from matinee.models.ridge import Setting
 from matinee.operators.sampling import deal_into_folds
 from matinee.plans import training
@@ -177,6 +177,17 @@ def test_the_curve_has_the_training_error_of_the_predictions(spark, like_a_clust
     assert point.train_rmse == pytest.approx(point.holdout_rmse, rel=1e-6)
 
 
+def test_long_vectors_go_in_waves_and_give_the_same_model(spark, monkeypatch):
+    ratings, setting = generated_ratings(spark, users=80, each=5, movies=20), Setting(rank=50)
+    whole = rows_of(als.fit(ratings, setting, iterations=2).predict(ratings))
+    monkeypatch.setattr(blocks, "_MAX_TASK_RATINGS", 150)
+    monkeypatch.setattr(blocks, "_ENTRIES_PER_WAVE", 1000)
+    assert blocks.wave_count(400, 50) == 2
+    with session_settings(spark, {MAX_GROUP_ROWS: "20"}):
+        in_waves = als.fit(ratings, setting, iterations=2)
+    assert_same_rows(in_waves.predict(ratings), whole, tolerance=1e-5)
+
+
 def test_settings_must_be_positive():
     with pytest.raises(ValueError):
         Setting(rank=10, reg=0)
