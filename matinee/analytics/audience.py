@@ -8,6 +8,7 @@ from matinee.functions.text import single_genres
 from matinee.operators.components import aggregate_components
 from matinee.operators.joins import lookup_join, union_all
 from matinee.operators.ordering import top_per_group
+from matinee.operators.spreading import Spread
 from matinee.ratings import PAIR, usable_ratings, with_movies
 from matinee.workspace import materialize, materialize_columnar
 
@@ -46,14 +47,23 @@ def user_profiles(ratings: DataFrame, tags: DataFrame) -> DataFrame:
 
 def favourite_genres(ratings: DataFrame, movies: DataFrame, n: int = 3) -> DataFrame:
     """Each user's `n` single genres with the highest mean rating; ties go to the more rated."""
-    per_genre = (
-        _under_each_genre(usable_ratings(ratings), movies)
-        .groupBy("userid", "genre")
-        .agg(F.count("*").alias("rating_count"), F.avg("rating").alias("avg_rating"))
-    )
     order = [F.desc("avg_rating"), F.desc("rating_count"), "genre"]
-    best = top_per_group(per_genre, ["userid"], order, n)
-    return best.select("userid", "pos", "genre", "rating_count", "avg_rating")
+
+    def favourites(rows: DataFrame) -> DataFrame:
+        per_genre = (
+            rows.withColumn("genre", F.explode("genres"))
+            .groupBy("userid", "genre")
+            .agg(F.count("*").alias("rating_count"), F.avg("rating").alias("avg_rating"))
+        )
+        best = top_per_group(per_genre, ["userid"], order, n)
+        return best.select("userid", "pos", "genre", "rating_count", "avg_rating")
+
+    # A rating is multiplied by its genres only in its user's task.
+    genres = movies.select("movieid", single_genres("genres").alias("genres"))
+    by_user = Spread.of(ratings, "userid")
+    usable = materialize_columnar(by_user.apply(usable_ratings, ratings.select(*PAIR, "rating")))
+    rated = with_movies(usable, genres, by_movie=Spread.of(usable, "movieid"))
+    return by_user.apply(favourites, rated.drop("movieid"))
 
 
 def genre_audience(ratings: DataFrame, movies: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from matinee.functions.numbers import finite, is_finite
 from matinee.operators.joins import lookup_join
 from matinee.operators.ordering import running_totals
+from matinee.operators.spreading import Spread
 from matinee.workspace import materialize
 
 PAIR = ["userid", "movieid"]
@@ -54,10 +55,19 @@ def mark_latest_ratings(ratings: DataFrame, test_percent: int = 30) -> DataFrame
     )
 
 
-def with_movies(ratings: DataFrame, movies: DataFrame, how: str = "inner") -> DataFrame:
-    """Each rating followed by its movie's columns. By default, unlisted movies drop out."""
+def with_movies(
+    ratings: DataFrame, movies: DataFrame, how: str = "inner", by_movie: Spread | None = None
+) -> DataFrame:
+    """Each rating followed by its movie's columns. By default, unlisted movies drop out.
+
+    With the ratings' `Spread` by movie, tasks stay small, but the ratings are read twice.
+    """
     details = [name for name in movies.columns if name != "movieid"]
-    return lookup_join(ratings, movies, "movieid", how).select(*ratings.columns, *details)
+    if by_movie:
+        joined = by_movie.join(ratings, movies, how)
+    else:
+        joined = lookup_join(ratings, movies, "movieid", how)
+    return joined.select(*ratings.columns, *details)
 
 
 def movie_totals(ratings: DataFrame) -> DataFrame:

@@ -6,7 +6,9 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
+from matinee.analytics import audience
 from matinee.models import neighbours
 from matinee.operators import arrays, pairs
 from tests.helpers import assert_same_rows, frame, generated_ratings, shuffled_rows
@@ -36,3 +38,19 @@ def test_neighbour_predictions_do_not_shuffle_every_co_rating(spark):
     with shuffled_rows(spark) as stages:
         assert neighbours.predict_from_neighbours(ratings, ratings.where("userid = 0")).collect()
     assert sum(stages) < 400_000
+
+
+@pytest.fixture
+def scattered(spark):
+    """4,000 ratings with a time each, of which no two of a user lie in one partition."""
+    rows = spark.range(0, 4000, 1, 4).selectExpr("id % 1000 AS userid", "id DIV 50 AS movieid")
+    time = F.timestamp_seconds(F.col("movieid") * 86_400).cast("timestamp_ntz")
+    return rows.withColumns({"rating": F.lit(4.0), "ts": time})
+
+
+def test_favourite_genres_do_not_shuffle_a_row_per_rating_and_genre(spark, scattered):
+    names = [(movie, None, "|".join(f"g{movie}-{i}" for i in range(8))) for movie in range(80)]
+    movies = frame(spark, "movies", names)
+    with shuffled_rows(spark) as stages:
+        assert len(audience.favourite_genres(scattered, movies).collect()) == 3000
+    assert max(stages) <= 4000
