@@ -1,14 +1,34 @@
 """A deterministic baseline: the overall mean plus a damped offset per user and per movie."""
 
+from dataclasses import dataclass
+
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matinee.operators.joins import lookup_join, union_all
-from matinee.ratings import OTHER_SIDE, PAIR, SIDES
-from matinee.workspace import materialize, materialize_columnar
+from matinee.models.blocks import Blocks
+from matinee.operators.joins import union_all
+from matinee.ratings import PAIR, SIDES
+from matinee.workspace import materialize_columnar
+
+
+@dataclass(frozen=True)
+class _DampedOffset:
+    """Solves for vectors of one entry: the damped mean of what the other offsets leave over."""
+
+    mean: float | None
+    damping: float
+    width = 1
+    entry_type = "double"
+
+    def solve(self, x: np.ndarray, y: np.ndarray) -> np.ndarray:
+        return self.partial_sums(x, y) / (y.shape[1] + self.damping)
 
-# Sweeps within one plan share the two shuffles of the ratings; the lineage is cut between plans.
-_SWEEPS_PER_PLAN = 5
+    def partial_sums(self, x: np.ndarray, y: np.ndarray) -> np.ndarray:
+        return (y - self.mean - x[:, :, 0]).sum(axis=1, keepdims=True)
+
+    def solve_sums(self, sums: np.ndarray, n: np.ndarray) -> np.ndarray:
+        return sums / (n[:, None] + self.damping)
 
 
 def fit_offsets(ratings: DataFrame, sweeps: int = 10, damping: float = 10.0) -> DataFrame:
@@ -17,20 +37,18 @@ def fit_offsets(ratings: DataFrame, sweeps: int = 10, damping: float = 10.0) ->
     Each sweep sets the movies' offsets from the users' and then the users' from the movies'.
     """
     ratings = materialize_columnar(ratings.select(*PAIR, "rating"))
-    mean = F.lit(ratings.agg(F.avg("rating")).first()[0]).cast("double")
-    count, residual = F.count("*"), F.sum(F.col("rating") - mean - F.col("bias"))
-    offset = [count.alias("rating_count"), (residual / (count + damping)).alias("bias")]
-
-    def refit(side: str, others: DataFrame) -> DataFrame:
-        return lookup_join(ratings, others, OTHER_SIDE[side]).groupBy(side).agg(*offset)
-
-    movies = ratings.withColumn("bias", F.lit(0.0)).groupBy("movieid").agg(*offset)
-    for remaining in reversed(range(sweeps - 1)):
-        movies = refit("movieid", refit("userid", movies))
-        if remaining % _SWEEPS_PER_PLAN == 0:
-            movies = materialize(movies)
-
+    mean = ratings.agg(F.avg("rating")).first()[0]
+    first = F.sum(F.col("rating") - F.lit(mean).cast("double")) / (F.count("*") + damping)
+    movies = ratings.groupBy("movieid").agg(
+        F.count("*").alias("rating_count"), F.array(first).alias("features")
+    )
+    with Blocks(ratings, _DampedOffset(mean, damping)).cached() as blocks:
+        for _ in range(sweeps - 1):
+            movies = blocks.alternate("movieid", movies)
+        users = blocks.solve("userid", movies)
+
+    bias = F.col("features")[0].alias("bias")
     return union_all(
-        offsets.select(F.lit(side).alias("side"), F.col(key).alias("id"), "rating_count", "bias")
-        for (side, key), offsets in zip(SIDES.items(), (refit("userid", movies), movies))
-    ).withColumn("global_mean", mean)
+        offsets.select(F.lit(side).alias("side"), F.col(key).alias("id"), "rating_count", bias)
+        for (side, key), offsets in zip(SIDES.items(), (users, movies))
+    ).withColumn("global_mean", F.lit(mean).cast("double"))

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from matinee.analytics import audience
-from matinee.models import neighbours
+from matinee.models import bias, neighbours
 from matinee.operators import arrays, pairs
 from tests.helpers import assert_same_rows, frame, generated_ratings, shuffled_rows
 
@@ -54,3 +54,12 @@ def test_favourite_genres_do_not_shuffle_a_row_per_rating_and_genre(spark, scatt
     with shuffled_rows(spark) as stages:
         assert len(audience.favourite_genres(scattered, movies).collect()) == 3000
     assert max(stages) <= 4000
+
+
+def test_offsets_are_not_joined_to_the_ratings_in_every_sweep(spark):
+    ratings = generated_ratings(spark, users=2000, each=2, movies=20)
+    with shuffled_rows(spark) as few:
+        bias.fit_offsets(ratings, sweeps=2).collect()
+    with shuffled_rows(spark) as more:
+        bias.fit_offsets(ratings, sweeps=3).collect()
+    assert sum(more) - sum(few) < 100
