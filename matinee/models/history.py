@@ -5,7 +5,8 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from matinee.operators.joins import lookup_join, union_all
+from matinee.operators.joins import broadcast_if_small, lookup_join, union_all
+from matinee.operators.spreading import Spread
 from matinee.ratings import PAIR, with_movies
 from matinee.workspace import materialize_columnar
 
@@ -23,16 +24,36 @@ def history_features(train: DataFrame, test: DataFrame, movies: DataFrame) -> Da
     Both tables have one finite rating per pair. A history holds only training rows of earlier days;
     an empty one has a count of 0 and a null mean. Null genres match nothing.
     """
+    day = F.unix_date(F.col("ts").cast("date")).alias("day")
     both = union_all(
-        rows.dropna(subset="ts").select(
-            *PAIR, "rating", F.lit(is_test).alias("is_test"), F.col("ts").cast("date").alias("day")
-        )
+        rows.dropna(subset="ts").select(*PAIR, "rating", F.lit(is_test).alias("is_test"), day)
         for rows, is_test in ((train, False), (test, True))
     )
     dated = materialize_columnar(with_movies(both, movies.select("movieid", "genres"), "left"))
-    featured = dated
-    for name, key in HISTORIES.items():
-        featured = lookup_join(featured, _before_each_day(dated, name, key), [*key, "day"], "left")
+    by_user, by_movie = (Spread.of(dated, side) for side in PAIR)
+
+    # Windows need one shuffle by user and one by movie. Only hot keys are joined to daily sums.
+    featured = dated.where(~by_user.is_hot).repartition(by_user.tasks, "userid")
+    featured = featured.withColumns({**_in_window("user"), **_in_window("genres")})
+    if by_user.hot:
+        joined = hot = dated.where(by_user.is_hot)
+        for name in ("user", "genres"):
+            daily = _before_each_day(hot, name)
+            joined = lookup_join(joined, daily, [*HISTORIES[name], "day"], "left")
+        featured = featured.unionByName(joined)
+
+    # The rows of a hot movie are dealt out by user, so that their windows are empty.
+    featured = (
+        featured.withColumn("salt", F.when(by_movie.is_hot, F.col("userid")))
+        .repartition(by_movie.tasks, "movieid", "salt")
+        .withColumns(_in_window("movie", "salt"))
+    )
+    if by_movie.hot:
+        daily = _before_each_day(dated.where(by_movie.is_hot), "movie")
+        daily = broadcast_if_small(daily.toDF("movieid", "day", "count", "mean"))
+        featured = lookup_join(featured, daily, ["movieid", "day"], "left").withColumns(
+            {f"movie_{name}": F.coalesce(name, f"movie_{name}") for name in ("count", "mean")}
+        )
     counts = [f"{name}_count" for name in HISTORIES]
     return featured.select(*PAIR, "rating", "is_test", *FEATURES).fillna(0, counts)
 
@@ -52,9 +73,19 @@ def predict_from_history(featured: DataFrame, reg: float = 1e-3) -> DataFrame:
     return rows.withColumn("prediction", F.when(F.col("is_test"), prediction))
 
 
-def _before_each_day(dated: DataFrame, name: str, key: list[str]) -> DataFrame:
+def _in_window(name: str, *salt: str) -> dict[str, Column]:
+    """A history's two features, for keys whose rows fit into one task."""
+    counts = F.least(~F.col("is_test"), *map(F.isnotnull, HISTORIES[name]))
+    known = F.when(counts, F.col("rating"))
+    by_day = Window.partitionBy(*HISTORIES[name], *salt).orderBy("day")
+    earlier = by_day.rangeBetween(Window.unboundedPreceding, -1)
+    count, mean = F.count(known).over(earlier), F.avg(known).over(earlier)
+    return {f"{name}_count": count, f"{name}_mean": mean}
+
+
+def _before_each_day(dated: DataFrame, name: str) -> DataFrame:
     """Ratings are summed by day first, so even the hottest key's window has one row per day."""
-    known = F.when(~F.col("is_test"), F.col("rating"))
+    key, known = HISTORIES[name], F.when(~F.col("is_test"), F.col("rating"))
     earlier = Window.partitionBy(*key).orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
     count, total = F.sum("count").over(earlier), F.sum("total").over(earlier)
     mean = F.try_divide(total, count)

@@ -9,8 +9,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from matinee.analytics import audience
-from matinee.models import bias, neighbours
+from matinee.models import bias, history, neighbours
 from matinee.operators import arrays, pairs
+from matinee.session import session_settings
 from tests.helpers import assert_same_rows, frame, generated_ratings, shuffled_rows
 
 
@@ -63,3 +64,12 @@ def test_offsets_are_not_joined_to_the_ratings_in_every_sweep(spark):
     with shuffled_rows(spark) as more:
         bias.fit_offsets(ratings, sweeps=3).collect()
     assert sum(more) - sum(few) < 100
+
+
+def test_histories_take_one_shuffle_by_user_and_one_by_movie(spark, scattered):
+    movies = frame(spark, "movies", [(movie, None, "Drama") for movie in range(80)])
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        with shuffled_rows(spark) as stages:
+            rows = history.history_features(scattered, scattered.limit(0), movies).collect()
+    assert Counter(row.genres_count for row in rows) == dict.fromkeys(range(4), 1000)
+    assert sum(stages) < 3.5 * 4000
