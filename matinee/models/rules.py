@@ -5,11 +5,15 @@ because it needs all of a user's likes in one row, and builds trees as deep as t
 """
 
 from collections.abc import Iterator
+from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matinee.operators.joins import broadcast_if_small, lookup_join, union_all
+from matinee.operators.ordering import number_sorted
+from matinee.operators.pairs import pair_users
+from matinee.operators.spreading import Spread
 from matinee.workspace import materialize, materialize_columnar
 
 MIN_USERS = 20
@@ -55,15 +59,19 @@ def frequent_sets(likes: DataFrame, min_users: int) -> Iterator[DataFrame]:
     them cannot make a set frequent alone, so that many offer none: each is a bit in the `mask` of
     its movies, and still counts for every set that another user offers.
     """
-    held = _with_heavy_accounts_as_bits(likes, min(min_users - 1, _MASK_BITS))
-    user_count = F.count("*") + F.bit_count(F.first("mask"))
-    while True:
-        counted = held.groupBy(_SET).agg(user_count.alias("user_count"))
+    held = materialize_columnar(_with_heavy_accounts_as_bits(likes, min(min_users - 1, _MASK_BITS)))
+    mask = F.first("mask")
+    user_count = F.count("*") + F.bit_count(mask)
+    for size in count(1):
+        counted = held.groupBy(_SET).agg(user_count.alias("user_count"), mask.alias("mask"))
         frequent = materialize(counted.where(F.col("user_count") >= min_users))
         movies = F.array_append("others", F.col("movieid"))
         yield frequent.select(movies.alias("movies"), "user_count")
         if frequent.isEmpty():
             return
+        if size == 1:
+            held = _promising_pairs(held, frequent, min_users)
+            continue
         kept = lookup_join(held, broadcast_if_small(frequent.select(_SET)), _SET, "left_semi")
         held = _one_larger(materialize_columnar(kept))
 
@@ -81,6 +89,30 @@ def _with_heavy_accounts_as_bits(likes: DataFrame, accounts: int) -> DataFrame:
     return held.select("userid", F.array().cast("array<bigint>").alias("others"), "movieid", "mask")
 
 
+def _promising_pairs(held: DataFrame, frequent: DataFrame, min_users: int) -> DataFrame:
+    """The users' sets of two `frequent` movies, less those that cannot reach `min_users`.
+
+    Nearly all sets of two are rare, so they are counted before any of them becomes a row.
+    """
+    movies = materialize_columnar(
+        number_sorted(frequent.drop("others"), ["user_count", "movieid"], "place", start=0)
+    )
+    needs = movies.select("movieid", "place", (min_users - F.bit_count("mask")).alias("needed"))
+    entries = Spread.of(held, "movieid").join(held.select("userid", "movieid"), needs)
+    pairs = pair_users(materialize_columnar(entries.drop("movieid")).withColumn("value", F.lit(1)))
+    for end in ("a", "b"):
+        facts = movies.select("place", "movieid", "mask").toDF(end, f"id_{end}", f"mask_{end}")
+        pairs = lookup_join(pairs, broadcast_if_small(facts), end)
+    return materialize_columnar(
+        pairs.select(
+            "userid",
+            F.array(F.least("id_a", "id_b").cast("bigint")).alias("others"),
+            F.greatest("id_a", "id_b").alias("movieid"),
+            F.col("mask_a").bitwiseAND(F.col("mask_b")).alias("mask"),
+        )
+    )
+
+
 def _one_larger(held: DataFrame) -> DataFrame:
     """The unions of two of a user's frequent sets that differ only in their highest movie."""
     higher = held.withColumnsRenamed({"movieid": "added", "mask": "added_mask"})

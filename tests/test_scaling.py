@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from matinee.analytics import audience
-from matinee.models import bias, history, neighbours
+from matinee.models import bias, history, neighbours, rules
 from matinee.operators import arrays, pairs
 from matinee.session import session_settings
 from tests.helpers import assert_same_rows, frame, generated_ratings, shuffled_rows
@@ -73,3 +73,11 @@ def test_histories_take_one_shuffle_by_user_and_one_by_movie(spark, scattered):
             rows = history.history_features(scattered, scattered.limit(0), movies).collect()
     assert Counter(row.genres_count for row in rows) == dict.fromkeys(range(4), 1000)
     assert sum(stages) < 3.5 * 4000
+
+
+def test_rare_pairs_of_frequent_movies_are_not_shuffled(spark):
+    """600 users with 50 likes each hold 735,000 pairs, none of them frequent."""
+    likes = generated_ratings(spark, users=600, each=50, movies=1000).drop("rating")
+    with shuffled_rows(spark) as stages:
+        assert rules.association_rules(likes).isEmpty()
+    assert sum(stages) < 200_000
