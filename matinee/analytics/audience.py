@@ -18,6 +18,11 @@ _SKETCH_BITS = 14
 
 def user_profiles(ratings: DataFrame, tags: DataFrame) -> DataFrame:
     """Rating habits and time span of activity for everyone who rated or tagged."""
+    by_user = Spread.of(union_all(rows.select("userid") for rows in (ratings, tags)), "userid")
+    return by_user.apply(_profiles, ratings, tags)
+
+
+def _profiles(ratings: DataFrame, tags: DataFrame) -> DataFrame:
     habits = (
         usable_ratings(ratings)
         .groupBy("userid")

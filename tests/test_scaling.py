@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from matinee.analytics import audience
 from matinee.models import bias, history, neighbours, rules
-from matinee.operators import arrays, pairs
+from matinee.operators import arrays, pairs, spreading
 from matinee.session import session_settings
 from tests.helpers import assert_same_rows, frame, generated_ratings, shuffled_rows
 
@@ -81,3 +81,10 @@ def test_rare_pairs_of_frequent_movies_are_not_shuffled(spark):
     with shuffled_rows(spark) as stages:
         assert rules.association_rules(likes).isEmpty()
     assert sum(stages) < 200_000
+
+
+def test_user_profiles_get_as_many_tasks_as_their_rows_need(spark, scattered, monkeypatch):
+    monkeypatch.setattr(spreading, "tasks_for", lambda _, rows: rows // 400)
+    profiles = audience.user_profiles(scattered, frame(spark, "movie_tags", []))
+    sizes = Counter(row[0] for row in profiles.select(F.spark_partition_id(), "*").collect())
+    assert len(sizes) == 10 and sizes.total() == 1000
