@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matinee.operators.joins import union_all
+from matinee.operators.spreading import Spread
 
 _SIZE_COLUMNS = {
     "ratings": "rating_rows",
@@ -21,8 +22,8 @@ def characteristics(tables: Mapping[str, DataFrame]) -> DataFrame:
     ratings = tables["ratings"]
     sizes = [tables[name].agg(F.count("*").alias(column)) for name, column in _SIZE_COLUMNS.items()]
     users = (
-        ratings.groupBy("userid")
-        .agg(F.count_distinct("movieid").alias("movies"))
+        Spread.of(ratings, "userid")
+        .apply(_movies_per_user, ratings.select("userid", "movieid"))
         .agg(
             F.count("*").alias("user_count"),
             F.count_if(F.col("movies") < 20).alias("users_under_20"),
@@ -45,3 +46,7 @@ def characteristics(tables: Mapping[str, DataFrame]) -> DataFrame:
         *("user_count", "rated_movies", "users_under_20", "orphan_rows", "first_ts", "last_ts"),
     ]
     return union_all([*sizes, users, movies]).agg(*[F.max(name).alias(name) for name in columns])
+
+
+def _movies_per_user(ratings: DataFrame) -> DataFrame:
+    return ratings.groupBy("userid").agg(F.count_distinct("movieid").alias("movies"))

@@ -8,10 +8,11 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from matinee.analytics import audience
+from matinee.analytics import audience, profile
 from matinee.models import bias, history, neighbours, rules
 from matinee.operators import arrays, pairs, spreading
 from matinee.session import session_settings
+from matinee.sources.tables import BASE_TABLES
 from tests.helpers import assert_same_rows, frame, generated_ratings, shuffled_rows
 
 
@@ -88,3 +89,10 @@ def test_user_profiles_get_as_many_tasks_as_their_rows_need(spark, scattered, mo
     profiles = audience.user_profiles(scattered, frame(spark, "movie_tags", []))
     sizes = Counter(row[0] for row in profiles.select(F.spark_partition_id(), "*").collect())
     assert len(sizes) == 10 and sizes.total() == 1000
+
+
+def test_the_profile_counts_a_users_movies_after_a_single_shuffle(spark, scattered):
+    tables = {name: frame(spark, name, []) for name in BASE_TABLES} | {"ratings": scattered}
+    with shuffled_rows(spark) as stages:
+        assert profile.characteristics(tables).first().users_under_20 == 1000
+    assert [rows for rows in stages if rows >= 1000] == [4000]
