@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from matinee.analytics import catalogue, reports
+from matinee.operators.spreading import Spread
 from matinee.plans import job
 from matinee.ratings import with_movies
 from matinee.sources.tables import read_table, read_tables
@@ -61,7 +62,8 @@ def dashboard_summaries(
 @job
 def ratings_with_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Attach title and genres to every rating of a listed movie."""
-    return with_movies(*read_tables(spark, data_dir, "ratings", "movies"))
+    ratings, movies = read_tables(spark, data_dir, "ratings", "movies")
+    return with_movies(ratings, movies, by_movie=Spread.of(ratings, "movieid"))
 
 
 @job

@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 from matinee.analytics import audience, profile
 from matinee.models import bias, history, neighbours, rules
 from matinee.operators import arrays, pairs, spreading
+from matinee.plans import reports
 from matinee.session import session_settings
 from matinee.sources.tables import BASE_TABLES
-from tests.helpers import assert_same_rows, frame, generated_ratings, shuffled_rows
+from tests.helpers import assert_same_rows, frame, generated_ratings, shuffled_rows, write_tables
 
 
 def test_packing_keeps_every_array_as_it_was():
@@ -96,3 +97,12 @@ def test_the_profile_counts_a_users_movies_after_a_single_shuffle(spark, scatter
     with shuffled_rows(spark) as stages:
         assert profile.characteristics(tables).first().users_under_20 == 1000
     assert [rows for rows in stages if rows >= 1000] == [4000]
+
+
+def test_ratings_of_a_hot_movie_get_their_title_without_a_shuffle(spark, like_a_cluster, tmp_path):
+    ratings = [(user, 0 if user >= 100 else user, 3.0, None) for user in range(1000)]
+    write_tables(tmp_path, ratings=ratings * 2, movies=[(m, f"t{m}", None) for m in range(50)])
+    expected = [(*row, f"t{row[1]}", None) for row in ratings * 2 if row[1] < 50]
+    with shuffled_rows(spark) as stages:
+        assert_same_rows(reports.ratings_with_movies(spark, str(tmp_path)), expected)
+    assert max(stages) <= 200
