@@ -1,5 +1,6 @@
 """Large tables must not mean large tasks or shuffles. All ratings here are made up for the test."""
 
+import tracemalloc
 from collections import Counter
 from itertools import combinations
 
@@ -9,7 +10,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from matinee.analytics import audience, profile
-from matinee.models import bias, history, neighbours, rules
+from matinee.models import bias, blocks, history, neighbours, rules
+from matinee.models.ridge import Ridge, Setting
 from matinee.operators import arrays, pairs, spreading
 from matinee.plans import reports
 from matinee.session import session_settings
@@ -106,3 +108,18 @@ def test_ratings_of_a_hot_movie_get_their_title_without_a_shuffle(spark, like_a_
     with shuffled_rows(spark) as stages:
         assert_same_rows(reports.ratings_with_movies(spark, str(tmp_path)), expected)
     assert max(stages) <= 200
+
+
+def test_solving_a_block_takes_few_bytes_per_rating():
+    users, movies = np.divmod(np.arange(400_000), 100)
+    zeros, solver = np.zeros_like(users), Ridge([Setting()])
+    columns = {"tile": zeros, "popular": zeros, "userid": users, "movieid": movies}
+    tiles = blocks._pack_tile(pa.table({**columns, "rating": zeros + 3.0}), 1)
+    vectors = blocks._Vectors(np.arange(100), None, np.ones((100, 10), np.float32))
+    parcels = blocks._parcels(tiles[1:], vectors, solver)
+    tracemalloc.start()
+    solved = blocks._solve_block(tiles[:1], parcels, solver)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert np.allclose(solved.matrix, 3 / 10.1) and len(solved.ids) == 4000
+    assert peak + tiles.nbytes < 40 * len(users)
