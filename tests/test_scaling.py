@@ -123,3 +123,10 @@ def test_solving_a_block_takes_few_bytes_per_rating():
     tracemalloc.stop()
     assert np.allclose(solved.matrix, 3 / 10.1) and len(solved.ids) == 4000
     assert peak + tiles.nbytes < 40 * len(users)
+
+
+def test_movies_with_too_few_common_users_never_become_shuffled_links(spark):
+    ratings = generated_ratings(spark, users=300, each=50, movies=2000)
+    with shuffled_rows(spark) as stages:
+        neighbours.most_similar(ratings).collect()
+    assert max(stages) <= 15_000
