@@ -188,6 +188,13 @@ def test_long_vectors_go_in_waves_and_give_the_same_model(spark, monkeypatch):
     assert_same_rows(in_waves.predict(ratings), whole, tolerance=1e-5)
 
 
+def test_users_become_rows_only_in_the_last_iteration(spark):
+    ratings = generated_ratings(spark, users=3000, each=1, movies=20)
+    with shuffled_rows(spark) as stages:
+        als.fit(ratings)
+    assert sum(rows >= 3000 for rows in stages) <= 3
+
+
 def test_settings_must_be_positive():
     with pytest.raises(ValueError):
         Setting(rank=10, reg=0)
