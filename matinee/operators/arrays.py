@@ -50,7 +50,9 @@ def unpack(packed: pa.BinaryScalar) -> list[np.ndarray]:
 
 def ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """For each start in turn, as many consecutive positions as its size says."""
-    return np.repeat(starts - (np.cumsum(sizes) - sizes), sizes) + np.arange(sizes.sum())
+    positions = np.repeat(starts - (np.cumsum(sizes) - sizes), sizes)
+    positions += np.arange(len(positions), dtype=np.min_scalar_type(len(positions)))
+    return positions
 
 
 def runs(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
