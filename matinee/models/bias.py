@@ -19,6 +19,7 @@ class _DampedOffset:
     mean: float | None
     damping: float
     width = 1
+    sums_width = 1
     entry_type = "double"
 
     def solve(self, x: np.ndarray, y: np.ndarray) -> np.ndarray:
