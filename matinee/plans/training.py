@@ -17,6 +17,7 @@ from matinee.operators.joins import lookup_join, union_all
 from matinee.plans import job
 from matinee.ratings import (
     PAIR,
+    dealt_by_pair,
     distinct_pairs,
     mark_latest_ratings,
     training_ratings,
@@ -194,7 +195,7 @@ def bias_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _all_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
-    return usable_ratings(read_table(spark, data_dir, "ratings"))
+    return usable_ratings(*dealt_by_pair(read_table(spark, data_dir, "ratings")))
 
 
 def _training(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ from matinee.functions.numbers import finite, is_finite
 from matinee.operators.joins import lookup_join
 from matinee.operators.ordering import running_totals
 from matinee.operators.spreading import Spread
+from matinee.session import tasks_for
 from matinee.workspace import materialize
 
 PAIR = ["userid", "movieid"]
@@ -19,6 +20,17 @@ OTHER_SIDE = {"userid": "movieid", "movieid": "userid"}
 LIKED_FROM = 4.0
 
 
+def dealt_by_pair(*tables: DataFrame) -> list[DataFrame]:
+    """The same rows, with each pair's in the same task in all tables. They are counted for that.
+
+    Steps that work pair by pair then need no shuffle of their own, and their tasks are small enough
+    not to spill. Spark would first hash all rows of an input split, to find the few repeats there.
+    """
+    tasks = tasks_for(tables[0].sparkSession, sum(rows.count() for rows in tables))
+    # Spark would deal a single partition out again before a join.
+    return [rows.repartition(max(2, tasks), *PAIR) for rows in tables]
+
+
 def distinct_pairs(ratings: DataFrame) -> DataFrame:
     """One row per pair, whatever its rating."""
     return ratings.dropDuplicates(PAIR)
