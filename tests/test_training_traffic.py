@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from matinee.models import blocks, fold_in
 from matinee.models.ridge import Setting
 from matinee.plans import training
-from tests.helpers import generated_ratings, shuffled_rows, write_tables
+from tests.helpers import assert_same_rows, generated_ratings, shuffled_rows, write_tables
 
 RATINGS = [(u, m, 1.0 + u * m % 5, None) for u in range(100) for m in range(60)]
 
@@ -23,3 +23,14 @@ def test_factorising_shuffles_the_ratings_as_rows_only_once(spark, tmp_path):
     with shuffled_rows(spark) as stages:
         assert training.als_factors(spark, str(tmp_path)).count() == 160
     assert [rows for rows in stages if rows > 3000] == [6000]
+
+
+def test_held_out_pairs_are_removed_in_as_many_tasks_as_the_rows_need(
+    spark, like_a_cluster, tmp_path, monkeypatch
+):
+    monkeypatch.setattr("matinee.session.task_count", lambda _, rows, **limits: rows // 1000)
+    write_tables(tmp_path, ratings=RATINGS * 2, holdout_ratings=RATINGS[:500] * 2)
+    train = training._training(spark, str(tmp_path))
+    with shuffled_rows(spark) as stages:
+        assert_same_rows(train, RATINGS[500:])
+    assert sum(stages) == 13_000 and train.rdd.getNumPartitions() == 13
