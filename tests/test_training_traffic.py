@@ -1,5 +1,7 @@
 """Training moves data in proportion to the ratings. All ratings here are made up for the test."""
 
+from datetime import datetime
+
 from pyspark.sql import functions as F
 
 from matinee.models import blocks, fold_in
@@ -34,3 +36,12 @@ def test_held_out_pairs_are_removed_in_as_many_tasks_as_the_rows_need(
     with shuffled_rows(spark) as stages:
         assert_same_rows(train, RATINGS[500:])
     assert sum(stages) == 13_000 and train.rdd.getNumPartitions() == 13
+
+
+def test_retraining_shuffles_the_ratings_as_rows_once_per_model(spark, tmp_path):
+    day = datetime(2020, 1, 1)
+    events = [(1, 100, 0, 4.0, False, day, day), (2, 99, 0, None, True, day, day)]
+    write_tables(tmp_path, ratings=RATINGS, holdout_ratings=RATINGS[::61], rating_events=events)
+    with shuffled_rows(spark) as stages:
+        assert len(training.retrain_and_promote(spark, str(tmp_path)).collect()) == 99
+    assert sum(rows > 3000 for rows in stages) == 2
