@@ -9,7 +9,7 @@ from matinee.operators.ordering import number_sorted, top_per_group
 from matinee.operators.pairs import pair_sums
 from matinee.operators.spreading import Spread
 from matinee.ratings import PAIR
-from matinee.session import tasks_for
+from matinee.session import max_group_rows, tasks_for
 from matinee.workspace import materialize, materialize_columnar
 
 MIN_COMMON_USERS = 5
@@ -123,16 +123,40 @@ def _with_heavy_ratings(movies: DataFrame, heavy: DataFrame) -> DataFrame:
 
 def _cosines(links: DataFrame, movies: DataFrame, min_common: int) -> DataFrame:
     """Count the heavy accounts in, add their products to the sums, and divide by the norms."""
-    for end in ("a", "b"):
-        names = ("movieid", "norm", "mask", "heavy")
-        facts = [F.col(name).alias(f"{name}_{end}") for name in names]
-        links = lookup_join(links, movies.select(F.col("place").alias(end), *facts), end)
+    links = _with_both_movies(materialize_columnar(links), movies)
     common_users = F.col("users") + F.bit_count(F.col("mask_a").bitwiseAND(F.col("mask_b")))
     links = links.withColumn("common_users", common_users).where(common_users >= min_common)
     product = F.col("product") + F.coalesce(_heavy_product(), F.lit(0.0))
     return links.withColumn("similarity", product / (F.col("norm_a") * F.col("norm_b")))
 
 
+def _with_both_movies(links: DataFrame, movies: DataFrame) -> DataFrame:
+    """Add the facts about each link's two movies, for most links with one shuffle of narrow rows.
+
+    Links are dealt by their rarer movie. The other is mostly one of the most rated movies, and a
+    bounded number of those is broadcast. Only the remaining links are shuffled a second time.
+    """
+    spark, count = links.sparkSession, movies.count()
+    tasks, first_broadcast = tasks_for(spark, links.count() + count), count - max_group_rows(spark)
+
+    def facts(end: str) -> DataFrame:
+        names = ("movieid", "norm", "mask", "heavy")
+        # A key of another width than the links' would make Spark shuffle them again.
+        place = F.col("place").cast("int").alias(end)
+        return movies.select(place, *[F.col(name).alias(f"{name}_{end}") for name in names])
+
+    def dealt_to(rows: DataFrame, end: str) -> DataFrame:
+        lookup = facts(end).repartition(tasks, end).hint("shuffle_hash")
+        return rows.repartition(tasks, end).join(lookup, end)
+
+    is_broadcast = F.col("b") >= first_broadcast
+    most_rated = F.broadcast(facts("b").where(is_broadcast))
+    joined = dealt_to(links.where(is_broadcast), "a").join(most_rated, "b")
+    if first_broadcast <= 0:
+        return joined
+    return joined.unionByName(dealt_to(dealt_to(links.where(~is_broadcast), "b"), "a"))
+
+
 def _heavy_product() -> Column:
     products = F.map_zip_with("heavy_a", "heavy_b", lambda _, a, b: F.coalesce(a * b, F.lit(0.0)))
     return F.aggregate(F.map_values(products), F.lit(0.0), lambda total, value: total + value)

@@ -3,14 +3,19 @@
 Items have a `place`: a number from 0, by ascending popularity. Two items are counted in the task
 of the rarer one, so a hot item makes no task large. That task receives the rest of each of its
 users' lists once, packed. It sees all users of its pairs, and drops the many with too few of them.
+
+More tasks mean more copies of each list. So their number stays the same as the table grows, until
+the lists no longer fit a task, and each task counts the pairs of a few of its items at a time.
 """
 
-from collections.abc import Callable, Iterable, Iterator
+import math
+from collections.abc import Callable, Iterator
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matinee.operators.arrays import pack, ranges, runs, unpack
@@ -20,6 +25,11 @@ _ROWS_PER_SENDER = 1_000_000
 _PAIRS_PER_TASK = 2_000_000
 _PAIRS_AT_ONCE = 250_000
 
+# Beyond this many tasks, or one per core, only memory is a reason for more. A task holds about five
+# bytes for each entry of its lists.
+_ENOUGH_TASKS = 64
+_ENTRIES_PER_TASK = 32_000_000
+
 # A pair's key holds the rarer item's place above the other's.
 _PLACE_BITS = 32
 
@@ -39,21 +49,54 @@ def pair_users(rows: DataFrame) -> DataFrame:
     return _per_rarer_item(rows, _users, "a int, b int, userid bigint", True)
 
 
+class _Lists(NamedTuple):
+    """A task's lists, one after another: each entry's place, and its value as a code into `values`.
+
+    The other arrays are for the entries of the task's own items, by ascending place: where each is,
+    how many follow it in its list, its item's `needed`, and its user if that was sent.
+    """
+
+    places: np.ndarray
+    codes: np.ndarray
+    values: np.ndarray
+    positions: np.ndarray
+    partners: np.ndarray
+    needed: np.ndarray
+    owners: np.ndarray
+
+
 def _per_rarer_item(rows: DataFrame, work: Callable, schema: str, with_users: bool) -> DataFrame:
-    spark, size = rows.sparkSession, F.col("count")
-    totals = rows.groupBy("userid").count().agg(F.sum(size), F.sum(size / 2 * (size - 1)))
-    entries, pairs = (int(total or 0) for total in totals.first())
-    senders = task_count(spark, entries, 50_000, _ROWS_PER_SENDER)
-    tasks = task_count(spark, pairs, 100_000, _PAIRS_PER_TASK)
+    spark = rows.sparkSession
+    # Lists of n different lengths have at least n * n / 2 entries, so these are few rows.
+    by_length = rows.groupBy("userid").agg(F.count("*").alias("length")).groupBy("length").count()
+    lengths, users = np.array(by_length.collect(), np.float64).reshape(-1, 2).T
+    senders = task_count(spark, int(lengths @ users), 50_000, _ROWS_PER_SENDER)
+    tasks = _receiver_count(spark, lengths, users)
+
+    def receive(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if parcels := [unpack(lists) for batch in batches for lists in batch["lists"]]:
+            yield from work(_joined(parcels))
+
     return (
         rows.selectExpr("bigint(userid)", "int(place)", "double(value)", "int(needed)")
         .repartition(senders, "userid")
         .mapInArrow(partial(_send, tasks=tasks, with_users=with_users), "task int, lists binary")
         .repartitionById(tasks, "task")
-        .mapInArrow(lambda batches: work([x for batch in batches for x in batch["lists"]]), schema)
+        .mapInArrow(receive, schema)
     )
 
 
+def _receiver_count(spark: SparkSession, lengths: np.ndarray, users: np.ndarray) -> int:
+    """How many tasks count the pairs, if so many `users` have lists of each of the `lengths`."""
+    cores, pairs = spark.sparkContext.defaultParallelism, int(lengths * (lengths - 1) / 2 @ users)
+    enough = math.ceil(_ENOUGH_TASKS / cores) * cores
+    tasks = min(enough, task_count(spark, pairs, 100_000, _PAIRS_PER_TASK))
+    # The n-th entry of a list misses a given task with probability `(1 - 1 / tasks) ** n`.
+    while (lengths - (tasks - 1) * (1 - (1 - 1 / tasks) ** lengths)) @ users > _ENTRIES_PER_TASK:
+        tasks += cores * math.ceil(tasks / cores / 10)
+    return tasks
+
+
 def _send(
     batches: Iterator[pa.RecordBatch], tasks: int, with_users: bool
 ) -> Iterator[pa.RecordBatch]:
@@ -62,6 +105,7 @@ def _send(
         return
     rows = pa.Table.from_batches(batches).sort_by([("userid", "ascending"), ("place", "ascending")])
     users, places, values, needed = (column.to_numpy() for column in rows.columns)
+    values, codes = np.unique(values, return_inverse=True)
     starts, sizes = runs(users)
     ends = np.repeat(starts + sizes, sizes)
     leading = np.flatnonzero(np.arange(1, len(rows) + 1) < ends)
@@ -75,67 +119,99 @@ def _send(
         positions = np.repeat(np.cumsum(lengths), per_user) - partners - 1
         steps = np.diff(positions, prepend=0).astype(np.int32)
         owners = users[own] if with_users else users[:0]
-        lists = pack(
-            places[sent], values[sent], steps, partners.astype(np.int32), needed[own], owners
-        )
+        # Places ascend within a list, so their differences are the smaller numbers.
+        gaps = np.diff(places[sent], prepend=np.int32(0))
+        coded = _coded(values, codes[sent])
+        lists = pack(gaps, *coded, steps, partners.astype(np.int32), needed[own], owners)
         yield pa.record_batch({"task": places[own[:1]] % tasks, "lists": [lists]})
 
 
-def _pairs(parcels: Iterable[pa.BinaryScalar]) -> Iterator[tuple[np.ndarray, ...]]:
-    """The key, product, `needed` and user (if sent) of each pair in the lists, some at a time."""
-    for places, values, steps, partners, needed, owners in map(unpack, parcels):
-        positions = np.cumsum(steps)
-        for start, size in zip(*runs(np.cumsum(partners) // _PAIRS_AT_ONCE)):
-            own = slice(start, start + size)
-            rarer, counts = positions[own], partners[own]
-            higher = ranges(rarer + 1, counts)
-            yield (
-                np.repeat(places[rarer].astype(np.int64) << _PLACE_BITS, counts) | places[higher],
-                np.repeat(values[rarer], counts) * values[higher],
-                np.repeat(needed[own], counts),
-                np.repeat(owners[own], counts) if len(owners) else owners,
-            )
+def _coded(values: np.ndarray, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The narrowest codes into just the values that occur, and those values."""
+    used = np.flatnonzero(np.bincount(codes))
+    renumbered = np.zeros(len(values), np.min_scalar_type(len(used)))
+    renumbered[used] = np.arange(len(used))
+    return renumbered[codes], values[used]
+
+
+def _joined(parcels: list[list[np.ndarray]]) -> _Lists:
+    """The lists of all parcels. These are emptied column by column, which frees their memory."""
+    values = np.unique(np.concatenate([parcel[2] for parcel in parcels]))
+    start, position_type = 0, np.min_scalar_type(-1 - sum(len(parcel[0]) for parcel in parcels))
+    for parcel in parcels:
+        gaps, codes, own_values, steps = parcel[:4]
+        renumbered = np.searchsorted(values, own_values).astype(np.min_scalar_type(len(values)))
+        positions = (start + np.cumsum(steps)).astype(position_type)
+        parcel[:4] = np.cumsum(gaps, out=gaps), renumbered[codes], positions
+        start += len(gaps)
+    places, codes, positions = (_next_column(parcels) for _ in range(3))
+    order = np.argsort(places[positions], kind="stable")
+    partners, needed = (_next_column(parcels)[order] for _ in range(2))
+    if len(owners := _next_column(parcels)):
+        owners = owners[order]
+    return _Lists(places, codes, values, positions[order], partners, needed, owners)
+
+
+def _next_column(parts: list[list[np.ndarray]]) -> np.ndarray:
+    return np.concatenate([part.pop(0) for part in parts])
+
+
+def _pairs(lists: _Lists) -> Iterator[tuple[np.ndarray, ...]]:
+    """The key, product, `needed` and user (if sent) of each pair, by rarer item, some at a time."""
+    places, codes, values, positions, partners, needed, owners = lists
+    for start, size in zip(*runs(np.cumsum(partners) // _PAIRS_AT_ONCE)):
+        own = slice(start, start + size)
+        rarer, counts = positions[own].astype(np.int64), partners[own]
+        higher = ranges(rarer + 1, counts)
+        yield (
+            np.repeat(places[rarer].astype(np.int64) << _PLACE_BITS, counts) | places[higher],
+            np.repeat(values[codes[rarer]], counts) * values[codes[higher]],
+            np.repeat(needed[own], counts),
+            np.repeat(owners[own], counts) if len(owners) else owners,
+        )
 
 
-def _totals(parcels: Iterable[pa.BinaryScalar]) -> list[np.ndarray]:
+def _totals(lists: _Lists) -> Iterator[list[np.ndarray]]:
     """The ascending keys, users and products of the pairs that have as many users as they need."""
-    parts, held, limit = [], 0, _PAIRS_PER_TASK * 3 // 2
-    for keys, products, needed, _ in _pairs(parcels):
+    unfinished = []
+    for keys, products, needed, _ in _pairs(lists):
         counted = ~np.isnan(products)
-        parts.append([keys, counted, np.where(counted, products, 0), needed])
-        held += len(keys)
-        if held > limit:
-            parts = [_added_up(parts)]
-            held = len(parts[0][0])
-            limit = max(limit, 2 * held)
-    keys, users, products, needed = _added_up(parts)
-    return [column[users >= needed] for column in (keys, users, products)]
+        more = [keys, counted, np.where(counted, products, 0), needed]
+        totals = _added_up([*unfinished, more])
+        # The last item may have further users to come.
+        finished = np.searchsorted(totals[0], keys[-1] >> _PLACE_BITS << _PLACE_BITS)
+        yield _with_enough_users(*[column[:finished] for column in totals])
+        unfinished = [[column[finished:] for column in totals]]
+    yield _with_enough_users(*unfinished[0])
 
 
-def _added_up(parts: list[list[np.ndarray]]) -> list[np.ndarray]:
-    """One entry per key. The parts are emptied column by column, which frees their memory."""
+def _with_enough_users(
+    keys: np.ndarray, users: np.ndarray, products: np.ndarray, needed: np.ndarray
+) -> list[np.ndarray]:
+    kept = np.flatnonzero(users >= needed)
+    return [column[kept] for column in (keys, users, products)]
 
-    def next_column() -> np.ndarray:
-        return np.concatenate([part.pop(0) for part in parts])
 
-    keys = next_column()
+def _added_up(parts: list[list[np.ndarray]]) -> list[np.ndarray]:
+    """One entry per key. The parts are emptied column by column, which frees their memory."""
+    keys = _next_column(parts)
     order = np.argsort(keys)
     starts = runs(keys[order])[0]
     keys = keys[order[starts]]
-    users = np.add.reduceat(next_column()[order], starts, dtype=np.int64)
-    products = np.add.reduceat(next_column()[order], starts)
-    return [keys, users, products, next_column()[order[starts]]]
+    users = np.add.reduceat(_next_column(parts)[order], starts, dtype=np.int64)
+    products = np.add.reduceat(_next_column(parts)[order], starts)
+    return [keys, users, products, _next_column(parts)[order[starts]]]
 
 
-def _sums(parcels: list[pa.BinaryScalar]) -> Iterator[pa.RecordBatch]:
-    if parcels:
-        keys, users, products = _totals(parcels)
-        yield pa.record_batch({**_places(keys), "users": users, "product": products})
+def _sums(lists: _Lists) -> Iterator[pa.RecordBatch]:
+    for keys, users, products in _totals(lists):
+        if len(keys):
+            yield pa.record_batch({**_places(keys), "users": users, "product": products})
 
 
-def _users(parcels: list[pa.BinaryScalar]) -> Iterator[pa.RecordBatch]:
-    if parcels and len(kept := _totals(parcels)[0]):
-        for keys, _, _, owners in _pairs(parcels):
+def _users(lists: _Lists) -> Iterator[pa.RecordBatch]:
+    if len(kept := np.concatenate([keys for keys, _, _ in _totals(lists)])):
+        for keys, _, _, owners in _pairs(lists):
             found = kept.take(np.searchsorted(kept, keys), mode="clip") == keys
             if found.any():
                 yield pa.record_batch({**_places(keys[found]), "userid": owners[found]})
